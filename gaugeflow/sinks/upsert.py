@@ -1,0 +1,78 @@
+"""Upsert policies as pure DataFrame merges: ``(target, updates) -> new target``.
+
+A keyed sink applies one of these per micro-batch (see :mod:`gaugeflow.sinks.table`);
+the same functions give the batch answer of a whole pipeline. Each merge first reduces
+the updates to one row per key (a partial aggregate), then full-outer-joins them with
+the target on the key, so its cost is one shuffle of the target and the updates.
+
+* :func:`merge_overwrite`: insert; on a key clash replace only the named columns;
+* :func:`merge_add`: on a clash add the new value (apply each batch once);
+* :func:`merge_max`: on a clash keep the greater value (safe to replay).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _merge(target: DataFrame, updates: DataFrame, keys: list[str],
+           value: Callable[[str, Column, Column, Column, Column], Column]) -> DataFrame:
+    """Full outer join on ``keys``; ``value(col, old, new, in_target, in_updates)`` per column."""
+    cols = [c for c in target.columns if c not in keys]
+    t = target.select(*keys, *[F.col(c).alias(f"__t_{c}") for c in cols], F.lit(True).alias("__t_in"))
+    u = updates.select(*keys, *[F.col(c).alias(f"__u_{c}") for c in cols if c in updates.columns],
+                       F.lit(True).alias("__u_in"))
+    j = t.join(u, keys, "full_outer")
+    t_in = F.coalesce(F.col("__t_in"), F.lit(False))
+    u_in = F.coalesce(F.col("__u_in"), F.lit(False))
+    out = []
+    for c in cols:
+        new = F.col(f"__u_{c}") if c in updates.columns else F.lit(None)
+        out.append(value(c, F.col(f"__t_{c}"), new, t_in, u_in).alias(c))
+    return j.select(*keys, *out)
+
+
+def one_per_key(updates: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Reduce updates to the row with the greatest ``order`` per key."""
+    others = [c for c in updates.columns if c not in keys]
+    return (updates.groupBy(*keys)
+            .agg(F.max_by(F.struct(*others), F.col(order)).alias("__r"))
+            .select(*keys, *[F.col(f"__r.{c}").alias(c) for c in others]))
+
+
+def merge_overwrite(target: DataFrame, updates: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Insert new keys; for existing keys replace only ``cols``, other columns keep their values.
+
+    ``updates`` must hold one row per key (see :func:`one_per_key`).
+    """
+    def value(c, old, new, t_in, u_in):
+        if c in cols:
+            return F.when(u_in, new).otherwise(old)
+        return F.when(t_in, old).otherwise(new)
+    return _merge(target, updates, keys, value)
+
+
+def merge_add(target: DataFrame, updates: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """On a key clash add the update to the stored value; new keys are inserted."""
+    u = updates.groupBy(*keys).agg(F.sum(col).alias(col))
+
+    def value(c, old, new, t_in, u_in):
+        return F.coalesce(old + new, old, new) if c == col else F.coalesce(old, new)
+    return _merge(target, u, keys, value)
+
+
+def merge_max(target: DataFrame, updates: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """On a key clash keep the greater value; replaying a batch changes nothing."""
+    u = updates.groupBy(*keys).agg(F.max(col).alias(col))
+
+    def value(c, old, new, t_in, u_in):
+        return F.greatest(old, new) if c == col else F.coalesce(old, new)
+    return _merge(target, u, keys, value)
+
+
+def empty_like(df: DataFrame) -> DataFrame:
+    """An empty table with the schema of ``df`` (the state before the first batch)."""
+    return df.sparkSession.createDataFrame([], df.schema)
