@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
 
+from gaugeflow._shipping import ship_package
+
 
 def _split_sql(expr: str, sep: str) -> str:
     """SQL for splitting on a literal separator, dropping trailing empty pieces."""
@@ -50,18 +52,23 @@ def _mean_ignoring_weight(v: pd.Series, w: pd.Series) -> float:
 
 def register_functions(spark: SparkSession) -> None:
     """Make ``udf_upper``, ``udtf_pairs`` and ``udaf_avg`` callable by name in SQL."""
+    ship_package()
     spark.sql(UPPER_DDL)
     spark.sql(PAIRS_DDL)
     spark.udf.register("udaf_avg", _mean_ignoring_weight)
 
 
 # Mean per sensor with the user-defined aggregate: evaluated per (sensor, 10 s arrival
-# slice), so no Python group holds a whole sensor, then merged by row counts.
+# slice), so no Python group holds a whole sensor, then merged weighted by row counts.
+# (A pandas aggregate cannot share a GROUP BY with built-in aggregates, so the counts
+# come from their own aggregate over the same slices.)
 UDAF_MEAN_SQL = """
-WITH part AS (
-  SELECT id, udaf_avg(vc, 1) AS m, count(*) AS n
-  FROM {view}
-  GROUP BY id, floor(unix_micros(arrival_ts) / 10000000)
-)
-SELECT id, sum(m * n) / sum(n) AS avg FROM part GROUP BY id
+WITH sliced AS (
+  SELECT id, vc, floor(unix_micros(arrival_ts) / 10000000) AS slice FROM {view}
+),
+means AS (SELECT id, slice, udaf_avg(vc, 1) AS m FROM sliced GROUP BY id, slice),
+counts AS (SELECT id, slice, count(*) AS n FROM sliced GROUP BY id, slice)
+SELECT id, sum(m * n) / sum(n) AS avg
+FROM means JOIN counts USING (id, slice)
+GROUP BY id
 """

@@ -73,7 +73,7 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunks: l
         else:  # last, exclusive
             x = F.lag(e, 1).over(w_lag)
         local_exprs.append(x.alias(f"__l_{name}"))
-    local = df.select("*", *local_exprs, F.count(F.lit(1)).over(w_local).alias("__l_n"))
+    local = df.select("*", *local_exprs, F.count(F.lit(1)).over(w_local).alias("__l_rows"))
 
     order_struct = F.struct(*[F.col(c) for c in order])
     tot_exprs = []
@@ -91,7 +91,7 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunks: l
         else:
             t = F.max_by(e, order_struct)
         tot_exprs.append(t.alias(f"__t_{name}"))
-    totals = df.groupBy(*part).agg(*tot_exprs, F.count(F.lit(1)).alias("__t_n"))
+    totals = df.groupBy(*part).agg(*tot_exprs, F.count(F.lit(1)).alias("__t_rows"))
 
     w_carry = _win(keys).orderBy(*chunks).rowsBetween(Window.unboundedPreceding, -1)
     w_prev = _win(keys).orderBy(*chunks)
@@ -110,7 +110,7 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunks: l
             c = F.lag(t, 1).over(w_prev)
         carry_exprs.append(c.alias(f"__c_{name}"))
     carry = totals.select(*[F.col(c).alias(f"__k_{c}") for c in part], *carry_exprs,
-                          F.sum("__t_n").over(w_carry).alias("__c_n"))
+                          F.sum("__t_rows").over(w_carry).alias("__c_rows"))
 
     cond = reduce(lambda a, b: a & b,
                   [local[c].eqNullSafe(carry[f"__k_{c}"]) for c in part]) if part else F.lit(True)
@@ -128,9 +128,9 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunks: l
         elif kind == "min":
             v = F.least(lo, ca)
         elif kind == "first":
-            v = F.when(F.coalesce(F.col("__c_n"), F.lit(0)) > 0, ca).otherwise(lo)
+            v = F.when(F.coalesce(F.col("__c_rows"), F.lit(0)) > 0, ca).otherwise(lo)
         else:
-            v = F.when(F.col("__l_n") > 0, lo).otherwise(ca)
+            v = F.when(F.col("__l_rows") > 0, lo).otherwise(ca)
         out.append(v.alias(name))
     return joined.select(*[F.col(c) for c in df.columns], *out)
 

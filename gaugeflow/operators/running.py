@@ -169,11 +169,12 @@ def consecutive_high_ttl(readings: DataFrame, limit: float = 10.0, ttl_ms: int =
     """As :func:`consecutive_high`, but the remembered reading expires after ``ttl_ms``.
 
     Processing time is ``arrival_ts``; the previous reading counts only if it
-    arrived strictly less than ``ttl_ms`` earlier. ``gap_ms`` is the arrival gap.
+    arrived strictly less than ``ttl_ms`` earlier. ``gap_ms`` is the exact arrival gap
+    floored to whole milliseconds, so every alert has ``gap_ms < ttl_ms``.
     """
     out = previous_reading(readings, chunk_ms, fields=("vc", "arrival_ts"))
     gap_us = F.unix_micros(F.col("arrival_ts")) - F.unix_micros(F.col("prev_arrival_ts"))
-    gap_ms = F.unix_millis(F.col("arrival_ts")) - F.unix_millis(F.col("prev_arrival_ts"))
+    gap_ms = F.floor(gap_us / 1000).cast("bigint")
     alert = (F.col("has_prev") & (F.col("vc") >= limit) & (F.col("prev_vc") >= limit)
              & (gap_us < F.lit(ttl_ms * 1000)))
     return out.withColumn("gap_ms", gap_ms).withColumn("alert", F.coalesce(alert, F.lit(False)))

@@ -2,54 +2,61 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeflow._shipping import ship_package
 from gaugeflow.operators.running import CHUNK, DEFAULT_CHUNK_MS, with_chunk
 from gaugeflow.sources.topics import ARRIVAL_ORDER
 
 
-def _running_topk(values: np.ndarray, k: int) -> list[list[float]]:
-    """Top ``k`` values so far after each element, descending, duplicates kept."""
-    top: list[float] = []
-    out = []
-    for v in values.tolist():
-        if len(top) < k:
-            top.append(v)
-            top.sort(reverse=True)
-        elif v > top[-1]:
-            top[-1] = v
-            top.sort(reverse=True)
-        out.append(list(top))
-    return out
+def _insert(top: list[float], v: float, k: int) -> None:
+    """Insert ``v`` into the descending list ``top`` of at most ``k`` values."""
+    if len(top) < k:
+        top.append(v)
+        top.sort(reverse=True)
+    elif v > top[-1]:
+        top[-1] = v
+        top.sort(reverse=True)
 
 
 def running_top_k(readings: DataFrame, k: int = 3, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """After each reading, the sensor's ``k`` highest levels so far (descending, duplicates kept).
 
     Spark has no bounded running top-k window aggregate (a growing ``collect_list``
-    frame is quadratic per key), so the scan is a linear fold in pandas over each
-    ``(id, arrival chunk)``; a second fold over the per-chunk tops (at most ``k`` values
-    per chunk) gives each chunk the top-k of everything before it, and the two are
-    merged with array functions on the JVM.
+    frame is quadratic per key), so the scan is a linear fold in pandas:
+
+    1. rows are hash-partitioned by ``(id, arrival chunk)`` and sorted within each
+       partition; ``mapInPandas`` folds every partition's Arrow batches in one pass,
+       restarting at each ``(id, chunk)`` boundary;
+    2. each chunk's top-k (at most ``k`` values) is folded per sensor in chunk order
+       into the top-k of everything before that chunk;
+    3. both are joined on ``(id, chunk)`` and merged with array functions on the JVM.
+
+    No group is collected: a hot sensor is spread over its chunks, and step 2 holds
+    at most ``k`` values per chunk.
     """
+    ship_package()
     base = with_chunk(readings.select(*ARRIVAL_ORDER, "id", "vc"), chunk_ms)
-
-    def local_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ARRIVAL_ORDER, kind="stable")
-        tops = _running_topk(pdf["vc"].to_numpy(dtype=float), k)
-        return pd.DataFrame({
-            "kafka_partition": pdf["kafka_partition"].to_numpy(),
-            "kafka_offset": pdf["kafka_offset"].to_numpy(),
-            "arrival_ts": pdf["arrival_ts"].to_numpy(),
-            "id": pdf["id"].to_numpy(),
-            CHUNK: pdf[CHUNK].to_numpy(),
-            "local_top": tops,
-        })
-
-    local = base.groupBy("id", CHUNK).applyInPandas(
+    ordered = base.repartition("id", CHUNK).sortWithinPartitions("id", CHUNK, *ARRIVAL_ORDER)
+
+    def local_fold(batches):
+        key = None
+        top: list[float] = []
+        for pdf in batches:
+            ids, chunks = pdf["id"].tolist(), pdf[CHUNK].tolist()
+            tops = []
+            for i, v in enumerate(pdf["vc"].tolist()):
+                if (ids[i], chunks[i]) != key:
+                    key, top = (ids[i], chunks[i]), []
+                _insert(top, v, k)
+                tops.append(list(top))
+            yield pd.DataFrame({"kafka_partition": pdf["kafka_partition"], "kafka_offset": pdf["kafka_offset"],
+                                "arrival_ts": pdf["arrival_ts"], "id": pdf["id"], CHUNK: pdf[CHUNK],
+                                "local_top": tops})
+
+    local = ordered.mapInPandas(
         local_fold,
         f"kafka_partition int, kafka_offset bigint, arrival_ts timestamp, id string, {CHUNK} bigint, "
         "local_top array<double>")
@@ -58,18 +65,22 @@ def running_top_k(readings: DataFrame, k: int = 3, chunk_ms: int = DEFAULT_CHUNK
     chunk_tops = local.groupBy("id", CHUNK).agg(
         F.max_by("local_top", F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("chunk_top"))
 
-    def carry_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(CHUNK)
+    def carry_fold(batches):
+        key = None
         carry: list[float] = []
-        carries = []
-        for top in pdf["chunk_top"]:
-            carries.append(list(carry))
-            merged = sorted(list(carry) + list(top), reverse=True)[:k]
-            carry = merged
-        return pd.DataFrame({"id": pdf["id"].to_numpy(), CHUNK: pdf[CHUNK].to_numpy(), "carry": carries})
-
-    carry = chunk_tops.groupBy("id").applyInPandas(
-        carry_fold, f"id string, {CHUNK} bigint, carry array<double>")
+        for pdf in batches:
+            ids = pdf["id"].tolist()
+            carries = []
+            for i, top in enumerate(pdf["chunk_top"].tolist()):
+                if ids[i] != key:
+                    key, carry = ids[i], []
+                carries.append(list(carry))
+                for v in top:
+                    _insert(carry, v, k)
+            yield pd.DataFrame({"id": pdf["id"], CHUNK: pdf[CHUNK], "carry": carries})
+
+    carry = (chunk_tops.repartition("id").sortWithinPartitions("id", CHUNK)
+             .mapInPandas(carry_fold, f"id string, {CHUNK} bigint, carry array<double>"))
 
     merged = F.slice(F.sort_array(F.concat(F.col("carry"), F.col("local_top")), asc=False), 1, k)
     return (local.join(carry, ["id", CHUNK], "inner")

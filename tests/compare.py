@@ -13,6 +13,7 @@ TABLES = ["reading_msgs", "tag_msgs", "limit_msgs", "limit_changes", "sensor_dim
 
 
 def duck(root: str, sql: str):
+    """Run reference SQL on DuckDB with one view per raw table of ``root``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -26,21 +27,28 @@ def duck(root: str, sql: str):
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
+        return float("inf") if math.isnan(v) else v + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), x) if not isinstance(x, tuple) else (False, "t", str(x))
-                 for x in row)
+    return tuple((x is None, type(x).__name__, x if x is not None else 0) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def normalize(rows):
@@ -48,13 +56,15 @@ def normalize(rows):
 
 
 def assert_same(spark_df, root: str, sql: str, max_show: int = 5):
-    """Equal column names and equal multisets of rows (floats to 6 decimals, times in UTC)."""
+    """Equal column names and equal multisets of rows (floats to a relative 1e-9, times in UTC)."""
     cols, ref = duck(root, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = normalize(spark_df.collect())
     exp = normalize(ref)
-    if got != exp:
+    bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e)]
+    if len(got) != len(exp) or bad:
         gs, es = set(got), set(exp)
         extra = sorted(gs - es, key=_key)[:max_show]
         missing = sorted(es - gs, key=_key)[:max_show]
-        raise AssertionError(f"{len(got)} rows vs {len(exp)} expected; extra {extra}; missing {missing}")
+        raise AssertionError(f"{len(got)} rows vs {len(exp)} expected; first differences {bad[:max_show]}; "
+                             f"extra {extra}; missing {missing}")
