@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators.prefix import prefix_aggregate
 from gaugeflow.operators.running import CHUNK, with_chunk
+from gaugeflow.sources.parsing import epoch_ms_to_time
 from gaugeflow.sources.topics import ARRIVAL_ORDER
 
 EXACT = "decimal(38,9)"
@@ -51,8 +52,8 @@ def classify_lateness(readings: DataFrame, size_ms: int = 10_000, delay_ms: int
            .when(F.col("M") < e + delay_ms + lateness_ms, F.lit("late_update"))
            .otherwise(F.lit("too_late")))
     return (df.withColumn("class", cls)
-              .withColumn("window_start", F.timestamp_millis("wstart_ms"))
-              .withColumn("window_end", F.timestamp_millis("wend_ms")))
+              .withColumn("window_start", epoch_ms_to_time(F.col("wstart_ms")))
+              .withColumn("window_end", epoch_ms_to_time(F.col("wend_ms"))))
 
 
 def lateness_classes(classified: DataFrame) -> DataFrame:

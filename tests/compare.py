@@ -39,8 +39,15 @@ def _norm(v):
     return v
 
 
+def _has_float(x) -> bool:
+    return isinstance(x, float) or (isinstance(x, tuple) and any(_has_float(y) for y in x))
+
+
 def _key(row):
-    return tuple((x is None, type(x).__name__, x if x is not None else 0) for x in row)
+    """Sort on exact columns first, then on float columns, so near-equal floats cannot reorder rows."""
+    exact = [x for x in row if not _has_float(x)]
+    floats = [x for x in row if _has_float(x)]
+    return tuple((x is None, type(x).__name__, x if x is not None else 0) for x in exact + floats)
 
 
 def _close(a, b) -> bool:
