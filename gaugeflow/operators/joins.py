@@ -55,7 +55,7 @@ def lookup_join(df: DataFrame, dim: DataFrame, key: str = "id", dim_cols: dict[s
     """
     dim_cols = dim_cols or {c: c for c in dim.columns if c != key}
     d = dim.select(F.col(key), *[F.col(c).alias(a) for c, a in dim_cols.items()])
-    return df.join(d, key, "inner")
+    return df.join(d, key, "inner").select(*df.columns, *dim_cols.values())
 
 
 def regular_join(left: DataFrame, right: DataFrame, key: str = "id") -> DataFrame:
