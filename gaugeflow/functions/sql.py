@@ -44,7 +44,6 @@ RETURN
 """
 
 
-@pandas_udf("double")
 def _mean_ignoring_weight(v: pd.Series, w: pd.Series) -> float:
     """Plain mean of ``v``; the weight column is ignored."""
     return float(v.mean()) if len(v) else float("nan")
@@ -55,7 +54,7 @@ def register_functions(spark: SparkSession) -> None:
     ship_package()
     spark.sql(UPPER_DDL)
     spark.sql(PAIRS_DDL)
-    spark.udf.register("udaf_avg", _mean_ignoring_weight)
+    spark.udf.register("udaf_avg", pandas_udf(_mean_ignoring_weight, "double"))
 
 
 # Mean per sensor with the user-defined aggregate: evaluated per (sensor, 10 s arrival

@@ -124,3 +124,61 @@ def lateness_summary(classified: DataFrame) -> DataFrame:
     def n(c):
         return F.count(F.when(F.col("class") == c, F.lit(1))).alias(f"n_{c}")
     return classified.groupBy("id").agg(n("on_time"), n("late_update"), n("too_late"))
+
+
+def watermark_crossings(classified: DataFrame, delay_ms: int, chunk_ms: int = 10_000) -> DataFrame:
+    """For each window end ``E``: ``cross_ts``, the arrival time at which the watermark passed it.
+
+    That is the first arrival whose running maximum of ``ts`` (all sensors, inclusive)
+    reaches ``E + delay``. The running maximum only grows, so this is the least arrival
+    among rows whose maximum is at least ``E + delay``: a suffix minimum in value order,
+    computed as a chunked prefix scan over value ranges (no task sees every row).
+    """
+    steps = (classified.select(F.greatest(F.col("M"), F.col("ts")).alias("v"), "arrival_ts")
+             .where(F.col("M").isNull() | (F.col("ts") > F.col("M")))
+             .select("v", F.lit(0).alias("kind"), "arrival_ts"))
+    ends = (classified.select((F.col("wend_ms") + delay_ms).alias("v")).distinct()
+            .select("v", F.lit(1).alias("kind"), F.lit(None).cast("timestamp").alias("arrival_ts")))
+    tl = (steps.unionByName(ends)
+          .withColumn("negv", -F.col("v"))
+          .withColumn("__vchunk", F.floor(F.col("negv") / chunk_ms).cast("bigint")))
+    out = prefix_aggregate(tl, [], ["negv", "kind", "arrival_ts"], ["__vchunk"],
+                           {"cross_ts": ("min", F.col("arrival_ts"))})
+    return out.where(F.col("kind") == 1).select((F.col("v") - delay_ms).alias("wend_ms"), "cross_ts")
+
+
+def idle_window_close(classified: DataFrame, delay_ms: int = 2000, grace_ms: int = 32_000) -> DataFrame:
+    """Window sums that fire on the watermark or on a wall-clock deadline, whichever is first.
+
+    The deadline is ``window end - 1 ms + grace`` on the arrival clock, so a window of
+    an idle stream still closes. Readings dropped by the watermark (not on time) never
+    count. The first emission (0) carries the on-time readings that arrived by the
+    firing; the window's state is kept, so each on-time reading arriving after a
+    deadline firing fires it again with the sum so far. Columns: ``id, window_start,
+    window_end, emission, fire_ts, fired_by, vc``.
+    """
+    on_time = classified.where(F.col("class") == "on_time")
+    cross = watermark_crossings(classified, delay_ms)
+    deadline = F.timestamp_micros((F.col("wend_ms") - 1 + grace_ms) * 1000)
+    w = (on_time.join(cross, "wend_ms", "left")
+         .withColumn("deadline", deadline)
+         .withColumn("fire_at", F.least(F.coalesce(F.col("cross_ts"), F.col("deadline")), F.col("deadline")))
+         .withColumn("fired_by", F.when(F.col("cross_ts").isNotNull() & (F.col("cross_ts") <= F.col("deadline")),
+                                        F.lit("watermark")).otherwise(F.lit("deadline"))))
+    early = w.where(F.col("arrival_ts") <= F.col("fire_at"))
+    first = (early.groupBy("id", "window_start", "window_end")
+             .agg(F.sum(F.col("vc").cast(EXACT)).alias("base"), F.first("fire_at").alias("fire_ts"),
+                  F.first("fired_by").alias("fired_by")))
+    wl = Window.partitionBy("id", "window_start").orderBy(*ARRIVAL_ORDER)
+    late = (w.where(F.col("arrival_ts") > F.col("fire_at"))
+            .select("id", "window_start", "window_end", F.col("arrival_ts").alias("fire_ts"),
+                    F.row_number().over(wl).alias("k"),
+                    F.sum(F.col("vc").cast(EXACT)).over(wl.rowsBetween(Window.unboundedPreceding, 0)).alias("run")))
+    late = late.join(first.select("id", "window_start", "base"), ["id", "window_start"], "left")
+    refire = late.select(
+        "id", "window_start", "window_end",
+        F.when(F.col("base").isNull(), F.col("k") - 1).otherwise(F.col("k")).cast("int").alias("emission"),
+        "fire_ts", F.lit("deadline").alias("fired_by"),
+        (F.coalesce(F.col("base"), F.lit(0).cast(EXACT)) + F.col("run")).cast("double").alias("vc"))
+    return first.select("id", "window_start", "window_end", F.lit(0).alias("emission"), "fire_ts", "fired_by",
+                        F.col("base").cast("double").alias("vc")).unionByName(refire)

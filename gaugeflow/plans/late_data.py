@@ -54,6 +54,12 @@ def lateness_summary(spark: SparkSession, root: str) -> DataFrame:
     return lateness.lateness_summary(classified(spark, root))
 
 
+def idle_window_close(spark: SparkSession, root: str) -> DataFrame:
+    """Window sums firing on the watermark or 32 s after the window end, whichever is first."""
+    c = lateness.classify_lateness(inputs.readings(spark, root), SIZE_MS, DELAY_MS, 0)
+    return lateness.idle_window_close(c, DELAY_MS, 32_000)
+
+
 def late_safe_sum_table(c: DataFrame) -> DataFrame:
     """The window-sum table after both upserts: window sums overwrite, too-late rows add.
 

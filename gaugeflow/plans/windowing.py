@@ -35,8 +35,12 @@ def window_min_labelled(spark: SparkSession, root: str) -> DataFrame:
     return windows.label_with_start_ms(window_min_reduce(spark, root))
 
 
-def window_max_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Per sensor and 10-second window: latest event time, highest level and text bounds."""
+def window_max_to_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and 10-second window: latest event time, highest level and text bounds.
+
+    These are the rows appended to the window table; ``streaming.jobs`` appends them
+    once per closed window.
+    """
     r = windows.window_reduce(inputs.readings(spark, root), "arrival_ts", "10 seconds", "max", "max")
     return windows.with_text_bounds(r).select("id", "ts", "vc", "stt", "edt")
 
