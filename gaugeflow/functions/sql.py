@@ -9,7 +9,7 @@
   ignored; it is not a weighted mean). Spark SQL has no user-defined aggregate with a
   partial (merge) step outside the JVM, so this is an Arrow-batched pandas aggregate;
   :data:`UDAF_MEAN_SQL` shows how to keep its groups bounded by evaluating it per
-  ``(key, time slice)`` and merging the slices weighted by their row counts.
+  ``(key, 10-minute slice)`` and merging the slices weighted by their row counts.
 """
 
 from __future__ import annotations
@@ -57,13 +57,13 @@ def register_functions(spark: SparkSession) -> None:
     spark.udf.register("udaf_avg", pandas_udf(_mean_ignoring_weight, "double"))
 
 
-# Mean per sensor with the user-defined aggregate: evaluated per (sensor, 10 s arrival
+# Mean per sensor with the user-defined aggregate: evaluated per (sensor, 10-minute arrival
 # slice), so no Python group holds a whole sensor, then merged weighted by row counts.
 # (A pandas aggregate cannot share a GROUP BY with built-in aggregates, so the counts
 # come from their own aggregate over the same slices.)
 UDAF_MEAN_SQL = """
 WITH sliced AS (
-  SELECT id, vc, floor(unix_micros(arrival_ts) / 10000000) AS slice FROM {view}
+  SELECT id, vc, floor(unix_micros(arrival_ts) / 600000000) AS slice FROM {view}
 ),
 means AS (SELECT id, slice, udaf_avg(vc, 1) AS m FROM sliced GROUP BY id, slice),
 counts AS (SELECT id, slice, count(*) AS n FROM sliced GROUP BY id, slice)

@@ -46,6 +46,7 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunks: l
     df: input rows; keys: grouping columns (may be empty for a global scan);
     order: columns giving a total order within a key; chunks: columns of ``df`` that
     are constant within runs of ``order`` and non-decreasing along it (lexicographic);
+    key and chunk values must not be null;
     aggs: ``name -> (kind, expression)``; inclusive: include the current row.
     """
     for name, (kind, _) in aggs.items():
@@ -112,8 +113,9 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunks: l
     carry = totals.select(*[F.col(c).alias(f"__k_{c}") for c in part], *carry_exprs,
                           F.sum("__t_rows").over(w_carry).alias("__c_rows"))
 
-    cond = reduce(lambda a, b: a & b,
-                  [local[c].eqNullSafe(carry[f"__k_{c}"]) for c in part]) if part else F.lit(True)
+    # Plain equality keeps the join keys equal to the window's partitioning, so a
+    # sort-merge join reuses it; keys and chunks must therefore not be null.
+    cond = reduce(lambda a, b: a & b, [local[c] == carry[f"__k_{c}"] for c in part]) if part else F.lit(True)
     joined = local.join(carry, cond, "inner")
 
     out = []

@@ -24,7 +24,9 @@ DEFAULT_CHUNK_MS = 10_000
 
 
 def with_chunk(df: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS, time_col: str = "arrival_ts") -> DataFrame:
-    """Add the chunk column used by the ordered scans."""
+    """Add the chunk column used by the ordered scans (kept if the input already has it)."""
+    if CHUNK in df.columns:
+        return df
     return df.withColumn(CHUNK, time_chunk(time_col, chunk_ms))
 
 

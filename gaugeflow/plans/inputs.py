@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow.operators.running import CHUNK, DEFAULT_CHUNK_MS, with_chunk
 from gaugeflow.session import prepare
 from gaugeflow.sources import parsing
 from gaugeflow.sources.topics import distinct_records, load_table
@@ -20,6 +21,20 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
     return parsing.readings(load_table(spark, root, "reading_msgs"))
 
 
+def readings_by_sensor_chunk(spark: SparkSession, root: str, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """R clustered by ``(id, arrival chunk)`` for the per-sensor ordered scans.
+
+    The valid rows are hash-partitioned by ``(id, chunk)`` and deduplicated after that
+    exchange, so the dedup, the per-chunk window and the chunk totals of
+    :mod:`gaugeflow.operators.prefix` share one shuffle of the data instead of two.
+    A hot sensor is still spread over its chunks.
+    """
+    prepare(spark)
+    parsed = parsing.parse_readings(load_table(spark, root, "reading_msgs"))
+    good, _ = parsing.split_valid(parsed, parsing.READING_COLUMNS)
+    return with_chunk(good, chunk_ms).repartition("id", CHUNK).distinct()
+
+
 def tags(spark: SparkSession, root: str) -> DataFrame:
     """Distinct, valid tag events."""
     prepare(spark)

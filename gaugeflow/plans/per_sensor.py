@@ -14,27 +14,27 @@ ALERT_COLS = ["kafka_partition", "kafka_offset", "id", "prev_vc", "vc"]
 
 def running_max(spark: SparkSession, root: str) -> DataFrame:
     """After each reading, the sensor's highest level so far with the ts of its first reading."""
-    return running.running_max(inputs.readings(spark, root))
+    return running.running_max(inputs.readings_by_sensor_chunk(spark, root))
 
 
 def running_reduce(spark: SparkSession, root: str) -> DataFrame:
     """After each reading, the sensor's latest event time and highest level so far."""
-    return running.running_reduce(inputs.readings(spark, root))
+    return running.running_reduce(inputs.readings_by_sensor_chunk(spark, root))
 
 
 def running_sum(spark: SparkSession, root: str) -> DataFrame:
     """Each reading with its level replaced by the sensor's sum so far."""
-    return running.running_sum(inputs.readings(spark, root))
+    return running.running_sum(inputs.readings_by_sensor_chunk(spark, root))
 
 
 def running_avg(spark: SparkSession, root: str) -> DataFrame:
     """Each reading with its level replaced by the sensor's mean so far."""
-    return running.running_avg(inputs.readings(spark, root))
+    return running.running_avg(inputs.readings_by_sensor_chunk(spark, root))
 
 
 def running_histogram(spark: SparkSession, root: str) -> DataFrame:
     """After each reading, how many times the sensor has reported that level so far."""
-    return running.running_histogram(inputs.readings(spark, root))
+    return running.running_histogram(inputs.readings_by_sensor_chunk(spark, root))
 
 
 def running_distinct_sensors(spark: SparkSession, root: str) -> DataFrame:
@@ -44,12 +44,12 @@ def running_distinct_sensors(spark: SparkSession, root: str) -> DataFrame:
 
 def running_top3(spark: SparkSession, root: str) -> DataFrame:
     """After each reading, the sensor's three highest levels so far."""
-    return topk.running_top_k(inputs.readings(spark, root), 3)
+    return topk.running_top_k(inputs.readings_by_sensor_chunk(spark, root), 3)
 
 
 def running_avg_changelog(spark: SparkSession, root: str) -> DataFrame:
     """The per-sensor mean as a changelog of ``+I`` and ``-U``/``+U`` rows."""
-    return running.running_avg_changelog(inputs.readings(spark, root))
+    return running.running_avg_changelog(inputs.readings_by_sensor_chunk(spark, root))
 
 
 def udaf_mean_per_sensor(spark: SparkSession, root: str) -> DataFrame:
@@ -71,28 +71,28 @@ def dedup_with_side_output(spark: SparkSession, root: str) -> DataFrame:
 
 def change_alert(spark: SparkSession, root: str) -> DataFrame:
     """Alerts when a level differs from the sensor's previous one by more than 0."""
-    return running.alerts_only(running.change_alert(inputs.readings(spark, root), 0.0), ALERT_COLS)
+    return running.alerts_only(running.change_alert(inputs.readings_by_sensor_chunk(spark, root), 0.0), ALERT_COLS)
 
 
 def consecutive_high(spark: SparkSession, root: str) -> DataFrame:
     """Alerts when a reading and the sensor's previous one are both at or above 10."""
-    return running.alerts_only(running.consecutive_high(inputs.readings(spark, root), 10.0), ALERT_COLS)
+    return running.alerts_only(running.consecutive_high(inputs.readings_by_sensor_chunk(spark, root), 10.0), ALERT_COLS)
 
 
 def consecutive_high_ttl(spark: SparkSession, root: str) -> DataFrame:
     """As consecutive_high, but the previous reading expires after 5 s of arrival time."""
-    out = running.consecutive_high_ttl(inputs.readings(spark, root), 10.0, 5000)
+    out = running.consecutive_high_ttl(inputs.readings_by_sensor_chunk(spark, root), 10.0, 5000)
     return running.alerts_only(out, ALERT_COLS + ["gap_ms"])
 
 
 def count_tumbling_max(spark: SparkSession, root: str) -> DataFrame:
     """Max level of every complete block of 3 consecutive readings of a sensor."""
-    return count_windows.count_tumbling_max(inputs.readings(spark, root), 3)
+    return count_windows.count_tumbling_max(inputs.readings_by_sensor_chunk(spark, root), 3)
 
 
 def count_sliding_max(spark: SparkSession, root: str) -> DataFrame:
     """Every 3rd reading of a sensor, the max of its last 6 readings or fewer."""
-    return count_windows.count_sliding_max(inputs.readings(spark, root), 6, 3)
+    return count_windows.count_sliding_max(inputs.readings_by_sensor_chunk(spark, root), 6, 3)
 
 
 _W = f"(PARTITION BY id ORDER BY {ARRIVAL})"

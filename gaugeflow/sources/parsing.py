@@ -85,7 +85,7 @@ def tags(records: DataFrame) -> DataFrame:
 
 def sensor_limit_rules(limit_records: DataFrame, topic: str = "sensor_limits") -> DataFrame:
     """Per-sensor limit rules ``id,threshold`` from the control topic; bad lines dropped."""
-    recs = distinct_records(limit_records.where(F.col("topic") == topic), ["topic"])
+    recs = distinct_records(limit_records.where(F.col("topic") == topic))
     parts = F.split(F.col("value"), ",", -1)
     thr = parse_finite_double(F.get(parts, 1))
     return (recs.select("kafka_partition", "kafka_offset", "arrival_ts",
@@ -96,7 +96,7 @@ def sensor_limit_rules(limit_records: DataFrame, topic: str = "sensor_limits") -
 
 def global_limit_rules(limit_records: DataFrame, topic: str = "global_limit") -> DataFrame:
     """Global limit rules: a bare finite number per record; bad lines dropped."""
-    recs = distinct_records(limit_records.where(F.col("topic") == topic), ["topic"])
+    recs = distinct_records(limit_records.where(F.col("topic") == topic))
     return (recs.select("kafka_partition", "kafka_offset", "arrival_ts",
                         parse_finite_double(F.col("value")).alias("threshold"))
             .where(F.col("threshold").isNotNull()))
@@ -137,7 +137,7 @@ def parse_changes(change_records: DataFrame) -> DataFrame:
 
 def changes(change_records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed change rows, rejected payloads); a re-emitted change_seq counts once."""
-    parsed = parse_changes(change_records.dropDuplicates(["change_seq"]))
+    parsed = parse_changes(distinct_records(change_records))
     return (parsed.where("valid").select(*CHANGE_COLUMNS),
             parsed.where("not valid").select("change_seq", "captured_at", "payload"))
 

@@ -25,14 +25,17 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def distinct_records(df: DataFrame, extra_id: list[str] | None = None) -> DataFrame:
-    """One row per record id; exact redeliveries collapse to one.
-
-    Copies are equal in every column, so any row of a group is the record. The
-    dedup is a hash aggregate on the record id, which spreads evenly (offsets are
-    unique within a partition) whatever the key skew of the payload.
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record; exact redeliveries collapse to one.
+
+    Records with the same ``(kafka_partition, kafka_offset)`` are exact copies in every
+    column, so a plain ``distinct`` is the dedup. It plans as a hash aggregate keyed on
+    the whole row (map-side combined, no sort), whereas a dedup on the id columns alone
+    would carry the string payload through ``first()`` and fall back to a sort-based
+    aggregate. The shuffle key includes the record id, so it spreads evenly whatever
+    the skew of the payload.
     """
-    return df.dropDuplicates((extra_id or []) + RECORD_ID)
+    return df.distinct()
 
 
 def arrival_struct(prefix: str = "") -> Column:
