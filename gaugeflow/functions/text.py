@@ -12,8 +12,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space trimmed around numbers: the ASCII set of Java's \s.
-_WS = r"[ \t\n\x0B\f\r]"
 # An optionally signed decimal integer with no spaces.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A decimal number with optional fraction and exponent (no NaN or infinities).
@@ -34,8 +32,18 @@ def split_fields(col: Column, sep: str) -> Column:
 
 
 def trim_ws(col: Column) -> Column:
-    """Strip white space at both ends."""
-    return F.regexp_replace(col, f"^{_WS}+|{_WS}+$", "")
+    """Strip white space (space, tab, line feed, vertical tab, form feed, return) at both ends."""
+    return F.trim(col, F.lit(" \t\n\x0b\f\r"))
+
+
+def is_long_text(col: Column) -> Column:
+    """Whether ``col`` is an optionally signed decimal integer with no spaces that fits in 64 bits."""
+    return col.rlike(INTEGER_PATTERN) & col.try_cast("bigint").isNotNull()
+
+
+def long_value(col: Column) -> Column:
+    """The integer of a text accepted by :func:`is_long_text` (a plain cast; no pattern test)."""
+    return col.try_cast("bigint")
 
 
 def parse_long(col: Column) -> Column:
@@ -43,11 +51,21 @@ def parse_long(col: Column) -> Column:
     return F.when(col.rlike(INTEGER_PATTERN), col.try_cast("bigint"))
 
 
-def parse_finite_double(col: Column) -> Column:
-    """A finite decimal number after trimming white space, else null."""
+def is_finite_decimal_text(col: Column) -> Column:
+    """Whether ``col``, trimmed, is a decimal number whose value is finite (no NaN, no infinities)."""
     t = trim_ws(col)
     d = t.try_cast("double")
-    return F.when(t.rlike(DECIMAL_PATTERN) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    return t.rlike(DECIMAL_PATTERN) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+
+
+def double_value(col: Column) -> Column:
+    """The number of a text accepted by :func:`is_finite_decimal_text` (trim and cast only)."""
+    return trim_ws(col).try_cast("double")
+
+
+def parse_finite_double(col: Column) -> Column:
+    """A finite decimal number after trimming white space, else null."""
+    return F.when(is_finite_decimal_text(col), double_value(col))
 
 
 def unquote_csv(col: Column) -> Column:

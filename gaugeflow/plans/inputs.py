@@ -8,6 +8,7 @@ Each function takes the session and the folder holding the raw tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.operators.running import CHUNK, DEFAULT_CHUNK_MS, with_chunk
 from gaugeflow.session import prepare
@@ -24,15 +25,17 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
 def readings_by_sensor_chunk(spark: SparkSession, root: str, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """R clustered by ``(id, arrival chunk)`` for the per-sensor ordered scans.
 
-    The valid rows are hash-partitioned by ``(id, chunk)`` and deduplicated after that
-    exchange, so the dedup, the per-chunk window and the chunk totals of
-    :mod:`gaugeflow.operators.prefix` share one shuffle of the data instead of two.
-    A hot sensor is still spread over its chunks.
+    Records are hash-partitioned by ``(id, chunk)`` (the id is the payload's first
+    field, a cheap split) and deduplicated and parsed after that exchange, so the
+    dedup, the per-chunk window and the chunk totals of :mod:`gaugeflow.operators.prefix`
+    share one shuffle of the data instead of two. A hot sensor is spread over its chunks.
     """
     prepare(spark)
-    parsed = parsing.parse_readings(load_table(spark, root, "reading_msgs"))
-    good, _ = parsing.split_valid(parsed, parsing.READING_COLUMNS)
-    return with_chunk(good, chunk_ms).repartition("id", CHUNK).distinct()
+    raw = load_table(spark, root, "reading_msgs")
+    keyed = with_chunk(raw.withColumn("id", F.split(F.col("value"), ",", 2).getItem(0)), chunk_ms)
+    clustered = keyed.repartition("id", CHUNK).distinct()
+    good, _ = parsing.split_valid(parsing.parse_readings(clustered), parsing.READING_COLUMNS + [CHUNK])
+    return good
 
 
 def tags(spark: SparkSession, root: str) -> DataFrame:

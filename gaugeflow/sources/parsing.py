@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.text import (csv_fields_exact, parse_finite_double, parse_long,
+from gaugeflow.functions.text import (csv_fields_exact, double_value, is_finite_decimal_text,
+                                      is_long_text, long_value, parse_finite_double, parse_long,
                                       split_fields, trim_ws)
 from gaugeflow.sources.topics import RECORD_ID, distinct_records
 
@@ -42,36 +43,44 @@ def parse_readings(records: DataFrame) -> DataFrame:
     Valid: a non-null value with at least three comma-separated fields (no quoting,
     extra fields ignored); id is field 1 as written; ts an optionally signed decimal
     integer within 64 bits (epoch ms); vc a finite decimal number after trimming.
+    The pattern tests sit only in ``valid``; the typed columns are plain casts, so a
+    filter on ``valid`` followed by a projection runs each pattern once per row.
     """
     parts = F.split(F.col("value"), ",", -1)
-    ts = parse_long(F.get(parts, 1))
-    vc = parse_finite_double(F.get(parts, 2))
-    valid = F.col("value").isNotNull() & (F.size(parts) >= 3) & ts.isNotNull() & vc.isNotNull()
+    f2, f3 = F.get(parts, 1), F.get(parts, 2)
+    valid = (F.col("value").isNotNull() & (F.size(parts) >= 3)
+             & is_long_text(f2) & is_finite_decimal_text(f3))
+    ts = long_value(f2)
+    # An ``id`` column already split off the payload (to partition by it) is kept as is.
+    cols = [c for c in records.columns if c != "id"]
     return records.select(
-        *records.columns,
-        F.get(parts, 0).alias("id"),
+        *cols,
+        (F.col("id") if "id" in records.columns else F.get(parts, 0)).alias("id"),
         ts.alias("ts"),
-        vc.alias("vc"),
+        double_value(f3).alias("vc"),
         epoch_ms_to_time(ts).alias("event_time"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
     )
 
 
 def readings(records: DataFrame) -> DataFrame:
-    """The typed readings R: distinct valid records, in the reading schema."""
-    good, _ = split_valid(parse_readings(records), READING_COLUMNS)
-    return distinct_records(good)
+    """The typed readings R: distinct valid records, in the reading schema.
+
+    Records are deduplicated first and parsed after the dedup's shuffle, so parsing
+    runs in every reduce task rather than in however few tasks read the input.
+    """
+    good, _ = split_valid(parse_readings(distinct_records(records)), READING_COLUMNS)
+    return good
 
 
 def parse_tags(records: DataFrame) -> DataFrame:
     """Tag events ``id,ts,tag``: at least three fields, ts an integer, tag as written."""
     parts = F.split(F.col("value"), ",", -1)
-    ts = parse_long(F.get(parts, 1))
-    valid = F.col("value").isNotNull() & (F.size(parts) >= 3) & ts.isNotNull()
+    valid = F.col("value").isNotNull() & (F.size(parts) >= 3) & is_long_text(F.get(parts, 1))
     return records.select(
         *records.columns,
         F.get(parts, 0).alias("id"),
-        ts.alias("ts"),
+        long_value(F.get(parts, 1)).alias("ts"),
         F.get(parts, 2).alias("tag"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
     )
@@ -79,13 +88,13 @@ def parse_tags(records: DataFrame) -> DataFrame:
 
 def tags(records: DataFrame) -> DataFrame:
     """Distinct valid tag events."""
-    good, _ = split_valid(parse_tags(records), TAG_COLUMNS)
-    return distinct_records(good)
+    good, _ = split_valid(parse_tags(distinct_records(records)), TAG_COLUMNS)
+    return good
 
 
 def sensor_limit_rules(limit_records: DataFrame, topic: str = "sensor_limits") -> DataFrame:
     """Per-sensor limit rules ``id,threshold`` from the control topic; bad lines dropped."""
-    recs = distinct_records(limit_records.where(F.col("topic") == topic))
+    recs = distinct_records(limit_records.where(F.col("topic") == topic), ["topic"] + RECORD_ID)
     parts = F.split(F.col("value"), ",", -1)
     thr = parse_finite_double(F.get(parts, 1))
     return (recs.select("kafka_partition", "kafka_offset", "arrival_ts",
@@ -96,7 +105,7 @@ def sensor_limit_rules(limit_records: DataFrame, topic: str = "sensor_limits") -
 
 def global_limit_rules(limit_records: DataFrame, topic: str = "global_limit") -> DataFrame:
     """Global limit rules: a bare finite number per record; bad lines dropped."""
-    recs = distinct_records(limit_records.where(F.col("topic") == topic))
+    recs = distinct_records(limit_records.where(F.col("topic") == topic), ["topic"] + RECORD_ID)
     return (recs.select("kafka_partition", "kafka_offset", "arrival_ts",
                         parse_finite_double(F.col("value")).alias("threshold"))
             .where(F.col("threshold").isNotNull()))
@@ -137,7 +146,7 @@ def parse_changes(change_records: DataFrame) -> DataFrame:
 
 def changes(change_records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed change rows, rejected payloads); a re-emitted change_seq counts once."""
-    parsed = parse_changes(distinct_records(change_records))
+    parsed = parse_changes(distinct_records(change_records, ["change_seq"]))
     return (parsed.where("valid").select(*CHANGE_COLUMNS),
             parsed.where("not valid").select("change_seq", "captured_at", "payload"))
 

@@ -25,17 +25,17 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     """One row per record; exact redeliveries collapse to one.
 
-    Records with the same ``(kafka_partition, kafka_offset)`` are exact copies in every
-    column, so a plain ``distinct`` is the dedup. It plans as a hash aggregate keyed on
-    the whole row (map-side combined, no sort), whereas a dedup on the id columns alone
-    would carry the string payload through ``first()`` and fall back to a sort-based
-    aggregate. The shuffle key includes the record id, so it spreads evenly whatever
-    the skew of the payload.
+    Records with the same id (by default ``(kafka_partition, kafka_offset)``) are exact
+    copies in every column, so the dedup is a ``distinct`` after hash-partitioning by
+    the id: one evenly spread shuffle (offsets are unique within a partition, whatever
+    the skew of the payload), then a hash aggregate keyed on the whole row. Copies are
+    rare, so a map-side partial dedup would only cost time; and a dedup on the id
+    alone would carry the payload through ``first()`` into a sort-based aggregate.
     """
-    return df.distinct()
+    return df.repartition(*(id_cols or RECORD_ID)).distinct()
 
 
 def arrival_struct(prefix: str = "") -> Column:
