@@ -37,27 +37,48 @@ def epoch_ms_to_time(ms):
     return F.when(F.abs(ms) < F.lit(_MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
+# A reading line: id (no comma), integer time (no spaces), a decimal level with optional
+# white space around it, then optionally more fields. One pattern test per line.
+_WS = "[ \\t\\n\\x0B\\f\\r]*"
+READING_LINE = ("(?s)^[^,]*,[+-]?[0-9]+," + _WS
+                + "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?" + _WS + "(,.*)?\\z")
+# A tag line: id, integer time, then a third field (any text, possibly empty).
+TAG_LINE = "(?s)^[^,]*,[+-]?[0-9]+,"
+
+
+def _field(n: int):
+    """Field ``n`` (1-based) of the comma-separated payload: a delimiter scan, no pattern or array.
+
+    Only used where the line is known to have at least ``n`` fields.
+    """
+    head = F.substring_index(F.col("value"), ",", n)
+    return head if n == 1 else F.substring_index(head, ",", -1)
+
+
 def parse_readings(records: DataFrame) -> DataFrame:
     """Readings ``id,ts,vc`` with validity.
 
     Valid: a non-null value with at least three comma-separated fields (no quoting,
     extra fields ignored); id is field 1 as written; ts an optionally signed decimal
     integer within 64 bits (epoch ms); vc a finite decimal number after trimming.
-    The pattern tests sit only in ``valid``; the typed columns are plain casts, so a
-    filter on ``valid`` followed by a projection runs each pattern once per row.
+    The shape is one pattern test per line; the typed columns are plain casts, which
+    also reject a time beyond 64 bits and a level that overflows to infinity.
     """
-    parts = F.split(F.col("value"), ",", -1)
-    f2, f3 = F.get(parts, 1), F.get(parts, 2)
-    valid = (F.col("value").isNotNull() & (F.size(parts) >= 3)
-             & is_long_text(f2) & is_finite_decimal_text(f3))
+    f2, f3 = _field(2), _field(3)
     ts = long_value(f2)
+    vc = double_value(f3)
+    # Past the pattern, only a time of 19 or more characters can overflow 64 bits and
+    # only a level with an exponent can overflow to infinity; cast just those to check.
+    fits = (F.length(f2) < 19) | ts.isNotNull()
+    finite = ~(f3.contains("e") | f3.contains("E")) | (F.abs(vc) != F.lit(float("inf")))
+    valid = F.col("value").rlike(READING_LINE) & fits & finite
     # An ``id`` column already split off the payload (to partition by it) is kept as is.
     cols = [c for c in records.columns if c != "id"]
     return records.select(
         *cols,
-        (F.col("id") if "id" in records.columns else F.get(parts, 0)).alias("id"),
+        (F.col("id") if "id" in records.columns else _field(1)).alias("id"),
         ts.alias("ts"),
-        double_value(f3).alias("vc"),
+        vc.alias("vc"),
         epoch_ms_to_time(ts).alias("event_time"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
     )
@@ -75,13 +96,14 @@ def readings(records: DataFrame) -> DataFrame:
 
 def parse_tags(records: DataFrame) -> DataFrame:
     """Tag events ``id,ts,tag``: at least three fields, ts an integer, tag as written."""
-    parts = F.split(F.col("value"), ",", -1)
-    valid = F.col("value").isNotNull() & (F.size(parts) >= 3) & is_long_text(F.get(parts, 1))
+    f2 = _field(2)
+    ts = long_value(f2)
+    valid = F.col("value").rlike(TAG_LINE) & ((F.length(f2) < 19) | ts.isNotNull())
     return records.select(
         *records.columns,
-        F.get(parts, 0).alias("id"),
-        long_value(F.get(parts, 1)).alias("ts"),
-        F.get(parts, 2).alias("tag"),
+        _field(1).alias("id"),
+        ts.alias("ts"),
+        _field(3).alias("tag"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
     )
 
