@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeflow._shipping import ship_package
@@ -61,67 +62,70 @@ class Timers:
 
 def keyed_process(df: DataFrame, key: str, order: list[str], fn: KeyedFunction, schema: StructType | str,
                   time_col: str) -> DataFrame:
-    """Run ``fn`` over each key's rows in ``order``; ``time_col`` is the processing clock."""
+    """Run ``fn`` over each key's rows in ``order``.
+
+    ``time_col`` is the processing clock; rows reach ``fn`` with it as integer epoch
+    microseconds in ``clock_us``, and timers are kept in the same unit.
+    """
     ship_package()
-    ordered = df.repartition(key).sortWithinPartitions(key, *order)
-    out_schema = schema
+    ordered = (df.withColumn("clock_us", F.unix_micros(F.col(time_col)))
+               .repartition(key).sortWithinPartitions(key, *order))
 
     def run(batches):
         cur = None
         state: dict = {}
         timers = Timers()
         out: list[dict] = []
-
-        def flush_key():
-            for t in timers.due(None):
-                out.extend(fn.on_timer(cur, t, state, timers))
-
         for pdf in batches:
-            for row in pdf.to_dict("records"):
+            cols = list(pdf.columns)
+            for values in zip(*(pdf[c].tolist() for c in cols)):
+                row = dict(zip(cols, values))
                 k = row[key]
                 if k != cur:
                     if cur is not None:
-                        flush_key()
+                        for t in timers.due(None):
+                            out.extend(fn.on_timer(cur, t, state, timers))
                     cur, state, timers = k, fn.open(k), Timers()
-                for t in timers.due(row[time_col]):
+                for t in timers.due(row["clock_us"]):
                     out.extend(fn.on_timer(k, t, state, timers))
                 out.extend(fn.process(k, row, state, timers))
             if out:
                 yield pd.DataFrame(out)
                 out = []
         if cur is not None:
-            flush_key()
+            for t in timers.due(None):
+                out.extend(fn.on_timer(cur, t, state, timers))
         if out:
             yield pd.DataFrame(out)
 
-    return ordered.mapInPandas(run, out_schema)
+    return ordered.mapInPandas(run, schema)
 
 
 class CountWithSilenceTimer(KeyedFunction):
-    """Example user logic: a running count per sensor and a timer ``delay`` after each reading.
+    """Example user logic: a running count per sensor and a timer ``delay_us`` after each reading.
 
     Each reading emits ``('reading', arrival, count so far)``; each timer that comes due
     before the sensor's next reading (or at the end) emits ``('timer', due time, count)``,
-    i.e. the sensor stayed silent for ``delay``.
+    i.e. the sensor stayed silent for the delay. Timers at the same millisecond collapse.
     """
 
-    def __init__(self, delay: pd.Timedelta = pd.Timedelta(seconds=5)):
-        self.delay = delay
+    def __init__(self, delay_us: int = 5_000_000):
+        self.delay_us = delay_us
 
     def open(self, key) -> dict:
-        return {"n": 0}
+        return {"n": 0, "last": None}
 
     def process(self, key, row, state, timers):
         state["n"] += 1
-        at = pd.Timestamp(row["arrival_ts"]).floor("ms")
-        timers.register(at + self.delay)
-        state["last"] = at
-        return [{"id": key, "kind": "reading", "at": row["arrival_ts"], "count": state["n"]}]
+        at_ms = row["clock_us"] - row["clock_us"] % 1000
+        timers.register(at_ms + self.delay_us)
+        state["last"] = at_ms
+        return [{"id": key, "kind": "reading", "at_us": row["clock_us"], "count": state["n"]}]
 
     def on_timer(self, key, when, state, timers):
-        if state.get("last") is not None and when < state["last"] + self.delay:
+        if state["last"] is not None and when < state["last"] + self.delay_us:
             return []
-        return [{"id": key, "kind": "timer", "at": when, "count": state["n"]}]
+        return [{"id": key, "kind": "timer", "at_us": when, "count": state["n"]}]
 
 
-KEYED_OUTPUT = "id string, kind string, at timestamp, count bigint"
+KEYED_OUTPUT = "id string, kind string, at_us bigint, count bigint"

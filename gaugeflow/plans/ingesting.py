@@ -15,7 +15,7 @@ from gaugeflow.plans import inputs
 from gaugeflow.plans.reference_sql import ARRIVAL, TAGS_CTE, with_readings
 from gaugeflow.sinks import formats
 from gaugeflow.sinks.upsert import empty_like, merge_overwrite
-from gaugeflow.sources.topics import ARRIVAL_ORDER, arrival_struct, load_table
+from gaugeflow.sources.topics import ARRIVAL_ORDER, arrival_struct, distinct_records, load_table
 
 READING_SCHEMA = "kafka_partition int, kafka_offset bigint, id string, ts bigint, vc double"
 DIM_SCHEMA = "id string, ts bigint, vc double"
@@ -57,7 +57,7 @@ def low_readings_topic(readings: DataFrame, limit: float = 30.0) -> DataFrame:
 
 def route_and_store(spark: SparkSession, root: str) -> DataFrame:
     """Final table of per-sensor running maxima of readings at or above 30."""
-    return running_max_table(inputs.readings(spark, root), 30.0)
+    return running_max_table(inputs.readings_with_copies(spark, root), 30.0)
 
 
 def warehouse_rows(readings: DataFrame) -> DataFrame:
@@ -68,12 +68,15 @@ def warehouse_rows(readings: DataFrame) -> DataFrame:
     """
     lines = formats.to_delimited(readings, ["kafka_partition", "kafka_offset", "id", "ts", "vc"])
     loaded = formats.from_delimited(lines, READING_SCHEMA)
-    return loaded.dropDuplicates(["kafka_partition", "kafka_offset"])
+    return distinct_records(loaded)
 
 
 def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
-    """Readings bulk-loaded into the warehouse table (append only, replay-safe)."""
-    return warehouse_rows(inputs.readings(spark, root))
+    """Readings bulk-loaded into the warehouse table (append only, replay-safe).
+
+    The load keeps one row per record id, so it also absorbs redelivered copies.
+    """
+    return warehouse_rows(inputs.readings_with_copies(spark, root))
 
 
 def warehouse_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +86,7 @@ def warehouse_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def delayed_followup(spark: SparkSession, root: str, delay_ms: int = 5000) -> DataFrame:
     """Follow-up messages: one per sensor and fire time (arrival truncated to ms + delay)."""
-    r = inputs.readings(spark, root)
+    r = inputs.readings_with_copies(spark, root)
     fire = F.timestamp_micros(F.floor(F.unix_micros("arrival_ts") / 1000).cast("bigint") * 1000 + delay_ms * 1000)
     return r.select("id", fire.alias("fire_ts")).dropDuplicates(["id", "fire_ts"])
 
@@ -91,8 +94,9 @@ def delayed_followup(spark: SparkSession, root: str, delay_ms: int = 5000) -> Da
 def keyed_process(spark: SparkSession, root: str) -> DataFrame:
     """A user function per sensor in arrival order: running count plus a 5-second silence timer."""
     r = inputs.readings(spark, root).select("id", *ARRIVAL_ORDER)
-    return process.keyed_process(r, "id", ARRIVAL_ORDER, process.CountWithSilenceTimer(),
-                                 process.KEYED_OUTPUT, "arrival_ts")
+    out = process.keyed_process(r, "id", ARRIVAL_ORDER, process.CountWithSilenceTimer(5_000_000),
+                                process.KEYED_OUTPUT, "arrival_ts")
+    return out.select("id", "kind", F.timestamp_micros("at_us").alias("at"), "count")
 
 
 def dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,19 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
     return parsing.readings(load_table(spark, root, "reading_msgs"))
 
 
+def readings_with_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Valid readings without removing redelivered copies.
+
+    For aggregates that an exact copy of a record cannot change (max, min, the value
+    at the first arrival, distinct counts): they combine map-side straight from the
+    scan and skip the dedup's full shuffle.
+    """
+    prepare(spark)
+    good, _ = parsing.split_valid(parsing.parse_readings(load_table(spark, root, "reading_msgs")),
+                                  parsing.READING_COLUMNS)
+    return good
+
+
 def readings_by_sensor_chunk(spark: SparkSession, root: str, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """R clustered by ``(id, arrival chunk)`` for the per-sensor ordered scans.
 

@@ -39,7 +39,7 @@ def running_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def running_distinct_sensors(spark: SparkSession, root: str) -> DataFrame:
     """For each sensor's first reading, the number of distinct sensors so far."""
-    return running.running_distinct_sensors(inputs.readings(spark, root))
+    return running.running_distinct_sensors(inputs.readings_with_copies(spark, root))
 
 
 def running_top3(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +61,7 @@ def udaf_mean_per_sensor(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_first(spark: SparkSession, root: str) -> DataFrame:
     """The first reading of each sensor."""
-    return running.dedup_first(inputs.readings(spark, root))
+    return running.dedup_first(inputs.readings_with_copies(spark, root))
 
 
 def dedup_with_side_output(spark: SparkSession, root: str) -> DataFrame:

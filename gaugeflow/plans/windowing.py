@@ -1,4 +1,9 @@
-"""Jobs over time windows of the readings (processing time = ``arrival_ts``)."""
+"""Jobs over time windows of the readings (processing time = ``arrival_ts``).
+
+Jobs whose aggregates a redelivered copy cannot change (max, min, the value at the first
+arrival, distinct counts) read the valid rows without the dedup and combine map-side;
+jobs that sum or count read the deduplicated readings.
+"""
 
 from __future__ import annotations
 
@@ -12,22 +17,22 @@ from gaugeflow.plans.reference_sql import ARRIVAL, floor_to, with_readings
 
 def tumbling_max(spark: SparkSession, root: str) -> DataFrame:
     """Highest level per sensor and 3-second tumbling window of arrival time."""
-    return windows.window_max_first_ts(inputs.readings(spark, root), "arrival_ts", "3 seconds")
+    return windows.window_max_first_ts(inputs.readings_with_copies(spark, root), "arrival_ts", "3 seconds")
 
 
 def sliding_max(spark: SparkSession, root: str) -> DataFrame:
     """Highest level per sensor in 6-second windows of arrival time sliding every 3 seconds."""
-    return windows.window_max_first_ts(inputs.readings(spark, root), "arrival_ts", "6 seconds", "3 seconds")
+    return windows.window_max_first_ts(inputs.readings_with_copies(spark, root), "arrival_ts", "6 seconds", "3 seconds")
 
 
 def session_max(spark: SparkSession, root: str) -> DataFrame:
     """Highest level per sensor and activity session (3-second gap of arrival time)."""
-    return windows.session_max(inputs.readings(spark, root), "arrival_ts", "3 seconds")
+    return windows.session_max(inputs.readings_with_copies(spark, root), "arrival_ts", "3 seconds")
 
 
 def window_min_reduce(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor and 10-second window: latest event time and lowest level."""
-    return windows.window_reduce(inputs.readings(spark, root), "arrival_ts", "10 seconds", "max", "min")
+    return windows.window_reduce(inputs.readings_with_copies(spark, root), "arrival_ts", "10 seconds", "max", "min")
 
 
 def window_min_labelled(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +46,7 @@ def window_max_to_table(spark: SparkSession, root: str) -> DataFrame:
     These are the rows appended to the window table; ``streaming.jobs`` appends them
     once per closed window.
     """
-    r = windows.window_reduce(inputs.readings(spark, root), "arrival_ts", "10 seconds", "max", "max")
+    r = windows.window_reduce(inputs.readings_with_copies(spark, root), "arrival_ts", "10 seconds", "max", "max")
     return windows.with_text_bounds(r).select("id", "ts", "vc", "stt", "edt")
 
 
@@ -63,22 +68,22 @@ def top2_values_per_window(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_sensors_per_window(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct sensors per 10-second window."""
-    return windows.distinct_per_window(inputs.readings(spark, root), "arrival_ts", "10 seconds")
+    return windows.distinct_per_window(inputs.readings_with_copies(spark, root), "arrival_ts", "10 seconds")
 
 
 def distinct_sensors_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct sensors per minute, reduced per sensor before the global count."""
-    return windows.distinct_per_window(inputs.readings(spark, root), "arrival_ts", "1 minute")
+    return windows.distinct_per_window(inputs.readings_with_copies(spark, root), "arrival_ts", "1 minute")
 
 
 def window_distinct_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct sensors per minute (HyperLogLog++, about 1% error)."""
-    return windows.approx_distinct_per_window(inputs.readings(spark, root), "arrival_ts", "1 minute")
+    return windows.approx_distinct_per_window(inputs.readings_with_copies(spark, root), "arrival_ts", "1 minute")
 
 
 def sql_window_max(spark: SparkSession, root: str) -> DataFrame:
     """Window max per sensor and 10-second event-time window, through SQL over a view."""
-    return windows.sql_window_max(spark, inputs.readings(spark, root))
+    return windows.sql_window_max(spark, inputs.readings_with_copies(spark, root))
 
 
 def hourly_sensor_summary(spark: SparkSession, root: str) -> DataFrame:

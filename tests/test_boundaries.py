@@ -206,3 +206,24 @@ def test_udf_upper_and_udaf(spark, r31):
     means = {r.id: r.m for r in spark.sql(
         "SELECT id, udaf_avg(vc, 5) AS m FROM fixture_readings GROUP BY id").collect()}
     assert means == {"a": pytest.approx(136 / 7), "b": pytest.approx(22.5)}
+
+
+def test_keyed_process_timers(spark):
+    from gaugeflow.operators import process
+    r = parsing.readings(records(spark, [(0, 1, 0, "a,0,1.0"), (0, 2, 1, "a,1000,1.0"), (0, 3, 10, "a,10000,1.0")]))
+    out = process.keyed_process(r.select("id", "arrival_ts", "kafka_partition", "kafka_offset"), "id",
+                                ["arrival_ts", "kafka_partition", "kafka_offset"],
+                                process.CountWithSilenceTimer(5_000_000), process.KEYED_OUTPUT, "arrival_ts")
+    got = sorted((r.at_us, r.kind, r["count"]) for r in out.collect())
+    # The timer set by the first reading is superseded by the second; the others fire.
+    assert got == [(0, "reading", 1), (1_000_000, "reading", 2), (6_000_000, "timer", 2),
+                   (10_000_000, "reading", 3), (15_000_000, "timer", 3)]
+
+
+def test_idle_window_close_deadline(spark):
+    rows = [(0, 1, 1, "a,1000,1.0"), (0, 2, 50, "a,5000,2.0"), (0, 3, 100, "a,100000,4.0")]
+    c = lateness.classify_lateness(parsing.readings(records(spark, rows)), 10_000, 2000, 0, 1000)
+    out = lateness.idle_window_close(c, 2000, 32_000)
+    got = sorted((r.window_start, r.emission, r.fire_ts, r.fired_by, r.vc) for r in out.collect())
+    assert got == [(at(0), 0, at(41.999), "deadline", 1.0), (at(0), 1, at(50), "deadline", 3.0),
+                   (at(100), 0, at(141.999), "deadline", 4.0)]
