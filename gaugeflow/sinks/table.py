@@ -1,5 +1,8 @@
 """Keyed tables maintained by micro-batches, replay-safe, on shared storage.
 
+Policies: ``overwrite``, ``add``, ``max`` (see :mod:`gaugeflow.sinks.upsert`) and
+``changes`` (apply a change log: upserts and deletes by sequence number).
+
 A :class:`KeyedTable` is a folder of parquet versions ``v=<n>``; version ``n`` is the
 table after batch ``n`` and is published by a ``_committed_<n>`` marker written after
 its data. Applying a batch reads the latest committed version, merges the batch with
@@ -17,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.sinks.upsert import merge_add, merge_max, merge_overwrite
+from gaugeflow.sinks.upsert import merge_add, merge_changes, merge_max, merge_overwrite
 
 _MARK = re.compile(r"^_committed_(\d+)$")
 
@@ -29,7 +32,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 class KeyedTable:
-    """A table keyed by ``keys`` with a merge policy: ``overwrite``, ``add`` or ``max``."""
+    """A table keyed by ``keys`` with a merge policy: ``overwrite``, ``add``, ``max`` or ``changes``."""
 
     def __init__(self, path: str, keys: list[str], policy: str, value_cols: list[str], schema: str):
         self.path, self.keys, self.policy, self.value_cols, self.schema = path, keys, policy, value_cols, schema
@@ -55,6 +58,8 @@ class KeyedTable:
             return merge_add(current, updates, self.keys, self.value_cols[0])
         if self.policy == "max":
             return merge_max(current, updates, self.keys, self.value_cols[0])
+        if self.policy == "changes":
+            return merge_changes(current, updates, self.keys[0])
         raise ValueError(self.policy)
 
     def apply(self, updates: DataFrame, batch_id: int) -> bool:

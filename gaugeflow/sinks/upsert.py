@@ -76,3 +76,27 @@ def merge_max(target: DataFrame, updates: DataFrame, keys: list[str], col: str)
 def empty_like(df: DataFrame) -> DataFrame:
     """An empty table with the schema of ``df`` (the state before the first batch)."""
     return df.sparkSession.createDataFrame([], df.schema)
+
+
+def merge_changes(target: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
+    """Apply change rows ``(change_seq, op, key, after_vc)`` to a table ``(key, vc, change_seq)``.
+
+    Per key the change with the highest ``change_seq`` is taken; it applies only if it
+    is newer than the stored row's sequence, so replays and out-of-order batches leave
+    the table unchanged. ``op = 'd'`` removes the key (the deletion is remembered as a
+    row with ``deleted`` set, so an older change arriving later cannot resurrect it);
+    any other op stores ``after_vc``.
+    """
+    last = (changes.groupBy(key)
+            .agg(F.max(F.struct("change_seq", "op", F.col("after_vc").alias("vc"))).alias("c"))
+            .select(key, F.col("c.change_seq").alias("u_seq"), F.col("c.op").alias("u_op"),
+                    F.col("c.vc").alias("u_vc")))
+    t = target.select(key, "vc", "change_seq", "deleted")
+    j = t.join(last, key, "full_outer")
+    newer = F.col("u_seq").isNotNull() & (F.col("change_seq").isNull() | (F.col("u_seq") > F.col("change_seq")))
+    return j.select(
+        key,
+        F.when(newer, F.when(F.col("u_op") == "d", F.lit(None)).otherwise(F.col("u_vc"))).otherwise(F.col("vc"))
+        .cast("double").alias("vc"),
+        F.when(newer, F.col("u_seq")).otherwise(F.col("change_seq")).alias("change_seq"),
+        F.when(newer, F.col("u_op") == "d").otherwise(F.col("deleted")).alias("deleted"))

@@ -94,6 +94,12 @@ def readings(records: DataFrame) -> DataFrame:
     return good
 
 
+def valid_readings(records: DataFrame) -> DataFrame:
+    """Valid readings without a dedup, for streams that drop redeliveries with a watermark."""
+    good, _ = split_valid(parse_readings(records), READING_COLUMNS)
+    return good
+
+
 def parse_tags(records: DataFrame) -> DataFrame:
     """Tag events ``id,ts,tag``: at least three fields, ts an integer, tag as written."""
     f2 = _field(2)

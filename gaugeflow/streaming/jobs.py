@@ -58,6 +58,104 @@ def ingest_readings(records: DataFrame, readings_path: str, quarantine_path: str
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def ingest_topic(records: DataFrame, parse, columns: list[str], good_path: str, quarantine_path: str,
+                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Any topic: ``parse`` adds typed columns and ``valid``; valid rows and rejects go to two tables."""
+    parsed = parse(dedup_redeliveries(records))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        good, bad = parsing.split_valid(batch, columns)
+        append_batch(good, good_path, batch_id)
+        append_batch(bad, quarantine_path, batch_id)
+        batch.unpersist()
+
+    w = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def ingest_tags(records: DataFrame, tags_path: str, quarantine_path: str, checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Parse the tag topic into a tag table and a quarantine table (restartable)."""
+    return ingest_topic(records, parsing.parse_tags, parsing.TAG_COLUMNS, tags_path, quarantine_path,
+                        checkpoint, trigger)
+
+
+def cdc_limit_table(change_stream: DataFrame, table: KeyedTable, reject_path: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Maintain the current limit table from a change-log stream (snapshot rows first, then changes).
+
+    ``table`` uses the ``changes`` policy with schema ``id string, vc double, change_seq
+    bigint, deleted boolean``; deleted keys keep a marker row (read the live table with
+    :func:`live_limits`). Unparsable payloads go to ``reject_path``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        good, bad = parsing.changes(batch)
+        append_batch(bad, reject_path, batch_id)
+        table.apply(good.select("change_seq", "op", "id", "after_vc"), batch_id)
+
+    w = change_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def live_limits(table: KeyedTable, spark: SparkSession) -> DataFrame:
+    """The live rows ``(id, vc)`` of a change-applied limit table."""
+    return table.read(spark).where(~F.col("deleted")).select("id", "vc")
+
+
+def warehouse_load(records: DataFrame, table_path: str, checkpoint: str, retries: int = 2,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Load readings into a warehouse table as delimited lines, in buffered micro-batches.
+
+    Each batch is written as text lines to its own folder (``batch=<id>``); a failed
+    write is retried up to ``retries`` times, and a batch replayed after a restart
+    overwrites its own folder, so no row is loaded twice. Read the table with
+    :func:`read_warehouse`.
+    """
+    readings = parsing.valid_readings(dedup_redeliveries(records))
+    cols = ["kafka_partition", "kafka_offset", "id", "ts", "vc"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = formats.to_delimited(batch, cols)
+        for attempt in range(retries + 1):
+            try:
+                lines.write.mode("overwrite").text(os.path.join(table_path, f"batch={batch_id}"))
+                return
+            except Exception:
+                if attempt == retries:
+                    raise
+
+    w = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_warehouse(spark: SparkSession, table_path: str) -> DataFrame:
+    """The warehouse table: all loaded delimited lines, parsed."""
+    lines = spark.read.text(table_path).withColumnRenamed("value", "line")
+    return formats.from_delimited(lines, "kafka_partition int, kafka_offset bigint, id string, ts bigint, vc double")
+
+
+def event_time_window_to_topic(records: DataFrame, topic_path: str, checkpoint: str, delay: str = "2 seconds",
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Sum per sensor and 10-second event-time window, published once per window as JSON.
+
+    A bounded-delay watermark on event time closes windows; append mode emits each
+    window once and drops rows behind the watermark. Spark advances the watermark
+    between micro-batches, so a row behind it inside the same micro-batch still counts;
+    :func:`gaugeflow.operators.lateness.on_time_window_sums` gives the row-by-row rule.
+    """
+    readings = parsing.valid_readings(dedup_redeliveries(records)).withWatermark("event_time", delay)
+    sums = (readings.groupBy("id", F.window("event_time", "10 seconds").alias("w"))
+            .agg(F.sum(F.col("vc").cast("decimal(38,9)")).cast("double").alias("vc"))
+            .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "vc"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(formats.to_json_value(batch, ["id", "window_start", "window_end", "vc"]), topic_path, batch_id)
+
+    w = sums.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def route_and_store(records: DataFrame, low_topic_path: str, table: KeyedTable, checkpoint: str,
                     limit: float = 30.0, trigger: dict | None = None) -> StreamingQuery:
     """Readings below ``limit`` to a topic as JSON; per-sensor running maxima of the rest upserted.
@@ -66,7 +164,7 @@ def route_and_store(records: DataFrame, low_topic_path: str, table: KeyedTable,
     Within a batch each sensor is reduced to its first ``ts`` and its maximum; across
     batches the table keeps the greater level through :func:`max_then_overwrite`.
     """
-    readings = parsing.readings(dedup_redeliveries(records))
+    readings = parsing.valid_readings(dedup_redeliveries(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -92,7 +190,7 @@ def window_max_to_table(records: DataFrame, table_path: str, checkpoint: str, de
     Windows close when the arrival-time watermark passes their end; append mode emits
     each window exactly once and the per-batch folders make replays idempotent.
     """
-    readings = parsing.readings(dedup_redeliveries(records)).withWatermark("arrival_ts", delay)
+    readings = parsing.valid_readings(dedup_redeliveries(records)).withWatermark("arrival_ts", delay)
     rows = windows.with_text_bounds(
         windows.window_reduce(readings, "arrival_ts", "10 seconds", "max", "max")).select("id", "ts", "vc", "stt", "edt")
 

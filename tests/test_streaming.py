@@ -117,10 +117,63 @@ def test_running_word_count_stream_equals_batch(spark, scratch_dir):
 def test_refreshing_lookup(spark, scratch_dir):
     src = os.path.join(scratch_dir, "recs")
     records(spark, [(0, 1, 1, "k,1000,3.0"), (0, 2, 2, "x,2000,4.0")]).write.parquet(src)
-    stream = parsing.readings(jobs.record_file_stream(spark, src))
+    stream = parsing.valid_readings(jobs.record_file_stream(spark, src))
     dim = spark.createDataFrame([("k", 7, 1.5)], "id string, ref_ts bigint, ref_vc double")
     out = os.path.join(scratch_dir, "enriched")
     jobs.refreshing_lookup(stream.select("id", "ts", "vc"), lambda s: dim, "id", out,
                            os.path.join(scratch_dir, "ckpt")).awaitTermination()
     rows = spark.read.parquet(out).select("id", "ref_vc").collect()
     assert [(r.id, r.ref_vc) for r in rows] == [("k", 1.5)]
+
+
+def _land_in_order(df, scratch_dir, name, n, order):
+    staged = os.path.join(scratch_dir, name + "-staged")
+    src = os.path.join(scratch_dir, name)
+    os.makedirs(src)
+    for i, p in enumerate(_write_slices(df, staged, n, order)):
+        for f in glob.glob(os.path.join(p, "*.parquet")):
+            os.link(f, os.path.join(src, f"{i:03d}.parquet"))
+    return src
+
+
+def test_warehouse_load_stream(spark, raw_readings, scratch_dir):
+    src = _land_in_order(raw_readings, scratch_dir, "wh-src", 3, ["arrival_ts", "kafka_partition", "kafka_offset"])
+    table = os.path.join(scratch_dir, "warehouse")
+    jobs.warehouse_load(jobs.record_file_stream(spark, src), table, os.path.join(scratch_dir, "ckpt")).awaitTermination()
+    got = jobs.read_warehouse(spark, table)
+    expected = parsing.readings(raw_readings).select("kafka_partition", "kafka_offset", "id", "ts", "vc")
+    assert normalize(got.collect()) == normalize(expected.collect())
+
+
+def test_cdc_limit_table_stream(spark, scratch_dir):
+    root = os.path.join(data_root(), "sf0.01")
+    changes = spark.read.parquet(os.path.join(root, "limit_changes.parquet"))
+    src = _land_in_order(changes, scratch_dir, "chg", 3, ["change_seq"])
+    table = KeyedTable(os.path.join(scratch_dir, "limits"), ["id"], "changes", ["vc"],
+                       "id string, vc double, change_seq bigint, deleted boolean")
+    stream = spark.readStream.schema(changes.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    jobs.cdc_limit_table(stream, table, os.path.join(scratch_dir, "rejects"),
+                         os.path.join(scratch_dir, "ckpt")).awaitTermination()
+    from gaugeflow.operators import cdc
+    chg, _ = parsing.changes(changes)
+    assert normalize(jobs.live_limits(table, spark).collect()) == normalize(cdc.current_state(chg).collect())
+
+
+def test_ingest_tags_and_window_topic_streams(spark, scratch_dir):
+    root = os.path.join(data_root(), "sf0.001")
+    raw_tags = spark.read.parquet(os.path.join(root, "tag_msgs.parquet"))
+    src = _land_in_order(raw_tags, scratch_dir, "tags", 2, ["arrival_ts", "kafka_partition", "kafka_offset"])
+    out, bad = os.path.join(scratch_dir, "tags-out"), os.path.join(scratch_dir, "tags-bad")
+    jobs.ingest_tags(jobs.record_file_stream(spark, src), out, bad, os.path.join(scratch_dir, "ckpt1")).awaitTermination()
+    got = spark.read.parquet(out).select(*parsing.TAG_COLUMNS)
+    assert normalize(got.collect()) == normalize(parsing.tags(raw_tags).collect())
+    raw = spark.read.parquet(os.path.join(root, "reading_msgs.parquet"))
+    rsrc = _land_in_order(raw, scratch_dir, "readings", 3, ["arrival_ts", "kafka_partition", "kafka_offset"])
+    topic = os.path.join(scratch_dir, "windows-topic")
+    jobs.event_time_window_to_topic(jobs.record_file_stream(spark, rsrc), topic,
+                                    os.path.join(scratch_dir, "ckpt2")).awaitTermination()
+    published = spark.read.parquet(topic)
+    keys = published.selectExpr("get_json_object(value, '$.id') AS id",
+                                "get_json_object(value, '$.window_start') AS ws")
+    # Each window is published at most once.
+    assert keys.count() == keys.distinct().count()
