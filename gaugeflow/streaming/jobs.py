@@ -144,7 +144,9 @@ def event_time_window_to_topic(records: DataFrame, topic_path: str, checkpoint:
     between micro-batches, so a row behind it inside the same micro-batch still counts;
     :func:`gaugeflow.operators.lateness.on_time_window_sums` gives the row-by-row rule.
     """
-    readings = parsing.valid_readings(dedup_redeliveries(records)).withWatermark("event_time", delay)
+    # Copies of a record share its event time, so they are dropped within this watermark.
+    readings = (parsing.valid_readings(records).withWatermark("event_time", delay)
+                .dropDuplicatesWithinWatermark(RECORD_ID))
     sums = (readings.groupBy("id", F.window("event_time", "10 seconds").alias("w"))
             .agg(F.sum(F.col("vc").cast("decimal(38,9)")).cast("double").alias("vc"))
             .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "vc"))
@@ -190,7 +192,8 @@ def window_max_to_table(records: DataFrame, table_path: str, checkpoint: str, de
     Windows close when the arrival-time watermark passes their end; append mode emits
     each window exactly once and the per-batch folders make replays idempotent.
     """
-    readings = parsing.valid_readings(dedup_redeliveries(records)).withWatermark("arrival_ts", delay)
+    readings = (parsing.valid_readings(records).withWatermark("arrival_ts", delay)
+                .dropDuplicatesWithinWatermark(RECORD_ID))
     rows = windows.with_text_bounds(
         windows.window_reduce(readings, "arrival_ts", "10 seconds", "max", "max")).select("id", "ts", "vc", "stt", "edt")
 

@@ -177,3 +177,12 @@ def test_ingest_tags_and_window_topic_streams(spark, scratch_dir):
                                 "get_json_object(value, '$.window_start') AS ws")
     # Each window is published at most once.
     assert keys.count() == keys.distinct().count()
+
+
+def test_window_max_to_table_stream(spark, raw_readings, scratch_dir):
+    src = _land_in_order(raw_readings, scratch_dir, "wmax", 3, ["arrival_ts", "kafka_partition", "kafka_offset"])
+    table = os.path.join(scratch_dir, "wmax-table")
+    jobs.window_max_to_table(jobs.record_file_stream(spark, src), table, os.path.join(scratch_dir, "ckpt")).awaitTermination()
+    got = spark.read.parquet(table).select("id", "stt")
+    # Each closed window's row is appended exactly once.
+    assert got.count() == got.distinct().count() > 0
