@@ -63,13 +63,20 @@ class KeyedTable:
         raise ValueError(self.policy)
 
     def apply(self, updates: DataFrame, batch_id: int) -> bool:
-        """Merge one batch as version ``batch_id``; returns False if it was already applied."""
+        """Merge one batch as version ``batch_id``; returns False if it was already applied.
+
+        Nothing is deleted: a version whose data write completed (``_SUCCESS``) but whose
+        marker is missing is simply committed, since a replayed batch yields the same data.
+        """
         spark = updates.sparkSession
         if batch_id <= self.last_committed(spark):
             return False
-        merged = self._merge(self.read(spark), updates).select(*[f.split()[0] for f in self.schema.split(",")])
-        merged.write.mode("overwrite").parquet(os.path.join(self.path, f"v={batch_id}"))
-        fs, p, jvm = _fs(spark, os.path.join(self.path, f"_committed_{batch_id}"))
+        target = os.path.join(self.path, f"v={batch_id}")
+        if not _exists(spark, os.path.join(target, "_SUCCESS")):
+            names = [f.split()[0] for f in self.schema.split(",")]
+            merged = self._merge(self.read(spark), updates).select(*names)
+            merged.write.mode("append").parquet(target)
+        fs, p, _ = _fs(spark, os.path.join(self.path, f"_committed_{batch_id}"))
         fs.create(p, True).close()
         return True
 
@@ -80,6 +87,19 @@ class KeyedTable:
         return write
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append-only table: each batch owns the folder ``batch=<id>``, overwritten on replay."""
-    df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+    """Append-only table: each micro-batch owns the folder ``batch=<id>``.
+
+    A batch whose folder already holds a completed write (``_SUCCESS``) is skipped, so a
+    replay after a restart adds nothing; an interrupted attempt leaves only hidden
+    temporary files, which readers ignore. Nothing is deleted.
+    """
+    target = os.path.join(path, f"batch={batch_id}")
+    if _exists(df.sparkSession, os.path.join(target, "_SUCCESS")):
+        return
+    df.write.mode("append").parquet(target)

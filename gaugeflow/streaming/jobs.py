@@ -43,7 +43,7 @@ def ingest_readings(records: DataFrame, readings_path: str, quarantine_path: str
 
     Valid readings go to ``readings_path`` and rejected records, with partition, offset
     and raw value, to ``quarantine_path``; each micro-batch owns one folder per table,
-    so a batch replayed after a restart overwrites its own output.
+    so a batch replayed after a restart finds its output complete and adds nothing.
     """
     parsed = parsing.parse_readings(dedup_redeliveries(records))
 
@@ -108,18 +108,21 @@ def warehouse_load(records: DataFrame, table_path: str, checkpoint: str, retries
     """Load readings into a warehouse table as delimited lines, in buffered micro-batches.
 
     Each batch is written as text lines to its own folder (``batch=<id>``); a failed
-    write is retried up to ``retries`` times, and a batch replayed after a restart
-    overwrites its own folder, so no row is loaded twice. Read the table with
-    :func:`read_warehouse`.
+    write is retried up to ``retries`` times, and a batch whose write already completed
+    (after a restart, or a retry of a write that did finish) is not written again, so
+    no row is loaded twice. Read the table with :func:`read_warehouse`.
     """
     readings = parsing.valid_readings(dedup_redeliveries(records))
     cols = ["kafka_partition", "kafka_offset", "id", "ts", "vc"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        target = os.path.join(table_path, f"batch={batch_id}")
         lines = formats.to_delimited(batch, cols)
         for attempt in range(retries + 1):
+            if _done(batch.sparkSession, target):
+                return
             try:
-                lines.write.mode("overwrite").text(os.path.join(table_path, f"batch={batch_id}"))
+                lines.write.mode("append").text(target)
                 return
             except Exception:
                 if attempt == retries:
@@ -129,6 +132,12 @@ def warehouse_load(records: DataFrame, table_path: str, checkpoint: str, retries
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _done(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def read_warehouse(spark: SparkSession, table_path: str) -> DataFrame:
     """The warehouse table: all loaded delimited lines, parsed."""
     lines = spark.read.text(table_path).withColumnRenamed("value", "line")

@@ -186,3 +186,13 @@ def test_window_max_to_table_stream(spark, raw_readings, scratch_dir):
     got = spark.read.parquet(table).select("id", "stt")
     # Each closed window's row is appended exactly once.
     assert got.count() == got.distinct().count() > 0
+
+
+def test_append_batch_replay_adds_nothing(spark, scratch_dir):
+    from gaugeflow.sinks.table import append_batch
+    path = os.path.join(scratch_dir, "appended")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    append_batch(rows, path, 0)
+    append_batch(rows, path, 0)
+    append_batch(rows.where("k = 2"), path, 1)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()) == [(1, "a"), (2, "b"), (2, "b")]
