@@ -161,21 +161,21 @@ def test_route_and_store_table(r31):
 
 
 def test_words_and_pairs(spark):
-    lines = spark.createDataFrame([("f", 1, "shanghai flink spark"), ("f", 2, "atguigu shanghai spark"),
-                                   ("f", 3, "spark flink flink"), ("g", 1, "a  b "), ("g", 2, ""), ("g", 3, "  ")],
+    lines = spark.createDataFrame([("f", 1, "river levee gauge"), ("f", 2, "weir river gauge"),
+                                   ("f", 3, "gauge levee levee"), ("g", 1, "a  b "), ("g", 2, ""), ("g", 3, "  ")],
                                   "path string, line_no bigint, line string")
     counts = {r.word: r["count"] for r in text.word_count(lines).collect()}
-    assert counts == {"flink": 3, "spark": 3, "shanghai": 2, "atguigu": 1, "a": 1, "": 2, "b": 1}
+    assert counts == {"levee": 3, "gauge": 3, "river": 2, "weir": 1, "a": 1, "": 2, "b": 1}
     toks = [r.token for r in text.tokens(lines.where("path = 'g' AND line_no = 1")).orderBy("pos").collect()]
     assert toks == ["a", "", "b"]
     running_counts = [r["count"] for r in text.running_word_count(lines, lines_per_chunk=1)
-                      .where("word = 'flink'").orderBy("path", "line_no", "pos").collect()]
+                      .where("word = 'levee'").orderBy("path", "line_no", "pos").collect()]
     assert running_counts == [1, 2, 3]
-    pairs_in = records(spark, [(0, 1, 1, "hello_atguigu-hello_flink"), (0, 2, 2, "a_b_c"), (0, 3, 3, "a"),
+    pairs_in = records(spark, [(0, 1, 1, "storm_river-storm_levee"), (0, 2, 2, "a_b_c"), (0, 3, 3, "a"),
                                (0, 4, 4, "_x-y_-"), (0, 5, 5, "-p_q")])
     good, bad = text.word_pairs(pairs_in)
     assert sorted((r.kafka_offset, r.pos, r.word1, r.word2) for r in good.collect()) == [
-        (1, 0, "hello", "atguigu"), (1, 1, "hello", "flink"), (2, 0, "a", "b"), (4, 0, "", "x"), (5, 1, "p", "q")]
+        (1, 0, "storm", "river"), (1, 1, "storm", "levee"), (2, 0, "a", "b"), (4, 0, "", "x"), (5, 1, "p", "q")]
     assert sorted((r.kafka_offset, r.pos) for r in bad.collect()) == [(3, 0), (4, 1), (5, 0)]
     register_functions(spark)
     pairs_in.createOrReplaceTempView("pairs_fixture")
