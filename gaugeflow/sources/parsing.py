@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.text import (csv_fields_exact, double_value, is_finite_decimal_text,
-                                      is_long_text, long_value, parse_finite_double, parse_long,
-                                      split_fields, trim_ws)
+from gaugeflow.functions.text import (csv_fields_exact, double_value, long_value, parse_finite_double,
+                                      parse_long, split_fields, trim_ws)
 from gaugeflow.sources.topics import RECORD_ID, distinct_records
 
 # Limits outside this range cannot become timestamps; such readings keep a null event_time.
@@ -210,7 +209,7 @@ def words_of(line) -> "F.Column":
 
 
 __all__ = [
-    "parse_readings", "readings", "parse_tags", "tags", "sensor_limit_rules", "global_limit_rules",
+    "parse_readings", "readings", "valid_readings", "parse_tags", "tags", "sensor_limit_rules", "global_limit_rules",
     "parse_changes", "changes", "persons", "scores", "split_valid", "json_object_check",
     "trim_ws", "words_of",
 ]
