@@ -196,3 +196,33 @@ def test_append_batch_replay_adds_nothing(spark, scratch_dir):
     append_batch(rows, path, 0)
     append_batch(rows.where("k = 2"), path, 1)
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()) == [(1, "a"), (2, "b"), (2, "b")]
+
+
+def test_delayed_followup_stream_survives_restart(spark, raw_readings, scratch_dir):
+    src = _land_in_order(raw_readings, scratch_dir, "fu", 4, ["arrival_ts", "kafka_partition", "kafka_offset"])
+    files = sorted(os.listdir(src))
+    live = os.path.join(scratch_dir, "fu-live")
+    os.makedirs(live)
+    out, ckpt = os.path.join(scratch_dir, "fu-out"), os.path.join(scratch_dir, "fu-ckpt")
+
+    def run():
+        stream = parsing.valid_readings(jobs.record_file_stream(spark, live))
+        q = (stateful.delayed_followup_stream(stream).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", ckpt).outputMode("append").trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    for f in files[:2]:
+        os.link(os.path.join(src, f), os.path.join(live, f))
+    run()
+    for f in files[2:]:
+        os.link(os.path.join(src, f), os.path.join(live, f))
+    # A far-future reading of a made-up sensor moves the watermark past every pending timer.
+    records(spark, [(9, 0, 4_000_000_000, "sentinel,0,0")]).coalesce(1).write.parquet(os.path.join(scratch_dir, "sent"))
+    for f in glob.glob(os.path.join(scratch_dir, "sent", "*.parquet")):
+        os.link(f, os.path.join(live, "zz-sentinel.parquet"))
+    run()
+    run()
+    from gaugeflow.plans.ingesting import delayed_followup
+    got = spark.read.parquet(out).where("id <> 'sentinel'")
+    expected = delayed_followup(spark, os.path.join(data_root(), "sf0.001"))
+    assert normalize(got.collect()) == normalize(expected.collect())
