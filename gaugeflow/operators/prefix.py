@@ -40,14 +40,19 @@ def _win(cols: list[str]):
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunks: list[str],
-                     aggs: dict[str, tuple[str, Column]], inclusive: bool = True) -> DataFrame:
+                     aggs: dict[str, tuple[str, Column]], inclusive: bool = True,
+                     totals_from: DataFrame | None = None) -> DataFrame:
     """Add one column per entry of ``aggs`` holding its prefix value.
 
     df: input rows; keys: grouping columns (may be empty for a global scan);
     order: columns giving a total order within a key; chunks: columns of ``df`` that
     are constant within runs of ``order`` and non-decreasing along it (lexicographic);
     key and chunk values must not be null;
-    aggs: ``name -> (kind, expression)``; inclusive: include the current row.
+    aggs: ``name -> (kind, expression)``; inclusive: include the current row;
+    totals_from: where to compute the per-chunk totals, if not ``df``: the same rows
+    plus possibly exact copies, for aggregates that copies cannot change (``max``,
+    ``min``, ``first``, ``last``, or counts only tested for being non-zero). It lets
+    the totals combine map-side from a plain scan instead of re-reading ``df``.
     """
     for name, (kind, _) in aggs.items():
         if kind not in KINDS:
@@ -92,7 +97,8 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunks: l
         else:
             t = F.max_by(e, order_struct)
         tot_exprs.append(t.alias(f"__t_{name}"))
-    totals = df.groupBy(*part).agg(*tot_exprs, F.count(F.lit(1)).alias("__t_rows"))
+    source = df if totals_from is None else totals_from
+    totals = source.groupBy(*part).agg(*tot_exprs, F.count(F.lit(1)).alias("__t_rows"))
 
     w_carry = _win(keys).orderBy(*chunks).rowsBetween(Window.unboundedPreceding, -1)
     w_prev = _win(keys).orderBy(*chunks)

@@ -31,25 +31,31 @@ def with_chunk(df: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS, time_col: str =
 
 
 def keyed_scan(df: DataFrame, aggs: dict, key: str | list[str] = "id", inclusive: bool = True,
-               chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
-    """Prefix aggregates per key in arrival order (see :func:`prefix.prefix_aggregate`)."""
+               chunk_ms: int = DEFAULT_CHUNK_MS, copies: DataFrame | None = None) -> DataFrame:
+    """Prefix aggregates per key in arrival order (see :func:`prefix.prefix_aggregate`).
+
+    ``copies``: the same readings before dedup, to build chunk totals from when every
+    aggregate is one that exact copies cannot change.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    out = prefix_aggregate(with_chunk(df, chunk_ms), keys, ARRIVAL_ORDER, [CHUNK], aggs, inclusive)
+    totals_from = None if copies is None else with_chunk(copies, chunk_ms)
+    out = prefix_aggregate(with_chunk(df, chunk_ms), keys, ARRIVAL_ORDER, [CHUNK], aggs, inclusive, totals_from)
     return out.drop(CHUNK)
 
 
-def running_max(readings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+def running_max(readings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS, copies: DataFrame | None = None) -> DataFrame:
     """Highest level so far; ``ts`` stays that of the sensor's first reading."""
     out = keyed_scan(readings, {"__max": ("max", F.col("vc")), "__ts0": ("first", F.col("ts"))},
-                     chunk_ms=chunk_ms)
+                     chunk_ms=chunk_ms, copies=copies)
     return out.select("kafka_partition", "kafka_offset", "id",
                       F.col("__ts0").alias("ts"), F.col("__max").alias("vc"))
 
 
-def running_reduce(readings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+def running_reduce(readings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS,
+                   copies: DataFrame | None = None) -> DataFrame:
     """Latest event time and highest level so far, each taken independently."""
     out = keyed_scan(readings, {"__ts": ("max", F.col("ts")), "__vc": ("max", F.col("vc"))},
-                     chunk_ms=chunk_ms)
+                     chunk_ms=chunk_ms, copies=copies)
     return out.select("kafka_partition", "kafka_offset", "id",
                       F.col("__ts").alias("ts"), F.col("__vc").alias("vc"))
 
@@ -140,41 +146,46 @@ def running_distinct_sensors(readings: DataFrame, chunk_ms: int = 60_000) -> Dat
 
 
 def previous_reading(readings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS,
-                     fields: tuple[str, ...] = ("vc",)) -> DataFrame:
-    """Add ``prev_<field>`` (the sensor's previous reading) and ``has_prev``."""
+                     fields: tuple[str, ...] = ("vc",), copies: DataFrame | None = None) -> DataFrame:
+    """Add ``prev_<field>`` (the sensor's previous reading) and ``has_prev``.
+
+    The row count is only tested for being non-zero, so totals may come from ``copies``.
+    """
     aggs = {f"prev_{f}": ("last", F.col(f)) for f in fields}
     aggs["__before"] = ("count", F.lit(1))
-    out = keyed_scan(readings, aggs, inclusive=False, chunk_ms=chunk_ms)
+    out = keyed_scan(readings, aggs, inclusive=False, chunk_ms=chunk_ms, copies=copies)
     return out.withColumn("has_prev", F.col("__before") > 0).drop("__before")
 
 
-def change_alert(readings: DataFrame, delta: float = 0.0, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+def change_alert(readings: DataFrame, delta: float = 0.0, chunk_ms: int = DEFAULT_CHUNK_MS,
+                 copies: DataFrame | None = None) -> DataFrame:
     """Readings whose level differs from the sensor's previous one by more than ``delta``.
 
     Returns every reading with ``prev_vc`` and a boolean ``alert``; :func:`alerts_only`
     keeps the alert rows.
     """
-    out = previous_reading(readings, chunk_ms)
+    out = previous_reading(readings, chunk_ms, copies=copies)
     alert = F.col("has_prev") & (F.abs(F.col("prev_vc") - F.col("vc")) > F.lit(delta))
     return out.withColumn("alert", F.coalesce(alert, F.lit(False)))
 
 
-def consecutive_high(readings: DataFrame, limit: float = 10.0, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+def consecutive_high(readings: DataFrame, limit: float = 10.0, chunk_ms: int = DEFAULT_CHUNK_MS,
+                     copies: DataFrame | None = None) -> DataFrame:
     """Readings at or above ``limit`` whose sensor's previous reading was too."""
-    out = previous_reading(readings, chunk_ms)
+    out = previous_reading(readings, chunk_ms, copies=copies)
     alert = F.col("has_prev") & (F.col("vc") >= limit) & (F.col("prev_vc") >= limit)
     return out.withColumn("alert", F.coalesce(alert, F.lit(False)))
 
 
 def consecutive_high_ttl(readings: DataFrame, limit: float = 10.0, ttl_ms: int = 5000,
-                         chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+                         chunk_ms: int = DEFAULT_CHUNK_MS, copies: DataFrame | None = None) -> DataFrame:
     """As :func:`consecutive_high`, but the remembered reading expires after ``ttl_ms``.
 
     Processing time is ``arrival_ts``; the previous reading counts only if it
     arrived strictly less than ``ttl_ms`` earlier. ``gap_ms`` is the exact arrival gap
     floored to whole milliseconds, so every alert has ``gap_ms < ttl_ms``.
     """
-    out = previous_reading(readings, chunk_ms, fields=("vc", "arrival_ts"))
+    out = previous_reading(readings, chunk_ms, fields=("vc", "arrival_ts"), copies=copies)
     gap_us = F.unix_micros(F.col("arrival_ts")) - F.unix_micros(F.col("prev_arrival_ts"))
     gap_ms = F.floor(gap_us / 1000).cast("bigint")
     alert = (F.col("has_prev") & (F.col("vc") >= limit) & (F.col("prev_vc") >= limit)

@@ -14,12 +14,14 @@ ALERT_COLS = ["kafka_partition", "kafka_offset", "id", "prev_vc", "vc"]
 
 def running_max(spark: SparkSession, root: str) -> DataFrame:
     """After each reading, the sensor's highest level so far with the ts of its first reading."""
-    return running.running_max(inputs.readings_by_sensor_chunk(spark, root))
+    return running.running_max(inputs.readings_by_sensor_chunk(spark, root),
+                               copies=inputs.readings_with_copies(spark, root))
 
 
 def running_reduce(spark: SparkSession, root: str) -> DataFrame:
     """After each reading, the sensor's latest event time and highest level so far."""
-    return running.running_reduce(inputs.readings_by_sensor_chunk(spark, root))
+    return running.running_reduce(inputs.readings_by_sensor_chunk(spark, root),
+                                  copies=inputs.readings_with_copies(spark, root))
 
 
 def running_sum(spark: SparkSession, root: str) -> DataFrame:
@@ -71,17 +73,20 @@ def dedup_with_side_output(spark: SparkSession, root: str) -> DataFrame:
 
 def change_alert(spark: SparkSession, root: str) -> DataFrame:
     """Alerts when a level differs from the sensor's previous one by more than 0."""
-    return running.alerts_only(running.change_alert(inputs.readings_by_sensor_chunk(spark, root), 0.0), ALERT_COLS)
+    return running.alerts_only(running.change_alert(inputs.readings_by_sensor_chunk(spark, root), 0.0,
+                                                     copies=inputs.readings_with_copies(spark, root)), ALERT_COLS)
 
 
 def consecutive_high(spark: SparkSession, root: str) -> DataFrame:
     """Alerts when a reading and the sensor's previous one are both at or above 10."""
-    return running.alerts_only(running.consecutive_high(inputs.readings_by_sensor_chunk(spark, root), 10.0), ALERT_COLS)
+    return running.alerts_only(running.consecutive_high(inputs.readings_by_sensor_chunk(spark, root), 10.0,
+                                                         copies=inputs.readings_with_copies(spark, root)), ALERT_COLS)
 
 
 def consecutive_high_ttl(spark: SparkSession, root: str) -> DataFrame:
     """As consecutive_high, but the previous reading expires after 5 s of arrival time."""
-    out = running.consecutive_high_ttl(inputs.readings_by_sensor_chunk(spark, root), 10.0, 5000)
+    out = running.consecutive_high_ttl(inputs.readings_by_sensor_chunk(spark, root), 10.0, 5000,
+                                      copies=inputs.readings_with_copies(spark, root))
     return running.alerts_only(out, ALERT_COLS + ["gap_ms"])
 
 
