@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,3 +75,53 @@ def delayed_followup_stream(readings: DataFrame, delay_ms: int = 5000, watermark
 
     return clocked.groupBy("id").applyInPandasWithState(
         fire, "id string, fire_ts timestamp", "pending array<long>", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+STREAM_KINDS = ("sum", "count", "max", "min", "first")
+
+
+def running_values_stream(df: DataFrame, key: str, order: list[str], aggs: dict[str, tuple[str, str]],
+                          keep: list[str], out_schema: str) -> DataFrame:
+    """Per-row running aggregates per key across micro-batches (the stream form of the prefix scans).
+
+    ``aggs`` maps an output name to ``(kind, input column)`` with kinds ``sum``, ``count``,
+    ``max``, ``min`` and ``first``. State per key is one number per aggregate plus the row
+    count; each micro-batch's rows of a key are sorted by ``order`` and folded with
+    numpy cumulative functions seeded from the state.
+    """
+    ship_package()
+    items = list(aggs.items())
+    for name, (kind, _) in items:
+        if kind not in STREAM_KINDS:
+            raise ValueError(f"unknown kind {kind!r} for {name}")
+    state_schema = ", ".join([f"s{i} double" for i in range(len(items))] + ["n long"])
+
+    def fold(k, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        prev = list(state.get) if state.exists else [None] * len(items) + [0]
+        n0 = int(prev[-1])
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        out = pdf[keep].copy()
+        new_state = []
+        m = len(pdf)
+        for i, (name, (kind, col)) in enumerate(items):
+            x = pdf[col].to_numpy(dtype="float64")
+            carry = prev[i]
+            if kind == "sum":
+                v = (0.0 if carry is None else carry) + np.cumsum(x)
+            elif kind == "count":
+                v = n0 + np.arange(1, m + 1, dtype="float64")
+            elif kind == "max":
+                v = np.maximum.accumulate(x if carry is None else np.concatenate([[carry], x]))
+                v = v if carry is None else v[1:]
+            elif kind == "min":
+                v = np.minimum.accumulate(x if carry is None else np.concatenate([[carry], x]))
+                v = v if carry is None else v[1:]
+            else:
+                v = np.full(m, x[0] if carry is None else carry)
+            out[name] = v
+            new_state.append(float(v[-1]) if m else carry)
+        state.update(tuple(new_state) + (n0 + m,))
+        yield out
+
+    return df.groupBy(key).applyInPandasWithState(fold, out_schema, state_schema, "append",
+                                                  GroupStateTimeout.NoTimeout)

@@ -226,3 +226,25 @@ def test_delayed_followup_stream_survives_restart(spark, raw_readings, scratch_d
     got = spark.read.parquet(out).where("id <> 'sentinel'")
     expected = delayed_followup(spark, os.path.join(data_root(), "sf0.001"))
     assert normalize(got.collect()) == normalize(expected.collect())
+
+
+def test_running_values_stream_equals_batch(spark, raw_readings, scratch_dir):
+    from gaugeflow.operators import running
+    src = _land_in_order(raw_readings, scratch_dir, "runvals", 4, ["arrival_ts", "kafka_partition", "kafka_offset"])
+    stream = parsing.valid_readings(jobs.dedup_redeliveries(jobs.record_file_stream(spark, src)))
+    out = stateful.running_values_stream(
+        stream, "id", ["arrival_ts", "kafka_partition", "kafka_offset"],
+        {"max_vc": ("max", "vc"), "first_ts": ("first", "ts"), "sum_vc": ("sum", "vc"), "n": ("count", "vc")},
+        ["kafka_partition", "kafka_offset", "id"],
+        "kafka_partition int, kafka_offset bigint, id string, max_vc double, first_ts double, sum_vc double, n double")
+    q = (out.writeStream.format("memory").queryName("running_values_stream").outputMode("append")
+         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = {(r.kafka_partition, r.kafka_offset): r for r in spark.sql("SELECT * FROM running_values_stream").collect()}
+    readings = parsing.readings(raw_readings)
+    maxes = {(r.kafka_partition, r.kafka_offset): (r.ts, r.vc) for r in running.running_max(readings).collect()}
+    sums = {(r.kafka_partition, r.kafka_offset): r.vc for r in running.running_sum(readings).collect()}
+    assert set(got) == set(maxes)
+    for k, r in got.items():
+        assert (r.first_ts, r.max_vc) == (float(maxes[k][0]), maxes[k][1])
+        assert abs(r.sum_vc - sums[k]) < 1e-6
