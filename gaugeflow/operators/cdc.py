@@ -19,7 +19,3 @@ def current_state(changes: DataFrame, key: str = "id") -> DataFrame:
     return (last.where(F.col("__last.op") != "d")
             .select(key, F.col("__last.vc").alias("vc")))
 
-
-def changelog_rows(changes: DataFrame) -> DataFrame:
-    """Change rows as an upsert/delete stream ``(id, vc, op)`` in ``change_seq`` order."""
-    return changes.select("change_seq", "id", F.col("after_vc").alias("vc"), "op")

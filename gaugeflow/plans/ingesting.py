@@ -15,7 +15,7 @@ from gaugeflow.plans import inputs
 from gaugeflow.plans.reference_sql import ARRIVAL, TAGS_CTE, with_readings
 from gaugeflow.sinks import formats
 from gaugeflow.sinks.upsert import empty_like, merge_overwrite
-from gaugeflow.sources.topics import ARRIVAL_ORDER, arrival_struct, distinct_records, load_table
+from gaugeflow.sources.topics import ARRIVAL_ORDER, arrival_struct, distinct_records
 
 READING_SCHEMA = "kafka_partition int, kafka_offset bigint, id string, ts bigint, vc double"
 DIM_SCHEMA = "id string, ts bigint, vc double"
@@ -99,10 +99,6 @@ def keyed_process(spark: SparkSession, root: str) -> DataFrame:
     return out.select("id", "kind", F.timestamp_micros("at_us").alias("at"), "count")
 
 
-def dimension(spark: SparkSession, root: str) -> DataFrame:
-    return load_table(spark, root, "sensor_dim")
-
-
 # Reference SQL (DuckDB) of each job above.
 INGEST_READINGS_SQL = with_readings("""
 SELECT kafka_partition, kafka_offset, arrival_ts, id, ts, vc, event_time FROM R

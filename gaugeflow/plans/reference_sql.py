@@ -46,11 +46,6 @@ def with_readings(body: str, *extra_ctes: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def time_us(expr: str) -> str:
-    """DuckDB epoch microseconds of a timestamp expression."""
-    return f"epoch_us({expr})"
-
-
 def floor_to(expr: str, width: int) -> str:
     """Floor of an integer expression to a multiple of ``width`` (correct for negatives)."""
     return f"({expr} - ((({expr}) % {width}) + {width}) % {width})"
