@@ -125,3 +125,30 @@ def running_values_stream(df: DataFrame, key: str, order: list[str], aggs: dict[
 
     return df.groupBy(key).applyInPandasWithState(fold, out_schema, state_schema, "append",
                                                   GroupStateTimeout.NoTimeout)
+
+
+def dedup_route_stream(readings: DataFrame, key: str = "id", order: tuple[str, ...] = ("arrival_ts", "kafka_partition",
+                                                                                     "kafka_offset")) -> DataFrame:
+    """Route each reading ``first`` (its sensor's earliest) or ``repeat``, across micro-batches.
+
+    State per sensor is one flag: whether its first reading has been seen. Within a
+    micro-batch a sensor's rows are sorted by arrival, so the earliest one is ``first``
+    when the flag is unset. Rows: ``kafka_partition, kafka_offset, id, ts, vc, route``.
+    """
+    ship_package()
+    cols = ["kafka_partition", "kafka_offset", key, "ts", "vc"]
+
+    def route(k, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = bool(state.get[0]) if state.exists else False
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(list(order), kind="stable")
+        out = pdf[cols].copy()
+        routes = ["repeat"] * len(out)
+        if len(out) and not seen:
+            routes[0] = "first"
+        out["route"] = routes
+        state.update((True,))
+        yield out
+
+    return readings.select(*cols, *[c for c in order if c not in cols]).groupBy(key).applyInPandasWithState(
+        route, "kafka_partition int, kafka_offset bigint, id string, ts bigint, vc double, route string",
+        "seen boolean", "append", GroupStateTimeout.NoTimeout)

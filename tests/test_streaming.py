@@ -248,3 +248,16 @@ def test_running_values_stream_equals_batch(spark, raw_readings, scratch_dir):
     for k, r in got.items():
         assert (r.first_ts, r.max_vc) == (float(maxes[k][0]), maxes[k][1])
         assert abs(r.sum_vc - sums[k]) < 1e-6
+
+
+def test_dedup_route_stream_equals_batch(spark, raw_readings, scratch_dir):
+    from gaugeflow.operators import running
+    src = _land_in_order(raw_readings, scratch_dir, "dedup", 4, ["arrival_ts", "kafka_partition", "kafka_offset"])
+    stream = parsing.valid_readings(jobs.dedup_redeliveries(jobs.record_file_stream(spark, src)))
+    q = (stateful.dedup_route_stream(stream).writeStream.format("memory").queryName("dedup_route_stream")
+         .outputMode("append").option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT kafka_partition, kafka_offset, id, ts, vc, route FROM dedup_route_stream")
+    expected = running.dedup_with_route(parsing.readings(raw_readings))
+    assert normalize(got.collect()) == normalize(expected.collect())
