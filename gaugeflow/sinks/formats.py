@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Options of the delimited lines sent to the warehouse: tab-separated, quoted when needed,
-# white space kept, null written as \N.
+# Options of the delimited lines sent to the warehouse: tab-separated, every value quoted,
+# white space kept, an empty string written as "". A null is the marker \N, (with a
+# comma): reading fields never contain a comma, so no value can be mistaken for it.
 DELIMITED_OPTIONS = {
     "sep": "\t",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
-    "emptyValue": '""',
+    "nullValue": "\\N,",
     "quoteAll": "true",
 }
+# "emptyValue" names how an empty string is written, and what a parsed empty field becomes.
+WRITE_OPTIONS = {**DELIMITED_OPTIONS, "emptyValue": '""'}
+READ_OPTIONS = {**DELIMITED_OPTIONS, "emptyValue": ""}
 
 
 def to_json_value(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -26,12 +29,12 @@ def to_json_value(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def to_delimited(df: DataFrame, cols: list[str]) -> DataFrame:
     """Each row as one delimited line (``line``)."""
-    return df.select(F.to_csv(F.struct(*cols), DELIMITED_OPTIONS).alias("line"))
+    return df.select(F.to_csv(F.struct(*cols), WRITE_OPTIONS).alias("line"))
 
 
 def from_delimited(lines: DataFrame, schema: str) -> DataFrame:
     """Parse delimited lines back into typed columns."""
-    parsed = lines.select(F.from_csv(F.col("line"), schema, DELIMITED_OPTIONS).alias("r"))
+    parsed = lines.select(F.from_csv(F.col("line"), schema, READ_OPTIONS).alias("r"))
     return parsed.select("r.*")
 
 

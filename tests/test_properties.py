@@ -7,7 +7,7 @@ import json
 import os
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -102,3 +102,15 @@ def test_upper_matches_full_case_mapping(spark, dataset):
     exp = {(r.path, r.line_no): r.line.upper() for r in lines.collect()}
     assert got == exp
     assert all(v == v.upper() for v in got.values())
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet='ab \t"\\\';N|', max_size=8), min_size=1, max_size=15))
+@example(["\\N", "", '"q"', " s ", "a\tb"])
+def test_delimited_lines_round_trip(spark, ids):
+    from gaugeflow.plans.ingesting import READING_SCHEMA
+    from gaugeflow.sinks import formats
+    rows = [(i % 3, i, s, 1000 + i, i / 10) for i, s in enumerate(ids)]
+    df = spark.createDataFrame(rows, READING_SCHEMA)
+    back = formats.from_delimited(formats.to_delimited(df, df.columns), READING_SCHEMA)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
