@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.expressions import SPACE, let, words_of
+from gaugeflow.llm.expressions import SPACE, let, replaced, words_of
 
 #: Rules in the order of their bits: a document fails where the condition holds.
 RULES = {
@@ -82,8 +82,8 @@ def ledger(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) -> D
         F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     measured = docs.select(
         *keep, counted.alias("_words"), listed.alias("_lines"),
-        F.length(F.translate(content, SPACE, "")).cast("long").alias("word_chars"),
-        (F.length(content) - F.length(F.translate(content, "#*$%&|<>", ""))).cast("long")
+        F.length(replaced(content, SPACE)).cast("long").alias("word_chars"),
+        (F.length(content) - F.length(replaced(content, "#*$%&|<>"))).cast("long")
         .alias("n_symbols"))
     nested = [F.col(x).cast("long").alias(x.split(".")[1]) for x in (
         "_words.n_words", "_lines.n_lines", "_lines.n_dup_lines", "_words.n_repeat_words")]
