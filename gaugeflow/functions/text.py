@@ -75,7 +75,8 @@ def unquote_csv(col: Column) -> Column:
 
 
 # One CSV field: unquoted (no comma or quote) or quoted with doubled quotes inside.
-CSV_FIELD = r'([^,"]*|"(?:[^"]|"")*")'
+# Possessive, so that a long field takes no deeper stack.
+CSV_FIELD = r'([^,"]*+|"[^"]*+(?:""[^"]*+)*+")'
 
 
 def csv_fields_exact(col: Column, n: int) -> Column:

@@ -23,7 +23,6 @@ from gaugeflow.operators.running import CHUNK, with_chunk
 from gaugeflow.sources.parsing import epoch_ms_to_time
 from gaugeflow.sources.topics import ARRIVAL_ORDER
 
-EXACT = "decimal(38,9)"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Width of the arrival-time chunks of the global watermark scan.
 WATERMARK_CHUNK_MS = 1000
@@ -68,7 +67,7 @@ def on_time_window_sums(classified: DataFrame) -> DataFrame:
     """
     return (classified.where(F.col("class") == "on_time")
             .groupBy("id", "window_start", "window_end")
-            .agg(F.sum(F.col("vc").cast(EXACT)).cast("double").alias("vc")))
+            .agg(F.sum("vc").alias("vc")))
 
 
 def allowed_lateness_emissions(classified: DataFrame) -> DataFrame:
@@ -81,17 +80,17 @@ def allowed_lateness_emissions(classified: DataFrame) -> DataFrame:
     base = classified.where(F.col("class").isin("on_time", "late_update"))
     on_time = (base.where(F.col("class") == "on_time")
                .groupBy("id", "window_start", "window_end")
-               .agg(F.sum(F.col("vc").cast(EXACT)).alias("base")))
+               .agg(F.sum(F.col("vc")).alias("base")))
     w = Window.partitionBy("id", "window_start").orderBy(*ARRIVAL_ORDER)
     late = (base.where(F.col("class") == "late_update")
             .select("id", "window_start", "window_end", *ARRIVAL_ORDER,
                     F.row_number().over(w).alias("k"),
-                    F.sum(F.col("vc").cast(EXACT)).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run")))
+                    F.sum(F.col("vc")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run")))
     late = late.join(on_time, ["id", "window_start", "window_end"], "left")
     late_rows = late.select(
         "id", "window_start", "window_end",
         F.when(F.col("base").isNull(), F.col("k") - 1).otherwise(F.col("k")).cast("int").alias("emission"),
-        (F.coalesce(F.col("base"), F.lit(0).cast(EXACT)) + F.col("run")).cast("double").alias("vc"))
+        (F.coalesce(F.col("base"), F.lit(0.0)) + F.col("run")).cast("double").alias("vc"))
     first = on_time.select("id", "window_start", "window_end", F.lit(0).alias("emission"),
                            F.col("base").cast("double").alias("vc"))
     return first.unionByName(late_rows)
@@ -113,7 +112,7 @@ def late_corrections(classified: DataFrame) -> DataFrame:
 def window_results(classified: DataFrame, agg: str = "sum") -> DataFrame:
     """Final window results over on-time and late-update readings, as ``(id, stt, edt, vc)``."""
     base = classified.where(F.col("class").isin("on_time", "late_update"))
-    value = (F.sum(F.col("vc").cast(EXACT)).cast("double") if agg == "sum" else F.max("vc"))
+    value = (F.sum("vc") if agg == "sum" else F.max("vc"))
     return (base.groupBy("id", "window_start", "window_end").agg(value.alias("vc"))
             .select("id", F.date_format("window_start", TIME_FORMAT).alias("stt"),
                     F.date_format("window_end", TIME_FORMAT).alias("edt"), "vc"))
@@ -167,18 +166,18 @@ def idle_window_close(classified: DataFrame, delay_ms: int = 2000, grace_ms: int
                                         F.lit("watermark")).otherwise(F.lit("deadline"))))
     early = w.where(F.col("arrival_ts") <= F.col("fire_at"))
     first = (early.groupBy("id", "window_start", "window_end")
-             .agg(F.sum(F.col("vc").cast(EXACT)).alias("base"), F.first("fire_at").alias("fire_ts"),
+             .agg(F.sum(F.col("vc")).alias("base"), F.first("fire_at").alias("fire_ts"),
                   F.first("fired_by").alias("fired_by")))
     wl = Window.partitionBy("id", "window_start").orderBy(*ARRIVAL_ORDER)
     late = (w.where(F.col("arrival_ts") > F.col("fire_at"))
             .select("id", "window_start", "window_end", F.col("arrival_ts").alias("fire_ts"),
                     F.row_number().over(wl).alias("k"),
-                    F.sum(F.col("vc").cast(EXACT)).over(wl.rowsBetween(Window.unboundedPreceding, 0)).alias("run")))
+                    F.sum(F.col("vc")).over(wl.rowsBetween(Window.unboundedPreceding, 0)).alias("run")))
     late = late.join(first.select("id", "window_start", "base"), ["id", "window_start"], "left")
     refire = late.select(
         "id", "window_start", "window_end",
         F.when(F.col("base").isNull(), F.col("k") - 1).otherwise(F.col("k")).cast("int").alias("emission"),
         "fire_ts", F.lit("deadline").alias("fired_by"),
-        (F.coalesce(F.col("base"), F.lit(0).cast(EXACT)) + F.col("run")).cast("double").alias("vc"))
+        (F.coalesce(F.col("base"), F.lit(0.0)) + F.col("run")).cast("double").alias("vc"))
     return first.select("id", "window_start", "window_end", F.lit(0).alias("emission"), "fire_ts", "fired_by",
                         F.col("base").cast("double").alias("vc")).unionByName(refire)

@@ -5,8 +5,8 @@ All operators take readings with at least ``kafka_partition``, ``kafka_offset``,
 ``(arrival_ts, kafka_partition, kafka_offset)``. They use :mod:`prefix` scans, so a hot
 sensor is split into arrival-time chunks of ``chunk_ms`` instead of one task.
 
-Sums are exact: levels are added as ``decimal(38,9)`` and turned back into doubles at
-the end, so results do not depend on how rows were partitioned or combined.
+Levels are added as doubles, which hold very large and very small ones alike. The last digits
+of a sum may depend on how its rows were partitioned.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.prefix import prefix_aggregate, time_chunk
 from gaugeflow.sources.topics import ARRIVAL_ORDER
 
-EXACT = "decimal(38,9)"
 CHUNK = "__chunk"
 # Default width of the arrival-time chunks a sensor's readings are cut into.
 DEFAULT_CHUNK_MS = 10_000
@@ -62,14 +61,14 @@ def running_reduce(readings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS,
 
 def running_sum(readings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """Each reading with its level replaced by the sensor's sum so far."""
-    out = keyed_scan(readings, {"__s": ("sum", F.col("vc").cast(EXACT))}, chunk_ms=chunk_ms)
+    out = keyed_scan(readings, {"__s": ("sum", F.col("vc"))}, chunk_ms=chunk_ms)
     return out.select("kafka_partition", "kafka_offset", "id", "ts",
                       F.col("__s").cast("double").alias("vc"))
 
 
 def running_avg(readings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """Each reading with its level replaced by the sensor's mean so far."""
-    out = keyed_scan(readings, {"__s": ("sum", F.col("vc").cast(EXACT)), "__n": ("count", F.lit(1))},
+    out = keyed_scan(readings, {"__s": ("sum", F.col("vc")), "__n": ("count", F.lit(1))},
                      chunk_ms=chunk_ms)
     return out.select("kafka_partition", "kafka_offset", "id", "ts",
                       (F.col("__s").cast("double") / F.col("__n")).alias("vc"))
@@ -91,10 +90,10 @@ def running_avg_changelog(readings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS)
     The previous mean is the running sum and count less the current reading, so
     one scan gives both rows of each update pair.
     """
-    out = keyed_scan(readings, {"__s": ("sum", F.col("vc").cast(EXACT)), "__n": ("count", F.lit(1))},
+    out = keyed_scan(readings, {"__s": ("sum", F.col("vc")), "__n": ("count", F.lit(1))},
                      chunk_ms=chunk_ms)
     new_avg = F.col("__s").cast("double") / F.col("__n")
-    old_avg = (F.col("__s") - F.col("vc").cast(EXACT)).cast("double") / (F.col("__n") - 1)
+    old_avg = (F.col("__s") - F.col("vc")).cast("double") / (F.col("__n") - 1)
     rows = F.when(F.col("__n") == 1,
                   F.array(F.struct(F.lit(0).alias("seq"), F.lit("+I").alias("kind"), new_avg.alias("avg"))))
     rows = rows.otherwise(F.array(

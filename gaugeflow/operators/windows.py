@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gaugeflow.sources.topics import arrival_struct
 
-EXACT = "decimal(38,9)"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -22,14 +21,14 @@ def first_in_arrival(col: str) -> Column:
     return F.min_by(F.col(col), arrival_struct())
 
 
-def exact_sum(col: str = "vc") -> Column:
-    """Sum of a double column computed exactly in decimal, returned as double."""
-    return F.sum(F.col(col).cast(EXACT)).cast("double")
+def level_sum(col: str = "vc") -> Column:
+    """Sum of a column of levels, which may be of any size."""
+    return F.sum(F.col(col))
 
 
-def exact_avg(col: str = "vc") -> Column:
-    """Mean of a double column from an exact decimal sum."""
-    return F.sum(F.col(col).cast(EXACT)).cast("double") / F.count(F.col(col))
+def level_avg(col: str = "vc") -> Column:
+    """Mean of a column of levels."""
+    return F.sum(F.col(col)) / F.count(F.col(col))
 
 
 def window_max_first_ts(readings: DataFrame, time_col: str, size: str, slide: str | None = None) -> DataFrame:
@@ -76,7 +75,7 @@ def with_text_bounds(df: DataFrame) -> DataFrame:
 def window_avg(readings: DataFrame, time_col: str = "arrival_ts", size: str = "10 seconds") -> DataFrame:
     """Per sensor and window: mean level (from an exact sum) and reading count."""
     return (readings.groupBy("id", F.window(time_col, size).alias("w"))
-            .agg(exact_avg("vc").alias("vc"), F.count(F.lit(1)).alias("n"))
+            .agg(level_avg("vc").alias("vc"), F.count(F.lit(1)).alias("n"))
             .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "vc", "n"))
 
 
@@ -88,7 +87,7 @@ def window_apply_sum(readings: DataFrame, time_col: str = "arrival_ts", size: st
     than by buffering the window's rows.
     """
     agg = (readings.groupBy("id", F.window(time_col, size).alias("w"))
-           .agg(exact_sum("vc").alias("vc")))
+           .agg(level_sum("vc").alias("vc")))
     label = F.concat(F.col("id"), F.lit("_    "), F.date_format("w.start", TIME_FORMAT),
                      F.lit("   "), F.date_format("w.end", TIME_FORMAT))
     return agg.select(label.alias("label"), F.unix_millis("w.end").alias("ts"), "vc")
@@ -122,7 +121,7 @@ def hourly_summary(readings: DataFrame, time_col: str = "event_time") -> DataFra
     return (readings.where(F.col(time_col).isNotNull())
             .groupBy("id", F.date_trunc("hour", time_col).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n"), F.min("vc").alias("vc_min"), F.max("vc").alias("vc_max"),
-                 exact_avg("vc").alias("vc_avg")))
+                 level_avg("vc").alias("vc_avg")))
 
 
 READINGS_VIEW = "readings"

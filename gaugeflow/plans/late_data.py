@@ -16,7 +16,6 @@ from gaugeflow.sinks.upsert import empty_like, merge_add, merge_max, merge_overw
 
 SIZE_MS, DELAY_MS, LATENESS_MS = 10_000, 2000, 2000
 TABLE_KEY = ["id", "stt", "edt"]
-EXACT = "decimal(38,9)"
 
 
 def classified(spark: SparkSession, root: str) -> DataFrame:
@@ -66,11 +65,11 @@ def late_safe_sum_table(c: DataFrame) -> DataFrame:
     Sums stay exact decimals through both merges and become doubles at the end.
     """
     results = (c.where(F.col("class").isin("on_time", "late_update"))
-               .groupBy("id", "window_start", "window_end").agg(F.sum(F.col("vc").cast(EXACT)).alias("vc"))
+               .groupBy("id", "window_start", "window_end").agg(F.sum(F.col("vc")).alias("vc"))
                .select("id", F.date_format("window_start", lateness.TIME_FORMAT).alias("stt"),
                        F.date_format("window_end", lateness.TIME_FORMAT).alias("edt"), "vc"))
     corrections = (lateness.late_corrections(c)
-                   .select("id", "stt", "edt", F.col("vc").cast(EXACT).alias("vc")))
+                   .select("id", "stt", "edt", F.col("vc").alias("vc")))
     table = merge_overwrite(empty_like(results), results, TABLE_KEY, ["vc"])
     table = merge_add(table, corrections, TABLE_KEY, "vc")
     return table.select("id", F.col("vc").cast("double").alias("vc"), "stt", "edt")

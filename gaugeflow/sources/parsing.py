@@ -15,8 +15,8 @@ from gaugeflow.functions.text import (csv_fields_exact, double_value, long_value
                                       parse_long, split_fields, trim_ws)
 from gaugeflow.sources.topics import RECORD_ID, distinct_records
 
-# Limits outside this range cannot become timestamps; such readings keep a null event_time.
-_MAX_EPOCH_MS = 9_000_000_000_000_000
+# Times are held as 64-bit microseconds; readings beyond them keep a null event_time.
+_MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 READING_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts", "id", "ts", "vc", "event_time"]
 TAG_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts", "id", "ts", "tag"]
@@ -33,7 +33,7 @@ def split_valid(parsed: DataFrame, columns: list[str]) -> tuple[DataFrame, DataF
 
 def epoch_ms_to_time(ms):
     """Epoch milliseconds to a timestamp; null where it cannot be represented."""
-    return F.when(F.abs(ms) < F.lit(_MAX_EPOCH_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
 # A reading line: id (no comma), integer time (no spaces), a decimal level with optional
@@ -66,10 +66,9 @@ def parse_readings(records: DataFrame) -> DataFrame:
     f2, f3 = _field(2), _field(3)
     ts = long_value(f2)
     vc = double_value(f3)
-    # Past the pattern, only a time of 19 or more characters can overflow 64 bits and
-    # only a level with an exponent can overflow to infinity; cast just those to check.
+    # Past the pattern, only a time of 19 or more characters can overflow 64 bits.
     fits = (F.length(f2) < 19) | ts.isNotNull()
-    finite = ~(f3.contains("e") | f3.contains("E")) | (F.abs(vc) != F.lit(float("inf")))
+    finite = F.abs(vc) != F.lit(float("inf"))
     valid = F.col("value").rlike(READING_LINE) & fits & finite
     # An ``id`` column already split off the payload (to partition by it) is kept as is.
     cols = [c for c in records.columns if c != "id"]
@@ -145,13 +144,15 @@ def json_object_check(col) -> tuple:
     """(parsed variant, is-one-strict-JSON-object) for a string column.
 
     ``try_parse_json`` rejects unquoted or repeated keys and malformed text but
-    stops after the first value; wrapping in brackets and requiring exactly one
-    element rejects trailing text as well.
+    stops after the first value. So the text is parsed as the first element of an array
+    whose second element is a hash of the text: only a complete value leaves it in place.
     """
-    v = F.try_parse_json(col)
-    one = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == F.lit(1)
+    mark = F.xxhash64(col)
+    both = F.try_parse_json(F.concat(F.lit("["), col, F.lit(","), mark.cast("string"), F.lit("]")))
+    v = F.try_variant_get(both, "$[0]", "variant")
+    whole = F.try_variant_get(both, "$[1]", "bigint") == mark
     is_obj = F.schema_of_variant(v).startswith("OBJECT")
-    return v, F.coalesce(col.isNotNull() & is_obj & one, F.lit(False))
+    return v, F.coalesce(col.isNotNull() & is_obj & whole, F.lit(False))
 
 
 def parse_changes(change_records: DataFrame) -> DataFrame:

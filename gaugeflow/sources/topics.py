@@ -53,7 +53,6 @@ def kafka_source_options(servers: str, topic: str, starting: str = "earliest") -
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting,
-        "failOnDataLoss": "false",
     }
 
 

@@ -157,7 +157,7 @@ def event_time_window_to_topic(records: DataFrame, topic_path: str, checkpoint:
     readings = (parsing.valid_readings(records).withWatermark("event_time", delay)
                 .dropDuplicatesWithinWatermark(RECORD_ID))
     sums = (readings.groupBy("id", F.window("event_time", "10 seconds").alias("w"))
-            .agg(F.sum(F.col("vc").cast("decimal(38,9)")).cast("double").alias("vc"))
+            .agg(F.sum("vc").alias("vc"))
             .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "vc"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
