@@ -57,8 +57,10 @@ class Encoder:
             yield from np.split(ids, running[bounds[1:-1]])
 
 
-#: One encoder for each worker process, kept between its tasks.
-_encoder = functools.lru_cache(maxsize=1)(Encoder)
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """One encoder for each worker process, kept between its tasks."""
+    return Encoder(path)
 
 
 class OpenSequences:

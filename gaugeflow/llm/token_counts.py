@@ -103,8 +103,10 @@ class TokenCounter:
         return np.concatenate(totals)
 
 
-#: One counter for each worker process, kept between its tasks.
-_counter = functools.lru_cache(maxsize=1)(TokenCounter)
+@functools.lru_cache(maxsize=1)
+def _counter(path: str) -> TokenCounter:
+    """One counter for each worker process, kept between its tasks."""
+    return TokenCounter(path)
 
 
 def token_counts(docs: DataFrame, vocabulary: str, text: str = "text", keep: tuple[str, ...] = ()
