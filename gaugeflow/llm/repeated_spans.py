@@ -101,6 +101,13 @@ def _split(kind: int, names: np.ndarray, groups: int) -> tuple[np.ndarray, np.nd
     return mixed % np.uint64(groups), names & np.uint64((1 << 8 * WIDTHS[kind]) - 1)
 
 
+def _in_sorted(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted array."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _packed(values: np.ndarray, width: int) -> bytes:
     return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
@@ -124,7 +131,7 @@ def _found_twice(names: DataFrame) -> DataFrame:
         twice = [p[:n] for p, n in zip(parts, table["twice"].to_pylist())]
         every = np.sort(np.concatenate([*parts, *twice]))
         repeated = np.unique(every[1:][every[1:] == every[:-1]])
-        found = [p[np.isin(p, repeated)] for p in parts]
+        found = [p[_in_sorted(p, repeated)] for p in parts]
         first = [np.empty(0, np.uint64)] * len(parts)
         if kind == TEXT:
             _, at = np.unique(np.concatenate(found), return_index=True)
@@ -150,7 +157,7 @@ def _among(names: np.ndarray, kind: int, found: list[dict] | None, groups: int,
     group = np.repeat(np.array([x["bucket"] for x in rows], np.uint64), [len(x) for x in known])
     known = np.concatenate([np.empty(0, np.uint64), *known])
     own, short = _split(kind, names, groups)
-    return np.isin(mix(short ^ mix(own)), mix(known ^ mix(group)))
+    return _in_sorted(mix(short ^ mix(own)), np.sort(mix(known ^ mix(group))))
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
