@@ -93,6 +93,19 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
         sketch, f"doc_id {kind}, set_id binary, n_shingles long, signature binary")
 
 
+def _weights(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_id`` and ``weight``: how often other sets have the same minima, over all 64.
+
+    Only sets that share two minima in a row with another one get a weight.
+    """
+    places = F.explode(F.sequence(F.lit(0), F.lit(TREES * DEPTH - 1))).alias("place")
+    shared = rows.where("depth = 2").select("set_id").distinct().join(sets, "set_id")
+    minima = shared.select("set_id", "signature", places).select("set_id", F.xxhash64(
+        "place", F.substring("signature", F.col("place") * 4 + 1, F.lit(4))).alias("minimum"))
+    counts = minima.groupBy("minimum").agg(F.count("*").alias("n")).where("n > 1")
+    return minima.join(counts, "minimum").groupBy("set_id").agg(F.sum("n").alias("weight"))
+
+
 def candidate_pairs(sets: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of ``set_id`` to compare: neighbours in small regions, and centres."""
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
@@ -105,10 +118,11 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     sizes = rows.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
     rows = saved(rows.join(sizes, "region"))
 
-    weights = rows.where("depth = 1").groupBy("set_id").agg(F.sum("size").alias("weight"))
-    weighted = rows.select("region", "set_id").join(weights, "set_id")
+    weighted = rows.select("region", "set_id").join(_weights(rows, sets), "set_id", "left")
+    # Sets of equal weight take turns, so that the original is the centre of some region.
+    turn = F.xxhash64("region", "set_id").alias("turn")
     centres = weighted.groupBy("region").agg(
-        F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"))
+        F.max(F.struct("weight", turn, "set_id"))["set_id"].alias("centre"))
     central = rows.join(centres, "region").select("set_id", "centre")
 
     near = Window.partitionBy("region").orderBy("label", "set_id")
