@@ -15,6 +15,7 @@ from gaugeflow.plans import inputs
 from gaugeflow.plans.reference_sql import ARRIVAL, TAGS_CTE, with_readings
 from gaugeflow.sinks import formats
 from gaugeflow.sinks.upsert import empty_like, merge_overwrite
+from gaugeflow.sources import parsing
 from gaugeflow.sources.topics import ARRIVAL_ORDER, arrival_struct, distinct_records
 
 READING_SCHEMA = "kafka_partition int, kafka_offset bigint, id string, ts bigint, vc double"
@@ -26,6 +27,13 @@ def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
     return inputs.readings(spark, root)
 
 
+def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct records of the readings topic that are no valid reading, as received."""
+    _, bad = parsing.split_valid(parsing.parse_readings(inputs.topic(spark, root, "reading_msgs")),
+                                 parsing.READING_COLUMNS)
+    return bad.select("kafka_partition", "kafka_offset", "arrival_ts", "value")
+
+
 def ingest_tags(spark: SparkSession, root: str) -> DataFrame:
     """Typed tag events: distinct valid records of the tag topic."""
     return inputs.tags(spark, root)
@@ -104,6 +112,11 @@ INGEST_READINGS_SQL = with_readings("""
 SELECT kafka_partition, kafka_offset, arrival_ts, id, ts, vc, event_time FROM R
 """)
 
+INGEST_QUARANTINE_SQL = with_readings("""
+SELECT DISTINCT kafka_partition, kafka_offset, arrival_ts, value FROM reading_msgs
+WHERE (kafka_partition, kafka_offset) NOT IN (SELECT (kafka_partition, kafka_offset) FROM R)
+""")
+
 INGEST_TAGS_SQL = with_readings("SELECT kafka_partition, kafka_offset, arrival_ts, id, ts, tag FROM T", TAGS_CTE)
 
 THRESHOLD_SPLIT_SQL = with_readings("""

@@ -6,15 +6,16 @@ All use 10-second windows of ``ts``, a 2-second delay and 2 seconds of allowed l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import lateness
 from gaugeflow.plans import inputs
 from gaugeflow.plans.reference_sql import ARRIVAL, floor_to, with_readings
-from gaugeflow.sinks.upsert import empty_like, merge_add, merge_max, merge_overwrite
+from gaugeflow.sources.parsing import epoch_ms_to_time
 
 SIZE_MS, DELAY_MS, LATENESS_MS = 10_000, 2000, 2000
+BATCH_MINUTES = 30
 TABLE_KEY = ["id", "stt", "edt"]
 
 
@@ -62,17 +63,14 @@ def idle_window_close(spark: SparkSession, root: str) -> DataFrame:
 def late_safe_sum_table(c: DataFrame) -> DataFrame:
     """The window-sum table after both upserts: window sums overwrite, too-late rows add.
 
-    Sums stay exact decimals through both merges and become doubles at the end.
+    Both parts of a window come from one pass over the classified readings.
     """
-    results = (c.where(F.col("class").isin("on_time", "late_update"))
-               .groupBy("id", "window_start", "window_end").agg(F.sum(F.col("vc")).alias("vc"))
-               .select("id", F.date_format("window_start", lateness.TIME_FORMAT).alias("stt"),
-                       F.date_format("window_end", lateness.TIME_FORMAT).alias("edt"), "vc"))
-    corrections = (lateness.late_corrections(c)
-                   .select("id", "stt", "edt", F.col("vc").alias("vc")))
-    table = merge_overwrite(empty_like(results), results, TABLE_KEY, ["vc"])
-    table = merge_add(table, corrections, TABLE_KEY, "vc")
-    return table.select("id", F.col("vc").cast("double").alias("vc"), "stt", "edt")
+    late = F.col("class") == "too_late"
+    sums = c.groupBy("id", "window_start", "window_end").agg(
+        F.sum(F.when(~late, F.col("vc"))).alias("result"), F.sum(F.when(late, F.col("vc"))).alias("added"))
+    vc = F.coalesce(F.col("result") + F.col("added"), "result", "added")
+    return sums.select("id", vc.alias("vc"), F.date_format("window_start", lateness.TIME_FORMAT).alias("stt"),
+                       F.date_format("window_end", lateness.TIME_FORMAT).alias("edt"))
 
 
 def late_safe_window_sum(spark: SparkSession, root: str) -> DataFrame:
@@ -80,13 +78,39 @@ def late_safe_window_sum(spark: SparkSession, root: str) -> DataFrame:
     return late_safe_sum_table(classified(spark, root))
 
 
+def late_update_table_states(spark: SparkSession, root: str) -> DataFrame:
+    """The window-sum table after each half hour of a replay: every reading so far, counted once.
+
+    A window is in the table once the watermark passed its end, and at the replay's end.
+    Levels are summed per window and batch first; only those sums are carried on.
+    """
+    r = inputs.readings(spark, root)
+    batch = F.floor(F.unix_micros("arrival_ts") / (BATCH_MINUTES * 60_000_000))
+    start = lateness.window_start_ms(F.col("ts"), SIZE_MS)
+    sums = r.groupBy("id", start.alias("start"), batch.alias("batch")).agg(F.sum("vc").alias("vc"))
+    # One row per batch: the highest event time up to it, and whether it is the last.
+    ends = r.groupBy(batch.alias("state")).agg(F.max("ts").alias("top"))
+    by_time = Window.partitionBy().orderBy("state")
+    ends = ends.select("state", F.max("top").over(by_time).alias("top"),
+                       F.lead("state").over(by_time).isNull().alias("final"))
+    last = ends.agg(F.max("state").alias("state")).scalar()
+    window = Window.partitionBy("id", "start").orderBy("batch")
+    sums = sums.select("id", "start", "batch", F.sum("vc").over(window).alias("vc"),
+                       F.coalesce(F.lead("batch").over(window) - 1, last).alias("until"))
+    states = sums.withColumn("state", F.explode(F.sequence("batch", "until"))).join(ends, "state")
+    states = states.where(F.col("final") | (F.col("start") + SIZE_MS + DELAY_MS <= F.col("top")))
+    return states.select(
+        F.timestamp_micros(F.col("state") * (BATCH_MINUTES * 60_000_000)).alias("batch_start"), "id", "vc",
+        *(F.date_format(epoch_ms_to_time(F.col("start") + add), lateness.TIME_FORMAT).alias(name)
+          for name, add in (("stt", 0), ("edt", SIZE_MS))))
+
+
 def late_safe_max_table(c: DataFrame) -> DataFrame:
     """Window maxima and per-row corrections united and merged keep-the-greater."""
     results = lateness.window_results(c, "max")
     corrections = lateness.late_corrections(c).select("id", "stt", "edt", "vc")
     updates = results.unionByName(corrections)
-    table = merge_max(empty_like(results), updates, TABLE_KEY, "vc")
-    return table.select("id", "vc", "stt", "edt")
+    return updates.groupBy(TABLE_KEY).agg(F.max("vc").alias("vc")).select("id", "vc", "stt", "edt")
 
 
 def late_safe_window_max(spark: SparkSession, root: str) -> DataFrame:
@@ -153,3 +177,13 @@ SELECT id, max(vc) AS vc, strftime(make_timestamp(ws * 1000), {_FMT}) AS stt,
        strftime(make_timestamp((ws + {SIZE_MS}) * 1000), {_FMT}) AS edt
 FROM (SELECT R.*, {_WS} AS ws FROM R) GROUP BY id, ws
 """)
+
+LATE_UPDATE_TABLE_STATES_SQL = with_readings(f"""
+SELECT make_timestamp(B.b * 1800000000) AS batch_start, id, sum(vc) AS vc,
+       strftime(make_timestamp(ws * 1000), {_FMT}) AS stt,
+       strftime(make_timestamp((ws + {SIZE_MS}) * 1000), {_FMT}) AS edt
+FROM (SELECT b, max(top) OVER (ORDER BY b) AS top, b = max(b) OVER () AS final
+      FROM (SELECT epoch_us(arrival_ts) // 1800000000 AS b, max(ts) AS top FROM R GROUP BY ALL)) B
+JOIN (SELECT R.*, {_WS} AS ws, epoch_us(arrival_ts) // 1800000000 AS b FROM R) X ON X.b <= B.b
+WHERE final OR ws + {SIZE_MS + DELAY_MS} <= top GROUP BY B.b, id, ws
+""")

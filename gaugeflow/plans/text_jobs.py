@@ -42,13 +42,9 @@ def uppercase_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs from the pairs topic through the SQL table function ``udtf_pairs`` (LATERAL)."""
-    register_functions(spark)
-    recs = inputs.topic(spark, root, "pair_msgs")
-    recs.where("value IS NOT NULL").createOrReplaceTempView("pair_records")
-    return spark.sql("""
-        SELECT r.kafka_partition, r.kafka_offset, p.pos, p.word1, p.word2
-        FROM pair_records r, LATERAL udtf_pairs(r.value) p""")
+    """Pairs from the pairs topic. SQL callers have the table function ``udtf_pairs`` for the same."""
+    good, _ = text.word_pairs(inputs.topic(spark, root, "pair_msgs"))
+    return good
 
 
 def word_pair_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -93,13 +89,17 @@ FROM text_lines"""
 
 FILTER_WORD_LINES_SQL = "SELECT path, line_no, line FROM text_lines WHERE line = 'flood'"
 
-WORD_PAIRS_SQL = f"""
-SELECT kafka_partition, kafka_offset, CAST(pos AS INTEGER) AS pos, parts[1] AS word1, parts[2] AS word2
-FROM (
-  SELECT kafka_partition, kafka_offset, pos, {_pieces('piece', '_')} AS parts
+_PARTS = f"""
+  SELECT kafka_partition, kafka_offset, CAST(pos AS INTEGER) AS pos, piece, {_pieces('piece', '_')} AS parts
   FROM (
     SELECT kafka_partition, kafka_offset, unnest(generate_series(0, len(pc) - 1)) AS pos, unnest(pc) AS piece
     FROM (SELECT DISTINCT kafka_partition, kafka_offset, value, {_pieces('value', '-')} AS pc
-          FROM pair_msgs WHERE value IS NOT NULL)))
-WHERE len(parts) >= 2
+          FROM pair_msgs WHERE value IS NOT NULL))
 """
+
+WORD_PAIRS_SQL = f"""
+SELECT kafka_partition, kafka_offset, pos, parts[1] AS word1, parts[2] AS word2
+FROM ({_PARTS}) WHERE len(parts) >= 2"""
+
+WORD_PAIR_REJECTS_SQL = f"""
+SELECT kafka_partition, kafka_offset, pos, piece FROM ({_PARTS}) WHERE len(parts) < 2"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.text import (csv_fields_exact, double_value, long_value, parse_finite_double,
-                                      parse_long, split_fields, trim_ws)
+                                      parse_long, trim_ws)
 from gaugeflow.sources.topics import RECORD_ID, distinct_records
 
 # Times are held as 64-bit microseconds; readings beyond them keep a null event_time.
@@ -169,14 +169,18 @@ def parse_changes(change_records: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.after.vc", "double").alias("after_vc"),
         F.try_variant_get(v, "$.source.ts_ms", "bigint").alias("source_ms"),
         F.coalesce(is_obj & op.isin(*CHANGE_OPS), F.lit(False)).alias("valid"),
+        is_obj.alias("whole"),
     )
 
 
 def changes(change_records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed change rows, rejected payloads); a re-emitted change_seq counts once."""
+    """(typed change rows, rejected payloads); a re-emitted change_seq counts once.
+
+    Rejected is what is not one complete JSON object. Objects with another ``op`` are in neither.
+    """
     parsed = parse_changes(distinct_records(change_records, ["change_seq"]))
     return (parsed.where("valid").select(*CHANGE_COLUMNS),
-            parsed.where("not valid").select("change_seq", "captured_at", "payload"))
+            parsed.where("not whole").select("change_seq", "captured_at", "payload"))
 
 
 def persons(person_records: DataFrame) -> DataFrame:
@@ -204,13 +208,8 @@ def scores(score_records: DataFrame) -> DataFrame:
             .where("ok").drop("ok"))
 
 
-def words_of(line) -> "F.Column":
-    """Words of a line split on the single space character (see ``split_fields``)."""
-    return split_fields(line, " ")
-
-
 __all__ = [
     "parse_readings", "readings", "valid_readings", "parse_tags", "tags", "sensor_limit_rules", "global_limit_rules",
     "parse_changes", "changes", "persons", "scores", "split_valid", "json_object_check",
-    "trim_ws", "words_of",
+    "trim_ws",
 ]
