@@ -141,9 +141,3 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[str], chunks: l
             v = F.when(F.col("__l_rows") > 0, lo).otherwise(ca)
         out.append(v.alias(name))
     return joined.select(*[F.col(c) for c in df.columns], *out)
-
-
-def row_numbers(df: DataFrame, keys: list[str], order: list[str], chunks: list[str],
-                name: str = "n") -> DataFrame:
-    """1-based position of each row within its key in ``order`` (a prefix count)."""
-    return prefix_aggregate(df, keys, order, chunks, {name: ("count", F.lit(1))})

@@ -14,7 +14,6 @@ from gaugeflow.operators import process
 from gaugeflow.plans import inputs
 from gaugeflow.plans.reference_sql import ARRIVAL, TAGS_CTE, with_readings
 from gaugeflow.sinks import formats
-from gaugeflow.sinks.upsert import empty_like, merge_overwrite
 from gaugeflow.sources import parsing
 from gaugeflow.sources.topics import ARRIVAL_ORDER, arrival_struct, distinct_records
 
@@ -50,12 +49,10 @@ def running_max_table(readings: DataFrame, limit: float = 30.0) -> DataFrame:
     """Final state of the table of running maxima of readings at or above ``limit``.
 
     The first such reading of a sensor inserts ``(id, ts, vc)``; later ones replace only
-    ``vc`` by the running maximum, so ``ts`` stays that of the first one. One partial
-    aggregate gives each sensor's first ``ts`` and its maximum, merged like the sink.
+    ``vc`` by the running maximum, so ``ts`` stays that of the first one.
     """
     high = readings.where(F.col("vc") >= limit)
-    updates = high.groupBy("id").agg(F.min_by("ts", arrival_struct()).alias("ts"), F.max("vc").alias("vc"))
-    return merge_overwrite(empty_like(updates), updates, ["id"], ["vc"]).select("id", "ts", "vc")
+    return high.groupBy("id").agg(F.min_by("ts", arrival_struct()).alias("ts"), F.max("vc").alias("vc"))
 
 
 def low_readings_topic(readings: DataFrame, limit: float = 30.0) -> DataFrame:

@@ -7,8 +7,6 @@ for checkpoints and written tables comes from the cluster's ``spark.checkpoint.d
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings the operators assume. Broadcasts happen only through Spark's own size
@@ -59,8 +57,3 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and tables")
     return path
-
-
-def shared_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder."""
-    return os.path.join(shared_dir(spark), *parts)

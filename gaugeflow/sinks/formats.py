@@ -20,6 +20,8 @@ DELIMITED_OPTIONS = {
 # "emptyValue" names how an empty string is written, and what a parsed empty field becomes.
 WRITE_OPTIONS = {**DELIMITED_OPTIONS, "emptyValue": '""'}
 READ_OPTIONS = {**DELIMITED_OPTIONS, "emptyValue": ""}
+# What would end a line early, and the sign that starts an escape (escaped first, restored last).
+ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
 
 
 def to_json_value(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -28,13 +30,19 @@ def to_json_value(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def to_delimited(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Each row as one delimited line (``line``)."""
-    return df.select(F.to_csv(F.struct(*cols), WRITE_OPTIONS).alias("line"))
+    """Each row as one delimited line (``line``). Line breaks inside values are escaped."""
+    line = F.to_csv(F.struct(*cols), WRITE_OPTIONS)
+    for character, code in ESCAPES.items():
+        line = F.replace(line, F.lit(character), F.lit(code))
+    return df.select(line.alias("line"))
 
 
 def from_delimited(lines: DataFrame, schema: str) -> DataFrame:
     """Parse delimited lines back into typed columns."""
-    parsed = lines.select(F.from_csv(F.col("line"), schema, READ_OPTIONS).alias("r"))
+    line = F.col("line")
+    for character, code in reversed(ESCAPES.items()):
+        line = F.replace(line, F.lit(code), F.lit(character))
+    parsed = lines.select(F.from_csv(line, schema, READ_OPTIONS).alias("r"))
     return parsed.select("r.*")
 
 

@@ -1,105 +1,94 @@
-"""Keyed tables maintained by micro-batches, replay-safe, on shared storage.
-
-Policies: ``overwrite``, ``add``, ``max`` (see :mod:`gaugeflow.sinks.upsert`) and
-``changes`` (apply a change log: upserts and deletes by sequence number).
-
-A :class:`KeyedTable` is a folder of parquet versions ``v=<n>``; version ``n`` is the
-table after batch ``n`` and is published by a ``_committed_<n>`` marker written after
-its data. Applying a batch reads the latest committed version, merges the batch with
-one of the :mod:`gaugeflow.sinks.upsert` policies and writes the next version. A batch
-id at or below the last committed one is skipped, so a micro-batch replayed after a
-restart (Structured Streaming re-runs the last uncommitted batch with the same id)
-changes nothing, even for the additive policy.
+"""Tables written by micro-batches, safe to replay, on shared storage.
+
+Each batch owns one folder, ``batch=<id>``. It is written elsewhere and renamed when complete,
+so a folder that exists is whole: a batch that runs again after a restart (with the same id)
+finds its folder and adds nothing, and an attempt cut short leaves only files that readers skip.
 """
 
 from __future__ import annotations
 
-import os
-import re
-from collections.abc import Callable
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeflow.sinks.upsert import merge_add, merge_changes, merge_max, merge_overwrite
+from gaugeflow.sources.topics import RECORD_ID
 
-_MARK = re.compile(r"^_committed_(\d+)$")
+BATCH = "batch"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))
 
 
-class KeyedTable:
-    """A table keyed by ``keys`` with a merge policy: ``overwrite``, ``add``, ``max`` or ``changes``."""
+def append_batch(df: DataFrame, path: str, batch_id: int, kind: str = "parquet") -> None:
+    """Add a micro-batch to an append-only table, unless it is there already."""
+    spark = df.sparkSession
+    target = f"{path}/{BATCH}={batch_id}"
+    if _exists(spark, target):
+        return
+    attempt = f"{path}/_attempts/{uuid.uuid4().hex}"
+    df.write.format(kind).save(attempt)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = place(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.rename(place(attempt), place(target)):
+        raise OSError(f"cannot publish {target}")
 
-    def __init__(self, path: str, keys: list[str], policy: str, value_cols: list[str], schema: str):
-        self.path, self.keys, self.policy, self.value_cols, self.schema = path, keys, policy, value_cols, schema
 
-    def last_committed(self, spark: SparkSession) -> int:
-        fs, p, _ = _fs(spark, self.path)
-        if not fs.exists(p):
-            return -1
-        ids = [int(m.group(1)) for st in fs.listStatus(p) if (m := _MARK.match(st.getPath().getName()))]
-        return max(ids, default=-1)
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches of a table, with the number of each row's ``batch``. Empty before the first."""
+    schema = f"{schema}, {BATCH} bigint"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The latest committed version (empty before the first batch)."""
-        n = self.last_committed(spark)
-        if n < 0:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(os.path.join(self.path, f"v={n}"))
-
-    def _merge(self, current: DataFrame, updates: DataFrame) -> DataFrame:
-        if self.policy == "overwrite":
-            return merge_overwrite(current, updates, self.keys, self.value_cols)
-        if self.policy == "add":
-            return merge_add(current, updates, self.keys, self.value_cols[0])
-        if self.policy == "max":
-            return merge_max(current, updates, self.keys, self.value_cols[0])
-        if self.policy == "changes":
-            return merge_changes(current, updates, self.keys[0])
-        raise ValueError(self.policy)
-
-    def apply(self, updates: DataFrame, batch_id: int) -> bool:
-        """Merge one batch as version ``batch_id``; returns False if it was already applied.
-
-        Nothing is deleted: a version whose data write completed (``_SUCCESS``) but whose
-        marker is missing is simply committed, since a replayed batch yields the same data.
-        """
-        spark = updates.sparkSession
-        if batch_id <= self.last_committed(spark):
-            return False
-        target = os.path.join(self.path, f"v={batch_id}")
-        if not _exists(spark, os.path.join(target, "_SUCCESS")):
-            names = [f.split()[0] for f in self.schema.split(",")]
-            merged = self._merge(self.read(spark), updates).select(*names)
-            merged.write.mode("append").parquet(target)
-        fs, p, _ = _fs(spark, os.path.join(self.path, f"_committed_{batch_id}"))
-        fs.create(p, True).close()
-        return True
-
-    def writer(self, prepare: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function applying each micro-batch (after ``prepare``)."""
-        def write(batch: DataFrame, batch_id: int) -> None:
-            self.apply(prepare(batch) if prepare else batch, batch_id)
-        return write
 
+def table_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a table as a stream, each once, as batches are added."""
+    return spark.readStream.schema(f"{schema}, {BATCH} bigint").parquet(path).drop(BATCH)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
+
+def without_stored(records: DataFrame, stored: list[DataFrame]) -> DataFrame:
+    """Distinct records of a batch that no stored table holds, however long ago it got them.
+
+    Stored rows are looked up only in the batch's own range of offsets in each topic partition.
+    New records lie beyond all stored ones, so the scan skips nearly all files by their statistics.
+    """
+    ranges = records.groupBy("kafka_partition").agg(
+        F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high")).collect()
+    near = reduce(lambda a, b: a | b, (
+        (F.col("kafka_partition") == r["kafka_partition"]) & F.col("kafka_offset").between(r["low"], r["high"])
+        for r in ranges), F.lit(False))
+    known = reduce(DataFrame.union, (s.where(near).select(RECORD_ID) for s in stored))
+    return records.distinct().join(known, RECORD_ID, "left_anti")
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append-only table: each micro-batch owns the folder ``batch=<id>``.
+class KeyedTable:
+    """A table with one row per key, kept as one small result per key and batch.
 
-    A batch whose folder already holds a completed write (``_SUCCESS``) is skipped, so a
-    replay after a restart adds nothing; an interrupted attempt leaves only hidden
-    temporary files, which readers ignore. Nothing is deleted.
+    ``merge`` names how each other column combines: ``first`` or ``last`` (by batch), ``sum``,
+    ``max`` or ``min``. A batch must hold each key at most once. Writing costs what the batch
+    holds, not what the table holds; reading merges the batches with one aggregate.
     """
-    target = os.path.join(path, f"batch={batch_id}")
-    if _exists(df.sparkSession, os.path.join(target, "_SUCCESS")):
-        return
-    df.write.mode("append").parquet(target)
+
+    MERGES = {
+        "first": lambda c: F.min_by(c, BATCH), "last": lambda c: F.max_by(c, BATCH),
+        "sum": F.sum, "max": F.max, "min": F.min,
+    }
+
+    def __init__(self, path: str, schema: str, merge: dict[str, str]) -> None:
+        self.path, self.schema, self.merge = path, schema, merge
+        self.columns = [field.split()[0] for field in schema.split(", ")]
+
+    def apply(self, updates: DataFrame, batch_id: int) -> None:
+        """Merge one batch into the table; applying it again changes nothing."""
+        append_batch(updates.select(self.columns), self.path, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of the last batch."""
+        keys = [c for c in self.columns if c not in self.merge]
+        rows = read_table(spark, self.path, self.schema)
+        return rows.groupBy(keys).agg(*(
+            self.MERGES[how](c).alias(c) for c, how in self.merge.items())).select(self.columns)

@@ -43,40 +43,6 @@ def running_count_stream(df: DataFrame, key: str, order: list[str], keep: list[s
         fold, out_schema, "n long", "append", GroupStateTimeout.NoTimeout)
 
 
-def delayed_followup_stream(readings: DataFrame, delay_ms: int = 5000, watermark: str = "0 seconds") -> DataFrame:
-    """Follow-up timers per sensor: each reading sets one at ``arrival (ms) + delay``.
-
-    Pending fire times live in the sensor's state (checkpointed, so they survive a
-    restart); timers of one sensor at the same millisecond collapse. A timer fires,
-    emitting ``(id, fire_ts)``, once the arrival-time watermark passes it, either when
-    the sensor's next readings arrive or through the state's event-time timeout.
-    """
-    ship_package()
-    clocked = (readings.withWatermark("arrival_ts", watermark)
-               .select("id", "arrival_ts",
-                       (F.floor(F.unix_micros("arrival_ts") / 1000).cast("bigint") + delay_ms).alias("fire_ms")))
-
-    def fire(k, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pending = set(state.get[0]) if state.exists else set()
-        if not state.hasTimedOut:
-            for pdf in chunks:
-                pending.update(int(x) for x in pdf["fire_ms"].tolist())
-        now_ms = state.getCurrentWatermarkMs()
-        due = sorted(t for t in pending if t <= now_ms)
-        rest = sorted(t for t in pending if t > now_ms)
-        if rest:
-            state.update((rest,))
-            state.setTimeoutTimestamp(rest[0])
-        else:
-            state.remove()
-        if due:
-            yield pd.DataFrame({"id": [k[0]] * len(due),
-                                "fire_ts": pd.to_datetime(due, unit="ms")})
-
-    return clocked.groupBy("id").applyInPandasWithState(
-        fire, "id string, fire_ts timestamp", "pending array<long>", "append", GroupStateTimeout.EventTimeTimeout)
-
-
 STREAM_KINDS = ("sum", "count", "max", "min", "first")
 
 

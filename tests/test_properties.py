@@ -11,7 +11,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from compare import normalize
+from compare import _close, normalize
 from conftest import data_root
 from gaugeflow.functions.text import split_fields
 from gaugeflow.operators import lateness, quarantine, running, text, topk
@@ -31,8 +31,10 @@ def readings(spark):
 def test_chunk_width_does_not_change_results(readings, op):
     fn = getattr(running, op)
     base = _rows(fn(readings, chunk_ms=10**13))
-    assert _rows(fn(readings, chunk_ms=500)) == base
-    assert _rows(fn(readings.repartition(3), chunk_ms=60_000)) == base
+    for other in (fn(readings, chunk_ms=500), fn(readings.repartition(3), chunk_ms=60_000)):
+        # Levels are doubles, whose sums depend on their order in the last digits.
+        for a, b in zip(_rows(other), base, strict=True):
+            assert all(map(_close, a, b))
 
 
 def test_top3_chunking(readings):
