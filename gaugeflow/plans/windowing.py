@@ -43,8 +43,7 @@ def window_min_labelled(spark: SparkSession, root: str) -> DataFrame:
 def window_max_to_table(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor and 10-second window: latest event time, highest level and text bounds.
 
-    These are the rows appended to the window table; ``streaming.jobs`` appends them
-    once per closed window.
+    These are the rows of the window table that ``streaming.jobs`` keeps.
     """
     r = windows.window_reduce(inputs.readings_with_copies(spark, root), "arrival_ts", "10 seconds", "max", "max")
     return windows.with_text_bounds(r).select("id", "ts", "vc", "stt", "edt")
