@@ -13,6 +13,7 @@ from fixtures import READINGS_31, READINGS_32, at, reading_records, records
 from gaugeflow.functions.sql import register_functions
 from gaugeflow.operators import (cdc, count_windows, joins, lateness, quarantine, running, text,
                                  thresholds, topk, windows)
+from gaugeflow.plans import windowing
 from gaugeflow.plans.ingesting import running_max_table
 from gaugeflow.plans.late_data import late_safe_max_table, late_safe_sum_table
 from gaugeflow.sources import parsing
@@ -227,3 +228,10 @@ def test_idle_window_close_deadline(spark):
     got = sorted((r.window_start, r.emission, r.fire_ts, r.fired_by, r.vc) for r in out.collect())
     assert got == [(at(0), 0, at(41.999), "deadline", 1.0), (at(0), 1, at(50), "deadline", 3.0),
                    (at(100), 0, at(141.999), "deadline", 4.0)]
+
+
+def test_approximate_distinct_sensors_are_close(small_root, spark):
+    exact = windowing.distinct_sensors_per_minute(spark, small_root)
+    near = windowing.window_distinct_approx(spark, small_root)
+    rows = exact.join(near, ["window_start", "window_end"], "full").collect()
+    assert rows and all(abs(r.n_approx - r.n) <= 0.05 * r.n for r in rows)
