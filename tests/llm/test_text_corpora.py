@@ -127,6 +127,12 @@ def test_repeated_lines(spark, docs, empty):
     assert without_repeated_lines(empty).count() == 0
 
 
+def test_different_lines_with_repeated_words_stay(spark):
+    lines = ["0 1 0 1 0 1 0 1 0", "0 2 0 2 0 2 0 2 0", "| 3 | 3 | 7 | 7 |", "| 5 | 5 | 9 | 9 |"]
+    frame = spark.createDataFrame([(k, line, "") for k, line in enumerate(lines)], SCHEMA)
+    assert {r["text"] for r in without_repeated_lines(frame).collect()} == set(lines)
+
+
 def test_quality_ledger(docs, empty):
     rows = ledger(docs, keep=("text",)).collect()
     for row in rows:
