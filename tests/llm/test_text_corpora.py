@@ -133,6 +133,13 @@ def test_different_lines_with_repeated_words_stay(spark):
     assert {r["text"] for r in without_repeated_lines(frame).collect()} == set(lines)
 
 
+def test_near_copies_of_very_long_lines_go(spark):
+    words = prose(8, 5000).split()
+    copy = words[:2500] + ["other"] + words[2501:]
+    frame = spark.createDataFrame([(1, " ".join(words), ""), (2, " ".join(copy), "")], SCHEMA)
+    assert {r["doc_id"]: r["n_removed"] for r in without_repeated_lines(frame).collect()} == {1: 0, 2: 1}
+
+
 def test_quality_ledger(docs, empty):
     rows = ledger(docs, keep=("text",)).collect()
     for row in rows:
