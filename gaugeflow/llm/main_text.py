@@ -101,7 +101,9 @@ class _Page:
         hidden = (tag in ASIDE or bool(self._open) and self._open[-1][2]
                   or tag == "header" and not above & {"article", "main"}
                   or tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(names)))
-        self._open.append((tag, f"{tag}.{names}" if names else tag, hidden))
+        # Sections of one article are judged together, whatever their names.
+        named = names and tag != "section" and not above & {"article", "main"}
+        self._open.append((tag, f"{tag}.{names}" if named else tag, hidden))
 
     def end(self, tag: str) -> None:
         if tag in INLINE:

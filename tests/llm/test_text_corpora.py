@@ -223,3 +223,10 @@ def test_main_text(spark):
 
 def test_the_vocabulary_folder_is_set():
     assert os.path.exists(default_vocabulary())
+
+
+def test_short_sections_stay_with_their_article():
+    long, short = (prose(k, n) for k, n in ((11, 900), (12, 40)))
+    page = (f"<body><article><section id=a><h2>One</h2><p>{long}.</p></section>"
+            f"<section id=b class=x><h2>Two</h2><p>{short}.</p></section></article></body>")
+    assert main_text_of(page) == f"One\n{long}.\nTwo\n{short}."
