@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from gaugeflow.llm.decontamination import benchmark_hits, edit_end
 from gaugeflow.llm.languages import fit_languages, predicted_languages
 from gaugeflow.llm.main_text import main_text_of, main_texts
@@ -230,3 +231,10 @@ def test_short_sections_stay_with_their_article():
     page = (f"<body><article><section id=a><h2>One</h2><p>{long}.</p></section>"
             f"<section id=b class=x><h2>Two</h2><p>{short}.</p></section></article></body>")
     assert main_text_of(page) == f"One\n{long}.\nTwo\n{short}."
+
+
+def test_one_row_of_each_group_is_kept(spark):
+    one, two, three = (prose(k, 60) for k in (21, 22, 23))
+    rows = [(1, one, ""), (1, one, ""), (1, two, ""), (None, one, ""), (None, three, ""), (2, three, "")]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(1, one), (1, two), (2, three)])
