@@ -43,14 +43,14 @@ def normal(text: str | None) -> str:
 def item_blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[Item]]:
     """Items in blocks of bounded size, read one partition at a time.
 
-    Items shorter than one piece say nothing about a leak and are left out.
+    Items shorter than two pieces must occur unchanged. Items without words are left out.
     """
     block, size = [], 0
     rows = benchmark.select(item_id, text).distinct()
     for key, content in rows.toLocalIterator():
         form = normal(content)
-        if len(form) - 2 >= CHARS_PER_EDIT:
-            block.append(Item(key, form, len(form) // CHARS_PER_EDIT - 1))
+        if form.strip():
+            block.append(Item(key, form, max(0, len(form) // CHARS_PER_EDIT - 1)))
             size += len(form)
         if size > BLOCK_CHARS:
             yield block
@@ -134,7 +134,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
     ``hits`` is an array of ``item_id, edits``, in the order of item ids, and empty for clean,
     empty and null texts. Texts are compared by their words in lower case. An item may differ by
-    one character in 24, and must have at least 24.
+    one character in 24; short items must occur unchanged. A hit of a very short item may be chance,
+    which callers can weigh by the item's length.
     """
     spark = docs.sparkSession
     ship(spark)

@@ -238,3 +238,11 @@ def test_one_row_of_each_group_is_kept(spark):
     rows = [(1, one, ""), (1, one, ""), (1, two, ""), (None, one, ""), (None, three, ""), (2, three, "")]
     kept = drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(1, one), (1, two), (2, three)])
+
+
+def test_short_benchmark_items_are_found(spark):
+    frame = spark.createDataFrame([(1, "So: what is  Pi?", ""), (2, "what is pie", "")], SCHEMA)
+    items = spark.createDataFrame([(7, "What is pi?"), (8, "?")], "item_id long, text string")
+    found = {r["doc_id"]: [tuple(h) for h in r["hits"]]
+             for r in benchmark_hits(frame, items, keep=("doc_id",)).collect()}
+    assert found == {1: [(7, 0)], 2: []}
