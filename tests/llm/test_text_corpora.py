@@ -226,6 +226,16 @@ def test_the_vocabulary_folder_is_set():
     assert os.path.exists(default_vocabulary())
 
 
+def test_lines_with_an_edit_in_any_place_go(spark):
+    line = "the report says that the new system works well for most people who use it today"
+    copies = [line.replace(a, b) for a, b in (
+        ("report", "report5"), ("system", "sistem"), ("people", "peopel"), ("today", "to day"),
+        ("new system", "newsystem"), ("works well", "works, well"))]
+    frame = spark.createDataFrame([(k, x, "") for k, x in enumerate([line, *copies])], SCHEMA)
+    removed = {r["doc_id"]: r["n_removed"] for r in without_repeated_lines(frame).collect()}
+    assert removed == {0: 0} | {k: 1 for k in range(1, len(copies) + 1)}
+
+
 def test_short_sections_stay_with_their_article():
     long, short = (prose(k, n) for k, n in ((11, 900), (12, 40)))
     page = (f"<body><article><section id=a><h2>One</h2><p>{long}.</p></section>"
