@@ -2,8 +2,8 @@
 
 Places where tokens of both vocabularies end cut a text into groups. They are found by divide and
 conquer: a common end near the middle splits an interval in two, and an interval without one is a
-group. Neither vocabulary has tokens that run from a letter into a blank, so words are aligned one by
-one, and a worker keeps the groups of those it has met.
+group. Neither vocabulary has tokens that run from a letter into a blank, so a worker aligns each distinct
+word once and keeps its groups.
 
 A link is a token of each side in one group. To count the documents of the whole corpus that hold a
 link, texts are taken in blocks of a few megabytes, and each block sends every distinct link once.
@@ -15,12 +15,12 @@ import functools
 import itertools
 import os
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +29,8 @@ from gaugeflow.llm.shipping import ship
 from gaugeflow.llm.storage import saved
 
 #: Characters of text in a block, and words that a worker remembers before it starts afresh.
-BLOCK_CHARS = 8 << 20
-REMEMBERED = 300_000
+BLOCK_CHARS = 4 << 20
+REMEMBERED = 400_000
 
 # A word starts with a blank that follows neither white space nor the sign that stands for a blank.
 _WORD = re.compile(rf" (?:[^ ]+|(?<![^\s{BLANK}]) )*")
@@ -44,33 +44,45 @@ def default_byte_pairs() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def common_ends(left: list[int], right: list[int]) -> list[int]:
-    """Indexes in ``left`` of the values that ``right`` has too. Both are in ascending order."""
-    found, open_ranges = [], [(0, len(left), 0, len(right))]
-    while open_ranges:
-        first, last, low, high = open_ranges.pop()
+def common_ends(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Indexes in ``left`` of the values that ``right`` has too. Both are in ascending order.
+
+    The middle value of a range is looked up by bisection and splits the range; all ranges of the same
+    depth are looked up together.
+    """
+    shared = np.zeros(len(left), bool)
+    first, last = np.zeros(1, np.int64), np.full(1, len(left))
+    while len(first := first[(some := first < last)]) and len(right):
+        last = last[some]
         middle = (first + last) // 2
-        # Nearest to the middle first. What has been looked at is not looked at again.
-        for step in range(last - first):
-            k = middle + (step + 1) // 2 * (-1 if step % 2 else 1)
-            at = bisect_left(right, left[k], low, high)
-            if at < high and right[at] == left[k]:
-                found.append(k)
-                reach = (step + 1) // 2
-                open_ranges.append((first, k if step % 2 else middle - reach, low, at))
-                open_ranges.append((middle + reach + (0 if step % 2 else 1), last, at + 1, high))
-                break
-    return sorted(found)
+        at = np.minimum(np.searchsorted(right, left[middle]), len(right) - 1)
+        shared[middle] = right[at] == left[middle]
+        first, last = np.stack([first, middle + 1], 1).ravel(), np.stack([middle, last], 1).ravel()
+    return np.flatnonzero(shared)
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes of runs that begin at ``starts``, one run after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
 
 
-class Aligned(NamedTuple):
-    """A word's alignment: tokens on both sides, groups, their text, and links as 64-bit integers."""
+def joined(parts: pa.Array, sizes: np.ndarray, by: str) -> pa.Array:
+    """Texts of so many neighbouring parts each."""
+    lists = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), parts)
+    return pc.binary_join(lists, pa.scalar(by, parts.type))
 
-    first: int
-    second: int
-    groups: int
-    text: str
-    links: bytes
+
+class Texts(NamedTuple):
+    """Alignment of some texts: tokens on both sides, groups and their text, links, and the texts' links as
+    numbers in the list ``links``, ``repeats`` times each. ``places`` has ``spans`` numbers a text."""
+
+    counts: np.ndarray
+    groups: pa.Array
+    links: np.ndarray
+    spans: np.ndarray
+    places: np.ndarray
+    repeats: np.ndarray
 
 
 class Aligner:
@@ -85,46 +97,83 @@ class Aligner:
             raise ValueError(f"{byte_pairs} changes texts before it splits them, which is not supported")
         self._first.encode_special_tokens = True
         # A byte-level token has a character for each byte.
-        self._sizes = [len(self._first.id_to_token(k) or "") for k in range(self._first.get_vocab_size())]
+        self._sizes = np.array([len(self._first.id_to_token(k) or "")
+                                for k in range(self._first.get_vocab_size())])
         self._second = SentencePieceProcessor(model_file=pieces)
         names = Pieces(pieces)
-        self._bytes = [name.replace(BLANK, " ").encode() for name in names.names]
+        texts = [name.replace(BLANK, " ").encode() for name in names.names]
         for value, k in enumerate(names.bytes):
-            self._bytes[k] = bytes([value])
+            texts[k] = bytes([value])
+        self._bytes, self._widths = pa.array(texts, pa.large_binary()), np.array(list(map(len, texts)))
+        self._decimal = pa.array(map(str, range(max(len(texts), len(self._sizes)))), pa.large_string())
         self._blank = names.ids[BLANK]
-        self._known: dict[str, Aligned | None] = {}
-
-    def _align(self, word: str, first: list[int], second: list[int]) -> Aligned | None:
-        """The groups of a word, or None if the two sides do not give the same bytes."""
-        parts = [self._bytes[k] for k in second]
-        ends = list(itertools.accumulate(self._sizes[k] for k in first))
-        if b"".join(parts) != (data := word.encode()) or ends[-1] != len(data):
-            return None
-        others = list(itertools.accumulate(map(len, parts)))
-        a = b = 0
-        texts, links = [], []
-        for k in common_ends(ends, others):
-            cut = bisect_left(others, ends[k], b) + 1
-            left, right = first[a:k + 1], second[b:cut]
-            texts.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-            links += [x << 32 | y for x in left for y in right]
-            a, b = k + 1, cut
-        return Aligned(len(first), len(second), len(texts), ";".join(texts), np.array(links, np.int64).tobytes())
-
-    def __call__(self, texts: list[str | None]) -> Iterator[list[Aligned]]:
-        """The aligned words of each text. A text that the two sides do not cover alike has none."""
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        #: Of each known word: tokens on both sides, groups, links. A word without groups cannot be aligned.
+        self._counts = np.empty((0, 4), np.int64)
+        self._groups: list[pa.Array] = []
+        self._links = np.empty(0, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Align new words, all at once as if they were one text: the end of a word is a common end."""
+        first = [x.ids for x in self._first.encode_batch_fast(words, add_special_tokens=False)]
+        # The library adds the first blank, but not to an empty text.
+        second = [x or [self._blank] for x in self._second.encode([w[1:] for w in words], num_threads=1)]
+        (a, a_sizes), (b, b_sizes) = (
+            (np.fromiter(itertools.chain.from_iterable(x), np.int64), np.fromiter(map(len, x), np.int64, len(x)))
+            for x in (first, second))
+        same = pc.equal(joined(self._bytes.take(pa.array(b)), b_sizes, ""),
+                        pa.array(words, pa.large_string()).cast(pa.large_binary())).to_numpy(False)
+        a, b = a[np.repeat(same, a_sizes)], b[np.repeat(same, b_sizes)]
+        a_sizes, b_sizes = a_sizes * same, b_sizes * same
+        a_ends, b_ends = np.cumsum(self._sizes[a]), np.cumsum(self._widths[b])
+        cuts = common_ends(a_ends, b_ends)
+        a_cuts, b_cuts = cuts + 1, np.searchsorted(b_ends, a_ends[cuts]) + 1
+        n_a, n_b = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+        owner = np.searchsorted(np.cumsum(a_sizes), a_cuts)
+        n_groups, n_links = (np.bincount(owner, x, len(words)).astype(np.int64) for x in (None, n_a * n_b))
+        sides = (joined(self._decimal.take(pa.array(x)), n, ",") for x, n in ((a, n_a), (b, n_b)))
+        texts = pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string()))
+        within = spread(np.zeros(len(cuts), np.int64), n_a * n_b)
+        partners = np.repeat(n_b, n_a * n_b)
+        left = np.repeat(a_cuts - n_a, n_a * n_b) + within // partners
+        right = np.repeat(b_cuts - n_b, n_a * n_b) + within % partners
+        self._known |= zip(words, itertools.count(len(self._known)))
+        self._counts = np.concatenate([self._counts, np.stack([a_sizes, b_sizes, n_groups, n_links], 1)])
+        self._groups.append(joined(texts, n_groups, ";"))
+        self._links = np.concatenate([self._links, a[left] << 32 | b[right]])
+
+    def __call__(self, texts: list[str | None]) -> Texts:
+        """Align whole texts. A text that the two sides do not cover alike has no tokens."""
         if len(self._known) > REMEMBERED:
-            self._known.clear()
+            self._forget()
         words = [_WORD.findall(f" {text}") if text else [] for text in texts]
-        new = list(set(itertools.chain.from_iterable(words)) - self._known.keys())
-        first = self._first.encode_batch_fast(new, add_special_tokens=False)
-        # The library adds the first blank, but not to an empty text.
-        second = self._second.encode([word[1:] for word in new], num_threads=1)
-        for word, x, y in zip(new, first, second):
-            self._known[word] = self._align(word, x.ids, y or [self._blank])
-        for own in words:
-            found = [self._known[word] for word in own]
-            yield [] if None in found else found
+        every = list(itertools.chain.from_iterable(words))
+        if new := list(set(every) - self._known.keys()):
+            self._learn(new)
+        word = np.fromiter(map(self._known.__getitem__, every), np.int64, len(every))
+        row = np.repeat(np.arange(len(texts)), list(map(len, words)))
+        del words, every
+        odd = np.bincount(row[self._counts[word, 2] == 0], minlength=len(texts)) > 0
+        word, row = word[~odd[row]], row[~odd[row]]
+        counts = np.stack([np.bincount(row, x, len(texts)).astype(np.int64) for x in self._counts[word].T], 1)
+        groups = joined(pa.chunked_array(self._groups, pa.large_string()).take(pa.array(word)).combine_chunks(),
+                        np.bincount(row, minlength=len(texts)), ";")
+
+        n_links = self._counts[:, 3]
+        starts = np.cumsum(n_links) - n_links
+        met = np.flatnonzero(np.bincount(word, minlength=len(n_links)))
+        own = spread(starts[met], n_links[met])
+        links, found = np.unique(self._links[own], return_inverse=True)
+        place = np.zeros(len(self._links), np.int64)
+        place[own] = found
+        keys = np.sort(np.repeat(row, n_links[word]) * len(links) + place[spread(starts[word], n_links[word])])
+        firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+        row, place = np.divmod(keys[firsts], max(1, len(links)))
+        return Texts(counts, groups, links, np.bincount(row, minlength=len(texts)), place,
+                     np.diff(firsts, append=len(keys)))
 
 
 @functools.lru_cache(maxsize=1)
@@ -133,26 +182,21 @@ def _aligner(byte_pairs: str, pieces: str) -> Aligner:
     return Aligner(byte_pairs, pieces)
 
 
-def _block(number: int, links: list[bytes]) -> tuple[list[pa.Array], list[int]]:
-    """The columns of ``_LINKED`` for the links of a block's texts, and how many links each text has."""
-    sizes = np.array([len(x) // 8 for x in links], np.int64)
-    distinct, place = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
-    keys, repeats = np.unique(np.repeat(np.arange(len(links)), sizes) * len(distinct) + place, return_counts=True)
-    owner, place = np.divmod(keys, max(1, len(distinct)))
-    bounds = np.searchsorted(owner, np.arange(len(links) + 1))
+def _linked(number: int, found: Texts) -> list[pa.Array]:
+    """The columns of ``_LINKED`` for a block."""
+    spans = list(itertools.pairwise([0, *np.cumsum(found.spans).tolist()]))
     # Steps from place to place are small numbers, which compress well.
-    steps = np.diff(place, prepend=0).astype("<i4")
-    steps[bounds[:-1][np.diff(bounds) > 0]] = place[bounds[:-1][np.diff(bounds) > 0]]
-    spans = list(itertools.pairwise(bounds.tolist()))
-    repeats = repeats.astype("<u4")
+    steps = np.diff(found.places, prepend=0)
+    begins = [a for a, b in spans if a < b]
+    steps[begins] = found.places[begins]
+    steps, repeats = steps.astype("<i4"), found.repeats.astype("<u4")
+    texts = np.bincount(found.places, minlength=len(found.links)).astype(np.int32)
     # The block's own list goes with its first text.
-    rest = [None] * (len(links) - 1)
-    return [pa.array([number] * len(links), pa.int64()),
+    rest = [None] * (len(spans) - 1)
+    return [pa.array([number] * len(spans), pa.int64()),
             pa.array([steps[a:b].tobytes() for a, b in spans], pa.binary()),
             pa.array([repeats[a:b].tobytes() for a, b in spans], pa.binary()),
-            pa.array([distinct, *rest], pa.list_(pa.int64())),
-            pa.array([np.bincount(place, minlength=len(distinct)).astype(np.int32), *rest],
-                     pa.list_(pa.int32()))], sizes.tolist()
+            pa.array([found.links, *rest], pa.list_(pa.int64())), pa.array([texts, *rest], pa.list_(pa.int32()))]
 
 
 def align_tokens(docs: DataFrame, byte_pairs: str, pieces: str, text: str = "text",
@@ -174,16 +218,11 @@ def align_tokens(docs: DataFrame, byte_pairs: str, pieces: str, text: str = "tex
             cuts = np.flatnonzero(np.diff(sizes // BLOCK_CHARS)) + 1
             for first, last in itertools.pairwise([0, *cuts.tolist(), batch.num_rows]):
                 part = batch.slice(first, last - first)
-                counts, groups, links = [], [], []
-                for words in aligner(part.column(0).to_pylist()):
-                    columns = list(zip(*words)) or [()] * 5
-                    counts.append([sum(x) for x in columns[:3]])
-                    groups.append(";".join(columns[3]))
-                    links.append(b"".join(columns[4]))
-                linked, n_links = _block(number, links)
+                found = aligner(part.column(0).to_pylist())
+                counted = [pa.array(x) for x in found.counts.T]
+                linked = _linked(number, found)
                 number += 1
-                counted = [pa.array(x, pa.int64()) for x in (*zip(*counts), n_links)]
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], *counted, pa.array(groups), *linked],
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *counted, found.groups.cast(pa.string()), *linked],
                                                  names=names)
 
     counted = "n_a long, n_b long, n_groups long, n_links long, groups string"

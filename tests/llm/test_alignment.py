@@ -6,6 +6,7 @@ import collections
 import functools
 import random
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -50,7 +51,8 @@ def test_common_ends_are_all_found():
     rng = random.Random(3)
     for _ in range(2000):
         a, b = (sorted(rng.sample(range(40), rng.randint(0, 30))) for _ in range(2))
-        assert [a[k] for k in common_ends(a, b)] == sorted({*a} & {*b})
+        found = common_ends(np.array(a, int), np.array(b, int))
+        assert [a[k] for k in found] == sorted({*a} & {*b})
 
 
 def test_alignment_matches_a_plain_one(spark):
