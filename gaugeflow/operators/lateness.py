@@ -41,9 +41,15 @@ def with_watermark_max(readings: DataFrame, chunk_ms: int = WATERMARK_CHUNK_MS)
 
 
 def classify_lateness(readings: DataFrame, size_ms: int = 10_000, delay_ms: int = 2000,
-                      lateness_ms: int = 2000, chunk_ms: int = WATERMARK_CHUNK_MS) -> DataFrame:
-    """Add ``wstart_ms``, ``wend_ms``, ``window_start``, ``window_end``, ``M`` and ``class``."""
+                      lateness_ms: int = 2000, chunk_ms: int = WATERMARK_CHUNK_MS,
+                      before: int | None = None) -> DataFrame:
+    """Add ``wstart_ms``, ``wend_ms``, ``window_start``, ``window_end``, ``M`` and ``class``.
+
+    ``before`` is the highest ``ts`` of readings that arrived earlier and are not among these.
+    """
     df = with_watermark_max(readings, chunk_ms)
+    if before is not None:
+        df = df.withColumn("M", F.greatest("M", F.lit(before)))
     ws = window_start_ms(F.col("ts"), size_ms)
     df = df.withColumn("wstart_ms", ws).withColumn("wend_ms", ws + F.lit(size_ms))
     e = F.col("wend_ms")

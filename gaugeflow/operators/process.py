@@ -1,131 +1,30 @@
-"""User-defined per-key processing with state and timers, in arrival order.
+"""A running count per key with notices of silence, in arrival order.
 
-For logic that no built-in expresses, a user supplies a :class:`KeyedFunction`: it sees
-one key's rows in order, keeps its own state, registers processing-time timers and
-emits output rows. Timers fire in time order before the first row at or after their
-time, and remaining timers fire at the end of the input; timers of one key at the
-same instant collapse into one.
-
-Batch form: rows are hash-partitioned by key and sorted within each partition, then
-``mapInPandas`` streams every partition's Arrow batches through the function, so
-memory holds one key's state, never its rows. A key's rows are necessarily folded
-in sequence, as the user state depends on all earlier rows.
+This is the batch form of :class:`gaugeflow.streaming.process.SilenceCounter`. What a timer would find
+when it fires follows from the reading before each one, so both outputs come from one prefix scan and a
+hot sensor is split into chunks of arrival time.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from gaugeflow._shipping import ship_package
-
-
-class KeyedFunction:
-    """Base class of user logic: override :meth:`process` and optionally :meth:`on_timer`."""
-
-    def open(self, key) -> dict:
-        """Fresh state for a new key."""
-        return {}
-
-    def process(self, key, row: dict, state: dict, timers: "Timers") -> list[dict]:
-        """Handle one row; return output rows."""
-        raise NotImplementedError
-
-    def on_timer(self, key, when, state: dict, timers: "Timers") -> list[dict]:
-        """Handle a timer due at ``when``; return output rows."""
-        return []
-
-
-class Timers:
-    """Pending timers of one key (deduplicated by time)."""
-
-    def __init__(self):
-        self._heap: list = []
-        self._set: set = set()
-
-    def register(self, when) -> None:
-        if when not in self._set:
-            self._set.add(when)
-            heapq.heappush(self._heap, when)
 
-    def due(self, now) -> Iterator:
-        while self._heap and (now is None or self._heap[0] <= now):
-            t = heapq.heappop(self._heap)
-            self._set.discard(t)
-            yield t
+from gaugeflow.operators.running import keyed_scan
 
 
-def keyed_process(df: DataFrame, key: str, order: list[str], fn: KeyedFunction, schema: StructType | str,
-                  time_col: str) -> DataFrame:
-    """Run ``fn`` over each key's rows in ``order``.
+def counts_and_silences(readings: DataFrame, delay_ms: int = 5000) -> DataFrame:
+    """Rows ``id, kind, at, count`` for every reading, and for every silence after one.
 
-    ``time_col`` is the processing clock; rows reach ``fn`` with it as integer epoch
-    microseconds in ``clock_us``, and timers are kept in the same unit.
+    A ``reading`` row has the arrival time and the sensor's readings so far. A ``timer`` row says that
+    the sensor was silent for ``delay_ms`` after a reading (by the millisecond), or that its readings end.
     """
-    ship_package()
-    ordered = (df.withColumn("clock_us", F.unix_micros(F.col(time_col)))
-               .repartition(key).sortWithinPartitions(key, *order))
-
-    def run(batches):
-        cur = None
-        state: dict = {}
-        timers = Timers()
-        out: list[dict] = []
-        for pdf in batches:
-            cols = list(pdf.columns)
-            for values in zip(*(pdf[c].tolist() for c in cols)):
-                row = dict(zip(cols, values))
-                k = row[key]
-                if k != cur:
-                    if cur is not None:
-                        for t in timers.due(None):
-                            out.extend(fn.on_timer(cur, t, state, timers))
-                    cur, state, timers = k, fn.open(k), Timers()
-                for t in timers.due(row["clock_us"]):
-                    out.extend(fn.on_timer(k, t, state, timers))
-                out.extend(fn.process(k, row, state, timers))
-            if out:
-                yield pd.DataFrame(out)
-                out = []
-        if cur is not None:
-            for t in timers.due(None):
-                out.extend(fn.on_timer(cur, t, state, timers))
-        if out:
-            yield pd.DataFrame(out)
-
-    return ordered.mapInPandas(run, schema)
-
-
-class CountWithSilenceTimer(KeyedFunction):
-    """Example user logic: a running count per sensor and a timer ``delay_us`` after each reading.
-
-    Each reading emits ``('reading', arrival, count so far)``; each timer that comes due
-    before the sensor's next reading (or at the end) emits ``('timer', due time, count)``,
-    i.e. the sensor stayed silent for the delay. Timers at the same millisecond collapse.
-    """
-
-    def __init__(self, delay_us: int = 5_000_000):
-        self.delay_us = delay_us
-
-    def open(self, key) -> dict:
-        return {"n": 0, "last": None}
-
-    def process(self, key, row, state, timers):
-        state["n"] += 1
-        at_ms = row["clock_us"] - row["clock_us"] % 1000
-        timers.register(at_ms + self.delay_us)
-        state["last"] = at_ms
-        return [{"id": key, "kind": "reading", "at_us": row["clock_us"], "count": state["n"]}]
-
-    def on_timer(self, key, when, state, timers):
-        if state["last"] is not None and when < state["last"] + self.delay_us:
-            return []
-        return [{"id": key, "kind": "timer", "at_us": when, "count": state["n"]}]
-
-
-KEYED_OUTPUT = "id string, kind string, at_us bigint, count bigint"
+    due = F.timestamp_millis(F.unix_millis("arrival_ts") + delay_ms)
+    scanned = keyed_scan(readings, {"before": ("count", F.lit(1)), "due": ("max", due)}, inclusive=False)
+    counted = scanned.select("id", F.lit("reading").alias("kind"), F.col("arrival_ts").alias("at"),
+                             (F.col("before") + 1).alias("count"))
+    silent = scanned.where("due <= arrival_ts").select(
+        "id", F.lit("timer").alias("kind"), F.col("due").alias("at"), F.col("before").alias("count"))
+    final = readings.groupBy("id").agg(F.lit("timer").alias("kind"), F.max(due).alias("at"),
+                                       F.count("*").alias("count"))
+    return counted.union(silent).union(final)

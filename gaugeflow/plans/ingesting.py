@@ -97,11 +97,8 @@ def delayed_followup(spark: SparkSession, root: str, delay_ms: int = 5000) -> Da
 
 
 def keyed_process(spark: SparkSession, root: str) -> DataFrame:
-    """A user function per sensor in arrival order: running count plus a 5-second silence timer."""
-    r = inputs.readings(spark, root).select("id", *ARRIVAL_ORDER)
-    out = process.keyed_process(r, "id", ARRIVAL_ORDER, process.CountWithSilenceTimer(5_000_000),
-                                process.KEYED_OUTPUT, "arrival_ts")
-    return out.select("id", "kind", F.timestamp_micros("at_us").alias("at"), "count")
+    """Each sensor's running count, with a notice whenever it stayed silent for 5 seconds."""
+    return process.counts_and_silences(inputs.readings(spark, root).select("id", *ARRIVAL_ORDER), 5000)
 
 
 # Reference SQL (DuckDB) of each job above.
@@ -131,3 +128,13 @@ WAREHOUSE_SCAN_SQL = "SELECT id, ts, vc FROM sensor_dim"
 DELAYED_FOLLOWUP_SQL = with_readings("""
 SELECT DISTINCT id, make_timestamp((epoch_us(arrival_ts) // 1000) * 1000 + 5000000) AS fire_ts FROM R
 """)
+
+KEYED_PROCESS_SQL = with_readings(f"""
+, O AS (
+  SELECT id, arrival_ts, row_number() OVER w AS n, lead(arrival_ts) OVER w AS next_ts,
+         make_timestamp((epoch_us(arrival_ts) // 1000 + 5000) * 1000) AS due
+  FROM R WINDOW w AS (PARTITION BY id ORDER BY {ARRIVAL})
+)
+SELECT id, 'reading' AS kind, arrival_ts AS at, n AS count FROM O
+UNION ALL SELECT id, 'timer', due, n FROM O WHERE next_ts IS NULL OR due <= next_ts
+""")

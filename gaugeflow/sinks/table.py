@@ -1,12 +1,15 @@
 """Tables written by micro-batches, safe to replay, on shared storage.
 
-Each batch owns one folder, ``batch=<id>``. It is written elsewhere and renamed when complete,
-so a folder that exists is whole: a batch that runs again after a restart (with the same id)
-finds its folder and adds nothing, and an attempt cut short leaves only files that readers skip.
+Each batch owns one folder, ``stream=<id>/batch=<number>``. It is written elsewhere and renamed when
+complete, so a folder that exists is whole: a batch that runs again after a restart (with the same
+number) finds its folder and adds nothing, and an attempt cut short leaves only files that readers
+skip. The stream's id comes from its checkpoint, so several streams can write to one table, and so can
+a stream that starts again with a new checkpoint.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from functools import reduce
 
@@ -16,6 +19,25 @@ from pyspark.sql import functions as F
 from gaugeflow.sources.topics import RECORD_ID
 
 BATCH = "batch"
+BATCH_COLUMNS = f"stream string, {BATCH} bigint"
+
+
+class Batch(int):
+    """The number of a micro-batch, with the id of its stream. A plain number belongs to no stream."""
+
+    stream = "none"
+
+    @classmethod
+    def of(cls, spark: SparkSession, checkpoint: str, number: int) -> Batch:
+        """A batch of the stream that keeps its progress in ``checkpoint``."""
+        batch = cls(number)
+        batch.stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        return batch
+
+    @staticmethod
+    def folder(number: int) -> str:
+        """Where the batch is kept in each table."""
+        return f"stream={getattr(number, 'stream', Batch.stream)}/{BATCH}={int(number)}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -26,20 +48,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def append_batch(df: DataFrame, path: str, batch_id: int, kind: str = "parquet") -> None:
     """Add a micro-batch to an append-only table, unless it is there already."""
     spark = df.sparkSession
-    target = f"{path}/{BATCH}={batch_id}"
+    target = f"{path}/{Batch.folder(batch_id)}"
     if _exists(spark, target):
         return
     attempt = f"{path}/_attempts/{uuid.uuid4().hex}"
     df.write.format(kind).save(attempt)
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     files = place(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(place(target).getParent())
     if not files.rename(place(attempt), place(target)):
         raise OSError(f"cannot publish {target}")
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batches of a table, with the number of each row's ``batch``. Empty before the first."""
-    schema = f"{schema}, {BATCH} bigint"
+    """All batches of a table, with each row's ``stream`` and ``batch``. Empty before the first."""
+    schema = f"{schema}, {BATCH_COLUMNS}"
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
@@ -47,7 +70,7 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def table_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of a table as a stream, each once, as batches are added."""
-    return spark.readStream.schema(f"{schema}, {BATCH} bigint").parquet(path).drop(BATCH)
+    return spark.readStream.schema(f"{schema}, {BATCH_COLUMNS}").parquet(path).drop("stream", BATCH)
 
 
 def without_stored(records: DataFrame, stored: list[DataFrame]) -> DataFrame:

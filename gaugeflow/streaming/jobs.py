@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.operators import lateness, windows
 from gaugeflow.sinks import formats
-from gaugeflow.sinks.table import KeyedTable, append_batch, read_table, table_stream, without_stored
+from gaugeflow.sinks.table import Batch, KeyedTable, append_batch, read_table, table_stream, without_stored
 from gaugeflow.sources import parsing
 from gaugeflow.sources.topics import arrival_struct
 
@@ -44,9 +44,12 @@ def readings_stream(spark: SparkSession, readings_path: str) -> DataFrame:
     return table_stream(spark, readings_path, READING_SCHEMA)
 
 
-def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
-           trigger: dict | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+def start_job(stream: DataFrame, write: Callable[[DataFrame, Batch], None], checkpoint: str,
+              trigger: dict | None = None) -> StreamingQuery:
+    def write_own(batch: DataFrame, number: int) -> None:
+        write(batch, Batch.of(batch.sparkSession, checkpoint, number))
+
+    writer = stream.writeStream.foreachBatch(write_own).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -60,7 +63,8 @@ def ingest_topic(records: DataFrame, parse: Callable[[DataFrame], DataFrame], co
     def write(batch: DataFrame, batch_id: int) -> None:
         ids = "kafka_partition int, kafka_offset bigint"
         # What an unfinished run of this very batch stored doesn't count as known.
-        stored = [read_table(batch.sparkSession, path, ids).where(F.col("batch") != batch_id)
+        others = (F.col("stream") != batch_id.stream) | (F.col("batch") != int(batch_id))
+        stored = [read_table(batch.sparkSession, path, ids).where(others)
                   for path in (good_path, quarantine_path)]
         fresh = parse(without_stored(batch, stored)).persist()
         good, bad = parsing.split_valid(fresh, columns)
@@ -68,7 +72,7 @@ def ingest_topic(records: DataFrame, parse: Callable[[DataFrame], DataFrame], co
         append_batch(bad, quarantine_path, batch_id)
         fresh.unpersist()
 
-    return _start(records, write, checkpoint, trigger)
+    return start_job(records, write, checkpoint, trigger)
 
 
 def ingest_readings(records: DataFrame, readings_path: str, quarantine_path: str, checkpoint: str,
@@ -103,7 +107,7 @@ def cdc_limit_table(change_stream: DataFrame, table: KeyedTable, reject_path: st
         change = F.struct("change_seq", "op", F.col("after_vc").alias("vc"))
         table.apply(good.groupBy("id").agg(F.max(change).alias("change")), batch_id)
 
-    return _start(change_stream, write, checkpoint, trigger)
+    return start_job(change_stream, write, checkpoint, trigger)
 
 
 def live_limits(table: KeyedTable, spark: SparkSession) -> DataFrame:
@@ -126,7 +130,7 @@ def warehouse_load(readings: DataFrame, table_path: str, checkpoint: str, retrie
                 if attempt == retries:
                     raise
 
-    return _start(readings, write, checkpoint, trigger)
+    return start_job(readings, write, checkpoint, trigger)
 
 
 def read_warehouse(spark: SparkSession, table_path: str) -> DataFrame:
@@ -152,7 +156,7 @@ def event_time_window_to_topic(readings: DataFrame, topic_path: str, checkpoint:
     def write(batch: DataFrame, batch_id: int) -> None:
         append_batch(formats.to_json_value(batch, ["id", "window_start", "window_end", "vc"]), topic_path, batch_id)
 
-    return _start(sums, write, checkpoint, trigger)
+    return start_job(sums, write, checkpoint, trigger)
 
 
 def late_safe_table(path: str, merge: str = "sum") -> KeyedTable:
@@ -175,7 +179,7 @@ def late_safe_windows(readings: DataFrame, table: KeyedTable, checkpoint: str,
             F.date_format(parsing.epoch_ms_to_time(F.col("start") + add), lateness.TIME_FORMAT).alias(name)
             for name, add in (("stt", 0), ("edt", 10_000)))), batch_id)
 
-    return _start(readings, write, checkpoint, trigger)
+    return start_job(readings, write, checkpoint, trigger)
 
 
 def maxima_table(path: str) -> KeyedTable:
@@ -194,7 +198,7 @@ def route_and_store(readings: DataFrame, low_topic_path: str, table: KeyedTable,
         high = batch.where(F.col("vc") >= limit)
         table.apply(high.groupBy("id").agg(F.min(first).alias("first"), F.max("vc").alias("vc")), batch_id)
 
-    return _start(readings, write, checkpoint, trigger)
+    return start_job(readings, write, checkpoint, trigger)
 
 
 def stored_maxima(table: KeyedTable, spark: SparkSession) -> DataFrame:
@@ -217,7 +221,7 @@ def route_outputs(readings: DataFrame, route: Callable[[DataFrame], DataFrame],
                      topic_path, batch_id)
         routed.unpersist()
 
-    return _start(readings, write, checkpoint, trigger)
+    return start_job(readings, write, checkpoint, trigger)
 
 
 def window_table(path: str) -> KeyedTable:
@@ -232,7 +236,7 @@ def window_max_to_table(readings: DataFrame, table: KeyedTable, checkpoint: str,
         found = windows.window_reduce(batch, "arrival_ts", "10 seconds", "max", "max")
         table.apply(windows.with_text_bounds(found), batch_id)
 
-    return _start(readings, write, checkpoint, trigger)
+    return start_job(readings, write, checkpoint, trigger)
 
 
 def followup_table(path: str) -> KeyedTable:
@@ -251,7 +255,7 @@ def schedule_followups(readings: DataFrame, table: KeyedTable, checkpoint: str,
         due = F.timestamp_millis(F.unix_millis("arrival_ts") + delay_ms)
         table.apply(batch.groupBy("id", due.alias("fire_ts")).agg(F.count("*").alias("readings")), batch_id)
 
-    return _start(readings, write, checkpoint, trigger)
+    return start_job(readings, write, checkpoint, trigger)
 
 
 def refreshing_lookup(stream: DataFrame, load_dim: Callable[[SparkSession], DataFrame], key: str, out_path: str,
@@ -271,4 +275,4 @@ def refreshing_lookup(stream: DataFrame, load_dim: Callable[[SparkSession], Data
             cache["dim"], cache["at"] = load_dim(batch.sparkSession).persist(), now
         append_batch(batch.join(cache["dim"], key, "inner"), out_path, batch_id)
 
-    return _start(stream, write, checkpoint, trigger)
+    return start_job(stream, write, checkpoint, trigger)

@@ -212,10 +212,8 @@ def test_udf_upper_and_udaf(spark, r31):
 def test_keyed_process_timers(spark):
     from gaugeflow.operators import process
     r = parsing.readings(records(spark, [(0, 1, 0, "a,0,1.0"), (0, 2, 1, "a,1000,1.0"), (0, 3, 10, "a,10000,1.0")]))
-    out = process.keyed_process(r.select("id", "arrival_ts", "kafka_partition", "kafka_offset"), "id",
-                                ["arrival_ts", "kafka_partition", "kafka_offset"],
-                                process.CountWithSilenceTimer(5_000_000), process.KEYED_OUTPUT, "arrival_ts")
-    got = sorted((r.at_us, r.kind, r["count"]) for r in out.collect())
+    out = process.counts_and_silences(r, 5000)
+    got = sorted((r.at_us, r.kind, r["count"]) for r in out.withColumn("at_us", F.unix_micros("at")).collect())
     # The timer set by the first reading is superseded by the second; the others fire.
     assert got == [(0, "reading", 1), (1_000_000, "reading", 2), (6_000_000, "timer", 2),
                    (10_000_000, "reading", 3), (15_000_000, "timer", 3)]

@@ -13,7 +13,7 @@ JOBS = [(m, n) for m in (ingesting, joining, late_data, monitoring, per_sensor,
         for n in dir(m) if callable(getattr(m, n)) and not n.startswith("_")
         and getattr(getattr(m, n), "__module__", "") == m.__name__ and n.upper() + "_SQL" in dir(m)]
 # Jobs whose logic needs Python, always Arrow-batched.
-ARROW_JOBS = {"running_top3", "udaf_mean_per_sensor", "keyed_process"}
+ARROW_JOBS = {"running_top3", "udaf_mean_per_sensor"}
 
 
 def plan_of(df) -> str:

@@ -203,7 +203,7 @@ def test_replayed_batches_change_no_table(spark, scratch_dir):
         for batch_id in (0, 0, 1, 2, 2):
             table.apply(rows[batch_id], batch_id)
         # A batch without its marker of success, and an attempt that was cut short.
-        os.remove(os.path.join(table.path, "batch=2", "_SUCCESS"))
+        os.remove(os.path.join(table.path, "stream=none", "batch=2", "_SUCCESS"))
         rows[2].write.parquet(os.path.join(table.path, "_attempts", "unfinished"))
         table.apply(rows[2], 2)
         assert {r.id: r.vc for r in table.read(spark).collect()} == {"a": a, "b": 2.0, "c": 8.0}
