@@ -22,6 +22,7 @@ from gaugeflow.llm.main_text import main_text_of, main_texts
 from gaugeflow.llm.near_duplicates import near_duplicates
 from gaugeflow.llm.packing import pack_pieces, token_pieces
 from gaugeflow.llm.quality import BASE, STANDARD, ablation, ledger, passes
+from gaugeflow.llm import repeated_lines
 from gaugeflow.llm.repeated_lines import without_repeated_lines
 from gaugeflow.llm.repeated_spans import COVER, PERIOD, without_repeated_spans
 from gaugeflow.llm.token_counts import token_counts
@@ -256,3 +257,36 @@ def test_short_benchmark_items_are_found(spark):
     found = {r["doc_id"]: [tuple(h) for h in r["hits"]]
              for r in benchmark_hits(frame, items, keep=("doc_id",)).collect()}
     assert found == {1: [(7, 0)], 2: []}
+
+
+def edited(rng: random.Random, line: str) -> str:
+    """One or two small edits: letters changed, swapped or taken out, a word added or taken out, blanks moved."""
+    words = line.split()
+    if rng.random() < 0.3:
+        k = rng.randrange(len(words))
+        return " ".join(rng.choice((words[:k] + words[k + 1:], words[:k] + ["new"] + words[k:],
+                                    words[:k] + ["".join(words[k:k + 2])] + words[k + 2:])))
+    for _ in range(rng.choice((1, 2))):
+        k = rng.randrange(len(words))
+        at = rng.randrange(len(words[k]))
+        words[k] = words[k][:at] + rng.choice(("x", "xy", words[k][at:at + 1] * 2)) + words[k][at + 1:]
+    return " ".join(words)
+
+
+def test_lines_within_the_edit_bound_are_found(spark):
+    """Recall against brute force: every copy is close to its original, so all of them should go."""
+    rng = random.Random(12)
+    lines = [prose(500 + k, rng.randint(8, 60)) for k in range(400)]
+    copies = [(1000 + k, edited(rng, line), "") for k, line in enumerate(lines)]
+    frame = spark.createDataFrame([(k, x, "") for k, x in enumerate(lines)] + copies, SCHEMA)
+    removed = {r["doc_id"] for r in without_repeated_lines(frame).where("n_removed > 0").collect()}
+    assert min(removed) >= 1000 and len(removed) >= 0.95 * len(copies)
+
+
+def test_common_lines_and_keys_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "SAMPLED", 1)
+    line = prose(77, 30)
+    rows = [(k, "same for all", "") for k in range(300)] + [
+        (1000 + k, f"{line} {WORDS[k % 70]}{k}", "") for k in range(300)]
+    found = without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).where("n_removed = 0").collect()
+    assert {r["doc_id"] for r in found} == {0, 1000}
