@@ -125,14 +125,16 @@ def fold(doc_id: str, folds: int) -> F.Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of the labelled documents outside the held-out fold.
+def labelled_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``sample`` labelled ids outside the held-out fold.
 
-    Of differing labels for one document the toxic one counts.
+    The ids are picked by a hash, before any text is read, so no text is shuffled. Of differing labels for
+    one document the toxic one counts.
     """
     labels = (labels.where((fold("doc_id", 5) != 0) & F.col("toxic").isNotNull())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
