@@ -101,9 +101,13 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> list[Machine]:
     machine is fitted by its own task.
     """
     ship(labelled.sparkSession)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    known = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("text", "lang")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
+    known = labelled.where("lang is not null and text rlike '\\\\p{L}'").select(
+        "text", "lang", F.xxhash64("text").alias("hash"))
+    # Hashes decide first, so only the chosen texts leave their task.
+    order = Window.partitionBy("lang").orderBy("hash")
+    ranked = known.select("lang", "hash").distinct().withColumn("place", F.row_number().over(order))
+    last = ranked.where(F.col("place") <= sample).groupBy("lang").agg(F.max("hash").alias("last"))
+    chosen = known.join(last, "lang").where("hash <= last").dropDuplicates(["lang", "hash"])
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
