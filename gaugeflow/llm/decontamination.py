@@ -21,6 +21,8 @@ from gaugeflow.llm.shipping import ship
 
 #: An item may differ by one character in so many. Its pieces are about as long.
 CHARS_PER_EDIT = 24
+#: Shorter items are reported, but a document is not contaminated by them alone: many texts say "yes".
+LEAST_CHARS = 40
 #: Characters of benchmark items that are searched for at once. More items take more passes.
 BLOCK_CHARS = 20_000_000
 
@@ -132,7 +134,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                    ) -> DataFrame:
     """Columns ``keep`` of each row with ``hits``: the items in its whole text, and their edits.
 
-    ``hits`` is an array of ``item_id, edits``, in the order of item ids, and empty for clean,
+    ``hits`` is an array of ``item_id, edits, chars`` (the item's length), in the order of item ids, and empty for clean,
     empty and null texts. Texts are compared by their words in lower case. An item may differ by
     one character in 24; short items must occur unchanged. A hit of a very short item may be chance,
     which callers can weigh by the item's length.
@@ -140,7 +142,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     spark = docs.sparkSession
     ship(spark)
     kind = benchmark.schema[item_id].dataType.simpleString()
-    hits = f"array<struct<item_id:{kind},edits:int>>"
+    hits = f"array<struct<item_id:{kind},edits:int,chars:int>>"
     rows = docs.select(F.col(text).alias("_text"), *keep,
                        F.expr(f"cast(array() as {hits})").alias("hits"))
     for block in item_blocks(benchmark, item_id, item_text):
@@ -151,7 +153,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text",
             for batch in batches:
                 found = []
                 for content, before in zip(batch.column(0), batch.column("hits")):
-                    new = [{"item_id": shared.value[k].item_id, "edits": edits}
+                    new = [{"item_id": shared.value[k].item_id, "edits": edits,
+                            "chars": len(shared.value[k].text) - 2}
                            for k, edits in finder(content.as_py()).items()]
                     found.append(before.as_py() + new)
                 yield pa.RecordBatch.from_arrays(
@@ -162,9 +165,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     return rows.select(*keep, F.array_sort("hits").alias("hits"))
 
 
+def contaminated(hits: str = "hits") -> F.Column:
+    """Whether any hit is of an item of at least ``LEAST_CHARS`` characters."""
+    return F.exists(hits, lambda hit: hit["chars"] >= LEAST_CHARS)
+
+
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, whether it holds benchmark items, and which."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = benchmark_hits(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), keep=("doc_id",))
-    return found.select("doc_id", (F.size("hits") > 0).alias("contaminated"),
+    return found.select("doc_id", contaminated().alias("contaminated"),
                         F.col("hits.item_id").alias("item_ids"), F.col("hits.edits").alias("edits"))

@@ -8,6 +8,7 @@ that they fill exactly.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -30,23 +31,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._forget()
         vocabulary = Vocabulary(path)
-        words = vocabulary.model["vocab"] | vocabulary.special
-        self._final = np.zeros(max(words.values()) + 1, dtype=bool)
-        self._final[[n for word, n in words.items() if word.endswith("</w>")]] = True
-        self._final[list(vocabulary.special.values())] = True
         self._pretokens = Pretokens(vocabulary.special, self._learn, self._forget)
 
     def _forget(self) -> None:
         self._ids, self._starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, new: list[str]) -> None:
-        # Spaces keep pre-tokens apart and give no tokens; a word's last token tells where it ends.
-        runs = [" ".join(new[k:k + 500]) for k in range(0, len(new), 500)]
-        ids = [np.array(x.ids, np.uint32)
-               for x in self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
-        ends = np.flatnonzero(self._final[np.concatenate(ids)]) + 1
-        self._starts = np.concatenate([self._starts, ends + len(self._ids)])
-        self._ids = np.concatenate([self._ids, *ids])
+        ids = [x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        ends = np.cumsum(list(map(len, ids))) + len(self._ids)
+        self._starts = np.concatenate([self._starts, ends])
+        self._ids = np.concatenate([self._ids, np.fromiter(itertools.chain.from_iterable(ids), np.uint32)])
 
     def __call__(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text."""

@@ -16,7 +16,6 @@ import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import regex
 
 #: Characters split at a time (a longer text is still taken whole), and distinct pre-tokens
 #: that a worker remembers before it starts afresh.
@@ -24,6 +23,9 @@ SLICE_CHARS = 1 << 20
 REMEMBERED = 1_500_000
 
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)
+# Letters outside common scripts, and marks that combine: there the library follows another version of
+# Unicode than Python. Its own functions are right everywhere, but much slower.
+_RARE = re.compile("[^\\x00-\u02ff\u0370-\u0482\u048a-\u052f\u2000-\u206f\u3000-\u3029\u3041-\u3096\u4e00-\u9fff\uac00-\ud7a3]")
 
 
 class Vocabulary:
@@ -43,13 +45,14 @@ def default_vocabulary() -> str:
 
 @functools.cache
 def _classes() -> np.ndarray:
-    """The class of every code point."""
+    """The class of every code point, as the tokenizer library's own patterns have it."""
+    from tokenizers import Regex
+    from tokenizers.pre_tokenizers import Split
     every = "".join(map(chr, [*range(0xD800), *[0] * 0x800, *range(0xE000, 0x110000)]))
     classes = np.full(0x110000, _OTHER, dtype=np.uint8)
-    for pattern, kind in ((r"\p{L}+", _LETTER), (r"\p{N}+", _DIGIT),
-                          (r"\p{White_Space}+", _SPACE)):
-        for run in regex.finditer(pattern, every):
-            classes[run.start():run.end()] = kind
+    for pattern, kind in ((r"\p{L}+", _LETTER), (r"\p{N}+", _DIGIT), (r"\s+", _SPACE)):
+        for _, (first, last) in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(every):
+            classes[first:last] = kind
     return classes
 
 
@@ -148,10 +151,14 @@ class Pretokens:
 
 
 def _normal(text: str) -> str:
-    if not text.isascii():
-        # A capital sigma becomes a plain small one, also at the end of a word.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-    return text.lower()
+    """The text composed and in lower case, as the tokenizer library does it."""
+    if text.isascii():
+        return text.lower()
+    if _RARE.search(text):
+        from tokenizers.normalizers import NFC, Lowercase
+        return Lowercase().normalize_str(NFC().normalize_str(text))
+    # A capital sigma becomes a plain small one, also at the end of a word.
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
 def hash_of_special(token: str) -> np.uint64:

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_duplicates
-from gaugeflow.llm.decontamination import benchmark_hits, edit_end
+from gaugeflow.llm.decontamination import benchmark_hits, contaminated, edit_end
 from gaugeflow.llm.languages import fit_languages, predicted_languages
 from gaugeflow.llm.main_text import main_text_of, main_texts
 from gaugeflow.llm.near_duplicates import near_duplicates
-from gaugeflow.llm.packing import pack_pieces, token_pieces
+from gaugeflow.llm.packing import Encoder, pack_pieces, token_pieces
 from gaugeflow.llm.quality import BASE, STANDARD, ablation, ledger, passes
 from gaugeflow.llm import repeated_lines
 from gaugeflow.llm.repeated_lines import without_repeated_lines
 from gaugeflow.llm.repeated_spans import COVER, PERIOD, without_repeated_spans
-from gaugeflow.llm.token_counts import token_counts
+from gaugeflow.llm.token_counts import TokenCounter, token_counts
 from gaugeflow.llm.toxicity import fit_toxicity, toxicity_scores
 from gaugeflow.llm.vocabulary import default_vocabulary
 
@@ -256,7 +256,26 @@ def test_short_benchmark_items_are_found(spark):
     items = spark.createDataFrame([(7, "What is pi?"), (8, "?")], "item_id long, text string")
     found = {r["doc_id"]: [tuple(h) for h in r["hits"]]
              for r in benchmark_hits(frame, items, keep=("doc_id",)).collect()}
-    assert found == {1: [(7, 0)], 2: []}
+    assert found == {1: [(7, 0, 10)], 2: []}
+
+
+def test_short_benchmark_items_drop_no_document(spark):
+    item = prose(31, 30)
+    items = spark.createDataFrame([(1, "Yes"), (2, item)], "item_id long, text string")
+    frame = spark.createDataFrame([(1, "She said yes.", ""), (2, f"yes, {item}", "")], SCHEMA)
+    rows = benchmark_hits(frame, items, keep=("doc_id",)).withColumn("leaked", contaminated()).collect()
+    assert {r["doc_id"]: (len(r["hits"]), r["leaked"]) for r in rows} == {1: (1, False), 2: (2, True)}
+
+
+def test_ids_stay_right_after_rare_letters(spark):
+    rng, library = random.Random(8), Tokenizer.from_file(default_vocabulary())
+    texts = ["\U00018f5c", "the river rises qwx"] + ["".join(
+        chr(rng.choice((rng.randint(32, 0xD7FF), rng.randint(0xE000, 0x323AF)))) + rng.choice(("", "", " a", "'s"))
+        for _ in range(12)) for _ in range(3000)] + ["the river rises again"]
+    encoder, counter = Encoder(default_vocabulary()), TokenCounter(default_vocabulary())
+    expected = [x.ids for x in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in encoder(texts)] == expected
+    assert counter(texts).tolist() == list(map(len, expected))
 
 
 def edited(rng: random.Random, line: str) -> str:
