@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.decontamination import benchmark_hits
+from gaugeflow.llm.decontamination import benchmark_hits, contaminated
 from gaugeflow.llm.near_duplicates import near_duplicates
 from gaugeflow.llm.packing import pack_pieces, token_pieces
 from gaugeflow.llm.repeated_lines import without_repeated_lines
@@ -40,16 +40,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     # Ids may be missing or repeated, so the text is part of a row's key. Missing ids come last.
     key = F.struct(F.col("doc_id").isNull().alias("missing"),
                    F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
-    keyed = docs.withColumn("_key", key)
-    kept = near_duplicates(keyed, doc_id="_key").where("kept").select(F.col("doc_id").alias("_key"))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    kept = near_duplicates(keyed.select("key", "row.text"), doc_id="key").where("kept")
+    one = keyed.join(kept.select(F.col("doc_id").alias("key")), "key", "left_semi").dropDuplicates(["key"])
+    return one.select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item, very short ones aside."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = benchmark_hits(docs, benchmark, keep=tuple(docs.columns))
-    return found.where(F.size("hits") == 0).select(docs.columns)
+    return found.where(~contaminated()).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
