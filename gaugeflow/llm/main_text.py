@@ -21,7 +21,7 @@ from gaugeflow.llm.shipping import ship
 
 #: Elements that never hold main text.
 ASIDE = frozenset(
-    "head title script style noscript template nav footer aside form button select option textarea"
+    "head title script style noscript template nav footer aside button select option textarea"
     " iframe object svg canvas audio video dialog menu".split())
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset(
@@ -34,29 +34,74 @@ FURNITURE = re.compile(
     r"|contentinfo|cookies?|consent|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
     r"|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*"
     r"|subscribe|widget)(?![a-z])")
+#: Furniture names and forms may also stand on a wrapper of the whole page. Such an element counts as a wrapper
+#: if it holds this share of the page's text, or the smaller one with the main heading or the first article.
+WRAPPER, TITLED_WRAPPER = 0.8, 0.5
+REPLIES = re.compile(r"(?<![a-z])(?:comments?|comment-?list|disqus|replies)(?![a-z])")
 #: Elements whose end tag may be missing, and what ends them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+ENDERS = frozenset().union(*ENDED_BY.values())
+#: Elements inside so many others count as part of the innermost, as in browsers.
+DEEPEST = 512
 HOLDERS = frozenset("ul ol dl table article section main body".split())
 
 #: A path is content from this share of the best score; a container's score fades this much
 #: with each level below it; a punctuation mark counts as so many characters.
 SHARE, FADE, MARK = 0.15, 0.8, 10
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE)
+_MARKUP = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)|<!--|<[!?]")
+_STOP = re.compile("[>\"']")
+_RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE) for tag in ("script", "style", "title", "textarea")}
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_NUMBER = re.compile(r"\d+")
 _MARKS = re.compile(r"[.,;:!?…。、，！？]")
 
 
 class Block(NamedTuple):
-    """A run of text with its path of block elements, and how many characters are in links."""
+    """A run of text with its path of block elements, how many characters are in links, and the elements
+    around it that may be furniture."""
 
     path: tuple[str, ...]
     text: str
     linked: int
+    doubtful: tuple[int, ...] = ()
+
+
+class Tag(NamedTuple):
+    """A piece of markup with its place. Without a name it is a comment or the like."""
+
+    start: int
+    end: int
+    closing: bool = False
+    name: str = ""
+    attributes: str = ""
+
+
+def tags_of(page: str) -> Iterator[Tag]:
+    """Markup of a page from start to end, in time that grows with its length however broken it is."""
+    at, last = 0, {quote: page.rfind(quote) for quote in "\"'"}
+    while found := _MARKUP.search(page, at):
+        if not found[2]:
+            mark = "-->" if found[0] == "<!--" else ">"
+            end = page.find(mark, found.end())
+            at = len(page) if end < 0 else end + len(mark)
+            yield Tag(found.start(), at)
+            continue
+        end = found.end()
+        while (stop := _STOP.search(page, end)) and stop[0] != ">":
+            # A quote without a partner is a plain character.
+            alone = stop.start() == last[stop[0]]
+            end = stop.end() if alone else page.index(stop[0], stop.end()) + 1
+        if not stop:
+            return
+        at, name = stop.end(), found[2].lower()
+        if name in _RAW_END and not found[1]:
+            ending = _RAW_END[name].search(page, at)
+            at = ending.end() if ending else len(page)
+            yield Tag(found.start(), at)
+        else:
+            yield Tag(found.start(), at, bool(found[1]), name, page[found.end():stop.start()])
 
 
 class _Page:
@@ -64,7 +109,10 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, str, bool]] = []
+        self._open: list[tuple[str, str, bool, tuple[int, ...], bool]] = []
+        self._doubtful = self._articles = 0
+        self._titled: set[int] = set()
+        self._replies: set[int] = set()
         self._parts: list[str] = []
         self._linked = self._links = 0
 
@@ -76,7 +124,8 @@ class _Page:
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self._parts)).split())
         if text:
-            self.blocks.append(Block(tuple(x[1] for x in self._open), text, self._linked))
+            doubtful = self._open[-1][3] if self._open else ()
+            self.blocks.append(Block(tuple(x[1] for x in self._open), text, self._linked, doubtful))
         self._parts, self._linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -88,22 +137,44 @@ class _Page:
         self.end_block()
         if self._open and self._open[-1][0] == "p":
             self._open.pop()
-        for depth in range(len(self._open) - 1, -1, -1):
+        for depth in range(len(self._open) - 1, -1, -1) if tag in ENDERS else ():
             name = self._open[depth][0]
             if tag in ENDED_BY.get(name, ()):
                 del self._open[depth:]
             if name in HOLDERS:
                 break
-        if tag in VOID:
+        if tag in VOID or len(self._open) >= DEEPEST:
             return
         names = " ".join(filter(None, (x for m in _NAMED.findall(attributes) for x in m))).lower()
-        above = {x[0] for x in self._open}
+        inside = bool(self._open) and self._open[-1][4]
         hidden = (tag in ASIDE or bool(self._open) and self._open[-1][2]
-                  or tag == "header" and not above & {"article", "main"}
-                  or tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(names)))
-        # Sections of one article are judged together, whatever their names.
-        named = names and tag != "section" and not above & {"article", "main"}
-        self._open.append((tag, f"{tag}.{names}" if named else tag, hidden))
+                  or tag == "header" and not inside)
+        doubtful = self._open[-1][3] if self._open else ()
+        if tag == "form" or tag not in ("html", "body", "article", "main") and FURNITURE.search(names):
+            self._doubtful += 1
+            doubtful += (self._doubtful,)
+            if REPLIES.search(names):
+                self._replies.add(self._doubtful)
+        if tag in ("h1", "main") or tag == "article" and not self._articles:
+            self._titled.update(doubtful)
+        self._articles += tag == "article"
+        # Sections of one article are judged together, whatever their names, and so are numbered parts.
+        named = names and tag != "section" and not inside
+        self._open.append((tag, f"{tag}.{_NUMBER.sub('', names)}" if named else tag, hidden, doubtful,
+                           inside or tag in ("article", "main")))
+
+    def without_furniture(self) -> list[Block]:
+        """The blocks outside furniture. Elements that hold most of the page's text are wrappers."""
+        sizes: dict[int, int] = defaultdict(int)
+        for block in self.blocks:
+            for k in block.doubtful:
+                sizes[k] += len(block.text)
+                if k in self._replies:
+                    break
+        total = sum(len(b.text) for b in self.blocks if not self._replies.intersection(b.doubtful))
+        wrappers = {k for k, size in sizes.items() if k not in self._replies - self._titled
+                    and size >= total * (TITLED_WRAPPER if k in self._titled else WRAPPER)}
+        return [b for b in self.blocks if wrappers.issuperset(b.doubtful)]
 
     def end(self, tag: str) -> None:
         if tag in INLINE:
@@ -119,15 +190,14 @@ class _Page:
 def blocks_of(page: str) -> list[Block]:
     """Text blocks of a page outside menus, forms, scripts and the like, in page order."""
     found, at = _Page(), 0
-    for token in _TOKEN.finditer(page):
-        found.text(page[at:token.start()])
-        at = token.end()
-        _, closing, tag, attributes = token.groups()
-        if tag:
-            (found.end(tag.lower()) if closing else found.start(tag.lower(), attributes))
+    for tag in tags_of(page):
+        found.text(page[at:tag.start])
+        at = tag.end
+        if tag.name:
+            (found.end(tag.name) if tag.closing else found.start(tag.name, tag.attributes))
     found.text(page[at:])
     found.end_block()
-    return found.blocks
+    return found.without_furniture()
 
 
 def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:

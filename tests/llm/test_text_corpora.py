@@ -9,6 +9,7 @@ import collections
 import os
 import random
 import re
+import time
 import zlib
 
 import pytest
@@ -309,3 +310,19 @@ def test_common_lines_and_keys_are_dealt_over_tasks(spark, monkeypatch):
         (1000 + k, f"{line} {WORDS[k % 70]}{k}", "") for k in range(300)]
     found = without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).where("n_removed = 0").collect()
     assert {r["doc_id"] for r in found} == {0, 1000}
+
+
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class='post share-enabled'", "form action=/x"])
+def test_wrappers_named_like_furniture_keep_their_article(wrapper):
+    one, two = prose(41, 200), prose(42, 30)
+    page = (f"<body><{wrapper}><div class=p1><p>{one}.</p></div><div class=p2><p>{two}.</p></div>"
+            f"<div class=sidebar><p>{prose(43, 20)}.</p></div></{wrapper.split()[0]}>"
+            f"<div id=comments><p>{prose(44, 500)}.</p></div></body>")
+    assert main_text_of(page) == f"{one}.\n{two}."
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a '", "<a \"", "<!--", "<script>", "<p><div>", "<"])
+def test_broken_pages_take_time_in_proportion(piece):
+    started = time.monotonic()
+    main_text_of(piece * (1_000_000 // len(piece)) + ">")
+    assert time.monotonic() - started < 20
