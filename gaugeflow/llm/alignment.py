@@ -118,7 +118,9 @@ class Aligner:
 
     def _learn(self, words: list[str]) -> None:
         """Align new words, all at once as if they were one text: the end of a word is a common end."""
-        first = [x.ids for x in self._first.encode_batch_fast(words, add_special_tokens=False)]
+        # The library's results take much more memory than their ids, so a few are made at a time.
+        first = [x.ids for some in itertools.batched(words, 2000)
+                 for x in self._first.encode_batch_fast(list(some), add_special_tokens=False)]
         # The library adds the first blank, but not to an empty text.
         second = [x or [self._blank] for x in self._second.encode([w[1:] for w in words], num_threads=1)]
         (a, a_sizes), (b, b_sizes) = (

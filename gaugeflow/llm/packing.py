@@ -37,10 +37,14 @@ class Encoder:
         self._ids, self._starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, new: list[str]) -> None:
-        ids = [x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        ends = np.cumsum(list(map(len, ids))) + len(self._ids)
-        self._starts = np.concatenate([self._starts, ends])
-        self._ids = np.concatenate([self._ids, np.fromiter(itertools.chain.from_iterable(ids), np.uint32)])
+        lengths, found = [], []
+        # The library's results take much more memory than their ids, so a few are made at a time.
+        for some in itertools.batched(new, 2000):
+            ids = [x.ids for x in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            found.append(np.fromiter(itertools.chain.from_iterable(ids), np.uint32))
+        self._starts = np.concatenate([self._starts, np.cumsum(np.concatenate(lengths)) + len(self._ids)])
+        self._ids = np.concatenate([self._ids, *found])
 
     def __call__(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text."""
