@@ -95,13 +95,14 @@ def cdc_threshold(readings: DataFrame, changes: DataFrame, default: float = DEFA
                              F.coalesce(F.col("__cur.v"), F.lit(default)).alias("limit")))
 
 
-def alert_incidents(routed: DataFrame, chunk_ms: int = 600_000) -> DataFrame:
+def alert_incidents(routed: DataFrame, chunk_ms: int = 600_000, keep_arrival: bool = False) -> DataFrame:
     """Unbroken runs of a sensor's alerts in event-time order, one row each.
 
     ``routed`` holds readings with ``route`` and ``arrival_ts``. Each row's number of
     earlier ``main`` readings names its run, and the ``main`` reading that ends a run has
     the same number as the run's alerts, so one aggregate gives every column. A hot
     sensor is counted in chunks of event time and its runs aggregate map-side.
+    ``keep_arrival`` adds the ``arrival_ts`` of an incident's first reading.
     """
     main = F.col("route") == "main"
     order = ["ts", *ARRIVAL_ORDER]
@@ -116,7 +117,7 @@ def alert_incidents(routed: DataFrame, chunk_ms: int = 600_000) -> DataFrame:
             .where("readings > 0")
             .select("first.kafka_partition", "first.kafka_offset", "id", F.col("first.ts").alias("start_ts"),
                     "end_ts", "readings", F.col("peak.vc").alias("peak_vc"), (-F.col("peak.back")).alias("peak_ts"),
-                    "ended"))
+                    "ended", *(["first.arrival_ts"] if keep_arrival else [])))
 
 
 def split_routes(routed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -65,16 +65,20 @@ def _unquote(e: str) -> str:
     return f"""CASE WHEN starts_with({e}, '"') THEN replace({e}[2:-2], '""', '"') ELSE {e} END"""
 
 
+# Valid person records.
+PERSONS_SQL = f"""
+SELECT kafka_partition, kafka_offset, arrival_ts, id, name,
+       CASE WHEN age_txt = '' THEN NULL ELSE TRY_CAST(age_txt AS BIGINT) END AS age
+FROM (SELECT DISTINCT kafka_partition, kafka_offset, arrival_ts,
+             {_unquote(f"regexp_extract(value, {CSV3}, 1)")} AS id,
+             {_unquote(f"regexp_extract(value, {CSV3}, 2)")} AS name,
+             {_unquote(f"regexp_extract(value, {CSV3}, 3)")} AS age_txt
+      FROM person_msgs WHERE regexp_full_match(value, {CSV3}))
+WHERE age_txt = '' OR (regexp_full_match(age_txt, '[+-]?[0-9]+') AND TRY_CAST(age_txt AS BIGINT) IS NOT NULL)
+"""
+
 JOIN_AND_ENRICH_ROWS_SQL = f"""
-WITH P AS (
-  SELECT {_unquote(f"regexp_extract(value, {CSV3}, 1)")} AS id, {_unquote(f"regexp_extract(value, {CSV3}, 2)")} AS name,
-         {_unquote(f"regexp_extract(value, {CSV3}, 3)")} AS age_txt
-  FROM (SELECT DISTINCT kafka_partition, kafka_offset, value FROM person_msgs)
-  WHERE regexp_full_match(value, {CSV3})
-), P2 AS (
-  SELECT id, name, CASE WHEN age_txt = '' THEN NULL ELSE TRY_CAST(age_txt AS BIGINT) END AS age FROM P
-  WHERE age_txt = '' OR (regexp_full_match(age_txt, '[+-]?[0-9]+') AND TRY_CAST(age_txt AS BIGINT) IS NOT NULL)
-), S AS (
+WITH P2 AS ({PERSONS_SQL}), S AS (
   SELECT {_unquote(f"regexp_extract(value, {CSV3}, 1)")} AS id, {_unquote(f"regexp_extract(value, {CSV3}, 2)")} AS cout,
          {_unquote(f"regexp_extract(value, {CSV3}, 3)")} AS score_txt
   FROM (SELECT DISTINCT kafka_partition, kafka_offset, value FROM score_msgs)

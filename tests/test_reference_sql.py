@@ -11,9 +11,10 @@ import os
 import pytest
 
 from compare import assert_same
-from gaugeflow.plans import ingesting, joining, late_data, monitoring, per_sensor, text_jobs, windowing
+from gaugeflow.plans import (control_room, ingesting, joining, late_data, monitoring, per_sensor, text_jobs,
+                             windowing)
 
-MODULES = [ingesting, joining, late_data, monitoring, per_sensor, text_jobs, windowing]
+MODULES = [control_room, ingesting, joining, late_data, monitoring, per_sensor, text_jobs, windowing]
 
 
 def _cases():
@@ -22,7 +23,7 @@ def _cases():
         for attr in dir(mod):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 fn = getattr(mod, attr[:-4].lower(), None)
-                if callable(fn):
+                if callable(fn) and fn.__module__ == mod.__name__:
                     out.append(pytest.param(fn, getattr(mod, attr), id=f"{mod.__name__.split('.')[-1]}.{fn.__name__}"))
     return out
 
