@@ -41,7 +41,7 @@ def batch_rows(function, readings):
     if isinstance(function, TopLevels):
         return topk.running_top_k(readings)
     if isinstance(function, MeanChangelog):
-        return running.running_avg_changelog(readings).withColumn("avg", F.round("avg", 6))
+        return running.running_avg_changelog(readings)
     if function.size == function.slide:
         return count_windows.count_tumbling_max(readings).select("id", ((F.col("block") + 1) * 3).alias("n"), "ts", "vc")
     return count_windows.count_sliding_max(readings)
@@ -60,10 +60,13 @@ def test_streams_equal_batch(spark, readings, scratch_dir, function):
 
     deliver(halves_then_lagging(readings), scratch_dir, start)
     expected = batch_rows(function, readings)
-    found = spark.read.parquet(out).select(expected.columns)
+    found = normalize(spark.read.parquet(out).select(expected.columns).collect())
+    wanted = normalize(expected.collect())
     if isinstance(function, MeanChangelog):
-        found = found.withColumn("avg", F.round("avg", 6))
-    assert normalize(found.collect()) == normalize(expected.collect())
+        # Sums of doubles depend on the order in which they are added.
+        assert [r[-1] for r in found] == pytest.approx([r[-1] for r in wanted], rel=1e-9)
+        found, wanted = ([r[:-1] for r in rows] for rows in (found, wanted))
+    assert found == wanted
 
 
 def test_histogram_stream_equals_batch(spark, readings, scratch_dir):
@@ -83,9 +86,10 @@ def test_histogram_stream_equals_batch(spark, readings, scratch_dir):
 
 
 def test_outages_are_reported_while_they_last(spark, scratch_dir):
-    # Made-up readings: a is silent from second 0 to 1000, b for exactly 5 minutes, then a moment longer.
+    # Made-up readings: a is silent from second 0 to 1000 of an hour, b for exactly 5 minutes, then a moment longer.
     rows = [(0, 1, 0, "a,0,1"), (1, 1, 0, "b,0,1"), (1, 2, 300, "b,0,1"), (1, 3, 600.001, "b,0,1"),
             (1, 4, 601, "b,0,1"), (0, 2, 1000, "a,0,1"), (1, 5, 1001, "b,0,1")]
+    rows = [(partition, offset, 3600 + second, line) for partition, offset, second, line in rows]
     contacts = parsing.readings(records(spark, rows)).persist()
     table = KeyedTable(os.path.join(scratch_dir, "outages"), Outages.output, {"down_to": "max"})
     seen = []
@@ -96,11 +100,12 @@ def test_outages_are_reported_while_they_last(spark, scratch_dir):
         reports = keyed_process_stream(stream, Outages(), patience="1 second")
         return jobs.start_job(reports, table.apply, os.path.join(scratch_dir, "checkpoint"))
 
-    deliver([contacts.where("arrival_ts < '1970-01-01 00:10:01'"), contacts.where("minute(arrival_ts) = 10 "
-             "AND second(arrival_ts) = 1"), contacts.where("minute(arrival_ts) > 10")], scratch_dir, start)
+    second = F.unix_micros("arrival_ts") / 1e6 - 3600
+    deliver([contacts.where(second < 601), contacts.where(second == 601), contacts.where(second > 601)],
+            scratch_dir, start)
     # The stream stopped before the last file: a was still silent then.
     silent = [r for r in seen[1] if r[0] == "a"]
-    assert silent == [("a", "1970-01-01T00:00:00", None)]
+    assert silent == [("a", "1970-01-01T01:00:00", None)]
     expected = outages.silent_stretches(contacts, spark.createDataFrame([], "id string"))
     assert normalize(table.read(spark).collect()) == normalize(expected.collect())
     assert expected.count() == 3
