@@ -29,14 +29,17 @@ def incident_response(spark: SparkSession, root: str) -> DataFrame:
     """
     changes, _ = inputs.changes(spark, root)
     routed = thresholds.cdc_threshold(inputs.readings(spark, root), changes, keep_arrival=True)
-    incidents = thresholds.alert_incidents(routed, keep_arrival=True).select(
-        *ARRIVAL_ORDER, "id", "start_ts", F.bitwise_not("start_ts").alias("back"),
-        F.unix_micros("arrival_ts").alias("at"))
+    back, at = F.bitwise_not("ts").alias("back"), F.unix_micros("arrival_ts").alias("at")
+    incidents = thresholds.alert_incidents(routed, keep_arrival=True).withColumn("ts", F.col("start_ts")).select(
+        *ARRIVAL_ORDER, "id", "start_ts", back, at)
+    # Every incident starts at a reading, so the readings' places include those of all incidents.
+    places = inputs.readings_with_copies(spark, root).select("id", back, at)
     # Counted back from the end of time, the first acknowledgement after a start is the latest one before it.
-    acks = inputs.tags(spark, root).where(pumps.has_tag("alarm_ack")).withColumn("back", F.bitwise_not("ts"))
-    answered = with_latest(incidents, acks, "back", F.col("back"), "ack", pumps.CHUNK_MS)
-    people = parsing.persons(inputs.topic(spark, root, "person_msgs")).withColumn("at", F.unix_micros("arrival_ts"))
-    staffed = with_latest(answered, people, "at", F.struct(*ARRIVAL_ORDER, "name"), "person", pumps.CHUNK_MS * 1000)
+    acks = inputs.tags(spark, root).where(pumps.has_tag("alarm_ack")).withColumn("back", back)
+    answered = with_latest(incidents, acks, "back", F.col("back"), "ack", pumps.CHUNK_MS, places)
+    people = parsing.persons(inputs.topic(spark, root, "person_msgs")).withColumn("at", at)
+    staffed = with_latest(answered, people, "at", F.struct(*ARRIVAL_ORDER, "name"), "person", pumps.CHUNK_MS * 1000,
+                          places)
     ack_ts = F.bitwise_not("ack")
     return staffed.select("kafka_partition", "kafka_offset", "id", "start_ts", ack_ts.alias("ack_ts"),
                           F.try_subtract(ack_ts, F.col("start_ts")).alias("response_ms"),

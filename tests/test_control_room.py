@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import normalize
 from conftest import data_root
 from fixtures import records
-from gaugeflow.operators import count_windows, forecast, outages, running, screening, topk
+from gaugeflow.operators import count_windows, forecast, outages, running, screening, topk, windows
 from gaugeflow.plans import control_room, inputs
 from gaugeflow.sinks.table import KeyedTable
 from gaugeflow.sources import parsing
@@ -85,6 +85,23 @@ def test_histogram_stream_equals_batch(spark, readings, scratch_dir):
     assert normalize(spark.read.parquet(out).select(expected.columns).collect()) == normalize(expected.collect())
 
 
+@pytest.mark.parametrize("job", [windows.distinct_per_window, windows.session_max])
+def test_window_streams_equal_batch(spark, readings, scratch_dir, job):
+    # Readings made up for this test move the watermark past all windows.
+    end = parsing.readings(records(spark, [(0, (1 << 40) + k, 4e9 + k * 1e6, "end,0,1.0") for k in (0, 1)]))
+    out = os.path.join(scratch_dir, "out")
+
+    def start(incoming):
+        stream = jobs.record_file_stream(spark, incoming, schema=jobs.READING_SCHEMA)
+        return joining.append_stream(job(stream.withWatermark("arrival_ts", "1 day")), out,
+                                     os.path.join(scratch_dir, "checkpoint"))
+
+    deliver([*halves_then_lagging(readings), end.where("arrival_ts < '2096-10-03'"), end], scratch_dir, start)
+    expected = job(readings)
+    found = spark.read.parquet(out).where("window_start < '2096-01-01'").select(expected.columns)
+    assert normalize(found.collect()) == normalize(expected.collect())
+
+
 def test_outages_are_reported_while_they_last(spark, scratch_dir):
     # Made-up readings: a is silent from second 0 to 1000 of an hour, b for exactly 5 minutes, then a moment longer.
     rows = [(0, 1, 0, "a,0,1"), (1, 1, 0, "b,0,1"), (1, 2, 300, "b,0,1"), (1, 3, 600.001, "b,0,1"),
