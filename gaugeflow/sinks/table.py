@@ -13,7 +13,7 @@ import json
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.sources.topics import RECORD_ID
@@ -53,8 +53,13 @@ def append_batch(df: DataFrame, path: str, batch_id: int, kind: str = "parquet")
         return
     attempt = f"{path}/_attempts/{uuid.uuid4().hex}"
     df.write.format(kind).save(attempt)
+    _publish(spark, attempt, target)
+
+
+def _publish(spark: SparkSession, attempt: str, target: str) -> None:
+    """Give a complete folder its final name."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    files = place(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = place(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files.mkdirs(place(target).getParent())
     if not files.rename(place(attempt), place(target)):
         raise OSError(f"cannot publish {target}")
@@ -93,7 +98,8 @@ class KeyedTable:
 
     ``merge`` names how each other column combines: ``first`` or ``last`` (by batch), ``sum``,
     ``max`` or ``min``. A batch must hold each key at most once. Writing costs what the batch
-    holds, not what the table holds; reading merges the batches with one aggregate.
+    holds, not what the table holds; reading merges the batches with one aggregate. Call
+    :meth:`compact` now and then, so that reading doesn't slow down with the number of batches.
     """
 
     MERGES = {
@@ -111,7 +117,45 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last batch."""
+        _, merged, covered = self._compacted(spark)
+        return self._merge(merged, read_table(spark, self.path, self.schema).where(~_up_to(covered)))
+
+    def compact(self, spark: SparkSession) -> None:
+        """Merge all batches so far into one, which readers take instead of them.
+
+        Streams may go on writing meanwhile. The batches stay where they are, so readers that have begun are
+        not disturbed, and a batch that is replayed is still known. Run one compaction of a table at a time.
+        """
+        number, merged, covered = self._compacted(spark)
+        new = read_table(spark, self.path, self.schema).where(~_up_to(covered))
+        newest = dict(new.groupBy("stream").agg(F.max(BATCH)).collect())
+        if not newest:
+            return
+        attempt = f"{self.path}/_attempts/{uuid.uuid4().hex}"
+        self._merge(merged, new.where(_up_to(newest))).write.parquet(f"{attempt}/rows")
+        spark.createDataFrame(list((covered | newest).items()), BATCH_COLUMNS).write.parquet(f"{attempt}/covered")
+        _publish(spark, attempt, f"{self.path}/_compacted/{number + 1}")
+
+    def _compacted(self, spark: SparkSession) -> tuple[int, DataFrame, dict[str, int]]:
+        """The newest compaction: its number, its rows, and the last batch of each stream that it covers."""
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_compacted")
+        files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        numbers = [int(f.getPath().getName()) for f in files.listStatus(place)] if files.exists(place) else []
+        if not numbers:
+            return 0, spark.createDataFrame([], self.schema), {}
+        folder = f"{self.path}/_compacted/{max(numbers)}"
+        covered = dict(spark.read.schema(BATCH_COLUMNS).parquet(f"{folder}/covered").collect())
+        return max(numbers), spark.read.schema(self.schema).parquet(f"{folder}/rows"), covered
+
+    def _merge(self, merged: DataFrame, batches: DataFrame) -> DataFrame:
+        """One row per key. What was merged before counts as older than all batches."""
         keys = [c for c in self.columns if c not in self.merge]
-        rows = read_table(spark, self.path, self.schema)
+        rows = merged.withColumn(BATCH, F.lit(-1).cast("bigint")).unionByName(batches.drop("stream"))
         return rows.groupBy(keys).agg(*(
             self.MERGES[how](c).alias(c) for c, how in self.merge.items())).select(self.columns)
+
+
+def _up_to(last: dict[str, int]) -> Column:
+    """Whether a row belongs to a stream's batches up to the last one given. Other batches are not opened."""
+    return reduce(lambda a, b: a | b, ((F.col("stream") == stream) & (F.col(BATCH) <= number)
+                                       for stream, number in last.items()), F.lit(False))
