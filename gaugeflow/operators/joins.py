@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.lateness import window_start_ms
 from gaugeflow.sources.parsing import epoch_ms_to_time
 
+#: Rows of one key that meet as many of the other side in one group of a join without a time bound.
+BLOCK_ROWS = 1000
+
 
 def window_join(readings: DataFrame, tags: DataFrame, size_ms: int = 10_000) -> DataFrame:
     """Reading/tag pairs of the same sensor in the same event-time tumbling window."""
@@ -58,10 +61,31 @@ def lookup_join(df: DataFrame, dim: DataFrame, key: str = "id", dim_cols: dict[s
     return df.join(d, key, "inner").select(*df.columns, *dim_cols.values())
 
 
-def regular_join(left: DataFrame, right: DataFrame, key: str = "id") -> DataFrame:
+def regular_join(left: DataFrame, right: DataFrame, key: str = "id", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Inner equi-join with no time bound; every matching pair is a row.
 
-    Many-to-many keys make the output the product of both sides per key; adaptive
-    execution splits a skewed key's partition and replicates the other side.
+    Many-to-many keys make the output the product of both sides per key, so tasks are
+    evened out by pairs, not by input: each side's rows of a key are dealt into blocks of
+    about ``block_rows`` rows, and every two blocks meet in a group of their own. That
+    copies a row once per block of the other side, far less than once per match. Rows are
+    dealt by all their columns; let a unique one be among them if many rows are equal.
     """
-    return left.join(right, key, "inner")
+    if left.isStreaming or right.isStreaming:
+        return left.join(right, key, "inner")
+
+    def blocks(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias(name))
+
+    counts = blocks(left, "__lefts").join(blocks(right, "__rights"), key)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = [key, "__left", "__right"]
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*df.columns), F.col(f"{own}s"))
+        each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}s") - 1))
+        rows = df.join(counts, key).select(*df.columns, block.alias(own), each.alias(other))
+        # A fixed number of tasks, since small inputs can have very many pairs.
+        return rows.repartition(tasks, *cell)
+
+    pairs = dealt(left, "__left", "__right").join(dealt(right, "__right", "__left"), cell, "inner")
+    return pairs.drop("__left", "__right")

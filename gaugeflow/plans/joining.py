@@ -28,15 +28,15 @@ def enrich_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_and_enrich(spark: SparkSession, root: str) -> DataFrame:
-    """Persons joined with scores on sensor id, then looked up in the sensor dimension.
+    """Persons joined with scores on sensor id, with their sensor's row of the dimension.
 
-    ``pt`` is the processing time of the row.
+    The sensor is looked up once per person, not once per pair. ``pt`` is the processing
+    time of the row.
     """
-    people = parsing.persons(inputs.topic(spark, root, "person_msgs")).select("id", "name", "age")
-    marks = parsing.scores(inputs.topic(spark, root, "score_msgs")).select("id", "cout", "score")
-    pairs = joins.regular_join(people, marks, "id")
+    people = parsing.persons(inputs.topic(spark, root, "person_msgs")).drop("arrival_ts")
+    marks = parsing.scores(inputs.topic(spark, root, "score_msgs")).drop("arrival_ts")
     dim = inputs.sensor_dim(spark, root).select("id", "vc")
-    return (joins.lookup_join(pairs, dim, "id")
+    return (joins.regular_join(joins.lookup_join(people, dim, "id"), marks, "id")
             .select("id", "name", "age", "cout", "score", "vc", F.current_timestamp().alias("pt")))
 
 

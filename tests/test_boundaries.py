@@ -233,3 +233,13 @@ def test_approximate_distinct_sensors_are_close(small_root, spark):
     near = windowing.window_distinct_approx(spark, small_root)
     rows = exact.join(near, ["window_start", "window_end"], "full").collect()
     assert rows and all(abs(r.n_approx - r.n) <= 0.05 * r.n for r in rows)
+
+
+def test_pairs_of_one_sensor_are_dealt_over_tasks(spark):
+    left = spark.range(400).select(F.when(F.col("id") < 390, "hub").alias("id"), (F.col("id") % 390).alias("a"))
+    right = spark.range(300).select(F.lit("hub").alias("id"), F.col("id").alias("b"))
+    pairs = joins.regular_join(left, right, "id", block_rows=50)
+    assert pairs.columns == ["id", "a", "b"]
+    assert pairs.count() == pairs.distinct().count() == 390 * 300
+    tasks = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tasks) > 4 and max(tasks) < 390 * 300 / 2
