@@ -33,25 +33,37 @@ def window_start_ms(ts_ms, size_ms: int):
     return ts_ms - F.pmod(ts_ms, F.lit(size_ms))
 
 
-def with_watermark_max(readings: DataFrame, chunk_ms: int = WATERMARK_CHUNK_MS) -> DataFrame:
-    """Add ``M``: the highest ``ts`` among all readings that arrived strictly earlier."""
+def with_watermark_max(readings: DataFrame, chunk_ms: int = WATERMARK_CHUNK_MS,
+                       copies: DataFrame | None = None) -> DataFrame:
+    """Add ``M``: the highest ``ts`` among all readings that arrived strictly earlier.
+
+    ``copies`` are the same readings, possibly with redelivered ones. The maxima of the chunks
+    are taken from them, straight from their scan, so the readings are worked out only once.
+    """
     out = prefix_aggregate(with_chunk(readings, chunk_ms), [], ARRIVAL_ORDER, [CHUNK],
-                           {"M": ("max", F.col("ts"))}, inclusive=False)
+                           {"M": ("max", F.col("ts"))}, inclusive=False,
+                           totals_from=None if copies is None else with_chunk(copies, chunk_ms))
     return out.drop(CHUNK)
 
 
+def with_windows(readings: DataFrame, size_ms: int = 10_000) -> DataFrame:
+    """Add ``wstart_ms`` and ``wend_ms``, the bounds of each reading's window."""
+    ws = window_start_ms(F.col("ts"), size_ms)
+    return readings.withColumn("wstart_ms", ws).withColumn("wend_ms", ws + F.lit(size_ms))
+
+
 def classify_lateness(readings: DataFrame, size_ms: int = 10_000, delay_ms: int = 2000,
                       lateness_ms: int = 2000, chunk_ms: int = WATERMARK_CHUNK_MS,
-                      before: int | None = None) -> DataFrame:
+                      before: int | None = None, copies: DataFrame | None = None) -> DataFrame:
     """Add ``wstart_ms``, ``wend_ms``, ``window_start``, ``window_end``, ``M`` and ``class``.
 
     ``before`` is the highest ``ts`` of readings that arrived earlier and are not among these.
+    ``copies`` are as for :func:`with_watermark_max`.
     """
-    df = with_watermark_max(readings, chunk_ms)
+    df = with_watermark_max(readings, chunk_ms, copies)
     if before is not None:
         df = df.withColumn("M", F.greatest("M", F.lit(before)))
-    ws = window_start_ms(F.col("ts"), size_ms)
-    df = df.withColumn("wstart_ms", ws).withColumn("wend_ms", ws + F.lit(size_ms))
+    df = with_windows(df, size_ms)
     e = F.col("wend_ms")
     cls = (F.when(F.col("M").isNull() | (F.col("M") < e + delay_ms), F.lit("on_time"))
            .when(F.col("M") < e + delay_ms + lateness_ms, F.lit("late_update"))
@@ -131,28 +143,24 @@ def lateness_summary(classified: DataFrame) -> DataFrame:
     return classified.groupBy("id").agg(n("on_time"), n("late_update"), n("too_late"))
 
 
-def watermark_crossings(classified: DataFrame, delay_ms: int, chunk_ms: int = 10_000) -> DataFrame:
+def watermark_crossings(readings: DataFrame, delay_ms: int) -> DataFrame:
     """For each window end ``E``: ``cross_ts``, the arrival time at which the watermark passed it.
 
-    That is the first arrival whose running maximum of ``ts`` (all sensors, inclusive)
-    reaches ``E + delay``. The running maximum only grows, so this is the least arrival
-    among rows whose maximum is at least ``E + delay``: a suffix minimum in value order,
-    computed as a chunked prefix scan over value ranges (no task sees every row).
+    That is the earliest arrival of any reading whose ``ts`` is at least ``E + delay``. So each
+    reading counts for the latest end that it passes, Spark keeps the earliest of these map-side,
+    and only one row per window end is scanned in order. Copies of readings change nothing.
     """
-    steps = (classified.select(F.greatest(F.col("M"), F.col("ts")).alias("v"), "arrival_ts")
-             .where(F.col("M").isNull() | (F.col("ts") > F.col("M")))
-             .select("v", F.lit(0).alias("kind"), "arrival_ts"))
-    ends = (classified.select((F.col("wend_ms") + delay_ms).alias("v")).distinct()
-            .select("v", F.lit(1).alias("kind"), F.lit(None).cast("timestamp").alias("arrival_ts")))
-    tl = (steps.unionByName(ends)
-          .withColumn("negv", -F.col("v"))
-          .withColumn("__vchunk", F.floor(F.col("negv") / chunk_ms).cast("bigint")))
-    out = prefix_aggregate(tl, [], ["negv", "kind", "arrival_ts"], ["__vchunk"],
-                           {"cross_ts": ("min", F.col("arrival_ts"))})
-    return out.where(F.col("kind") == 1).select((F.col("v") - delay_ms).alias("wend_ms"), "cross_ts")
-
-
-def idle_window_close(classified: DataFrame, delay_ms: int = 2000, grace_ms: int = 32_000) -> DataFrame:
+    size = F.col("wend_ms") - F.col("wstart_ms")
+    passed = F.col("ts") - delay_ms
+    marks = F.array(F.struct((passed - F.pmod(passed, size)).alias("wend_ms"), "arrival_ts"),
+                    F.struct("wend_ms", F.lit(None).cast("timestamp").alias("arrival_ts")))
+    ends = readings.select(F.inline(marks)).groupBy("wend_ms").agg(F.min("arrival_ts").alias("arrival_ts"))
+    later = Window.partitionBy().orderBy(F.desc("wend_ms"))
+    return ends.select("wend_ms", F.min("arrival_ts").over(later).alias("cross_ts"))
+
+
+def idle_window_close(classified: DataFrame, delay_ms: int = 2000, grace_ms: int = 32_000,
+                      copies: DataFrame | None = None) -> DataFrame:
     """Window sums that fire on the watermark or on a wall-clock deadline, whichever is first.
 
     The deadline is ``window end - 1 ms + grace`` on the arrival clock, so a window of
@@ -160,30 +168,30 @@ def idle_window_close(classified: DataFrame, delay_ms: int = 2000, grace_ms: int
     count. The first emission (0) carries the on-time readings that arrived by the
     firing; the window's state is kept, so each on-time reading arriving after a
     deadline firing fires it again with the sum so far. Columns: ``id, window_start,
-    window_end, emission, fire_ts, fired_by, vc``.
+    window_end, emission, fire_ts, fired_by, vc``. ``copies`` are the same readings with
+    their windows, possibly with redelivered ones, to find the watermark's crossings in.
     """
     on_time = classified.where(F.col("class") == "on_time")
-    cross = watermark_crossings(classified, delay_ms)
+    cross = watermark_crossings(classified if copies is None else copies, delay_ms)
     deadline = F.timestamp_micros((F.col("wend_ms") - 1 + grace_ms) * 1000)
     w = (on_time.join(cross, "wend_ms", "left")
          .withColumn("deadline", deadline)
          .withColumn("fire_at", F.least(F.coalesce(F.col("cross_ts"), F.col("deadline")), F.col("deadline")))
          .withColumn("fired_by", F.when(F.col("cross_ts").isNotNull() & (F.col("cross_ts") <= F.col("deadline")),
-                                        F.lit("watermark")).otherwise(F.lit("deadline"))))
-    early = w.where(F.col("arrival_ts") <= F.col("fire_at"))
-    first = (early.groupBy("id", "window_start", "window_end")
-             .agg(F.sum(F.col("vc")).alias("base"), F.first("fire_at").alias("fire_ts"),
-                  F.first("fired_by").alias("fired_by")))
-    wl = Window.partitionBy("id", "window_start").orderBy(*ARRIVAL_ORDER)
-    late = (w.where(F.col("arrival_ts") > F.col("fire_at"))
-            .select("id", "window_start", "window_end", F.col("arrival_ts").alias("fire_ts"),
-                    F.row_number().over(wl).alias("k"),
-                    F.sum(F.col("vc")).over(wl.rowsBetween(Window.unboundedPreceding, 0)).alias("run")))
-    late = late.join(first.select("id", "window_start", "base"), ["id", "window_start"], "left")
-    refire = late.select(
+                                        F.lit("watermark")).otherwise(F.lit("deadline")))
+         .withColumn("late", F.col("arrival_ts") > F.col("fire_at")))
+    # A window's readings in one order: those of its first firing, then each that fires it again.
+    order = Window.partitionBy("id", "window_start").orderBy("late", *ARRIVAL_ORDER)
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    late = F.col("late")
+    rows = w.select("id", "window_start", "window_end", "arrival_ts", "fire_at", "fired_by", "late",
+                    F.sum("vc").over(so_far).alias("vc"),
+                    F.count(F.when(late, 1)).over(so_far).alias("k"),
+                    F.count(F.when(~late, 1)).over(so_far).alias("n_first"),
+                    F.lead("late", 1, True).over(order).alias("last"))
+    return rows.where(late | F.col("last")).select(
         "id", "window_start", "window_end",
-        F.when(F.col("base").isNull(), F.col("k") - 1).otherwise(F.col("k")).cast("int").alias("emission"),
-        "fire_ts", F.lit("deadline").alias("fired_by"),
-        (F.coalesce(F.col("base"), F.lit(0.0)) + F.col("run")).cast("double").alias("vc"))
-    return first.select("id", "window_start", "window_end", F.lit(0).alias("emission"), "fire_ts", "fired_by",
-                        F.col("base").cast("double").alias("vc")).unionByName(refire)
+        F.when(late & (F.col("n_first") == 0), F.col("k") - 1).otherwise(F.col("k")).cast("int").alias("emission"),
+        F.when(late, F.col("arrival_ts")).otherwise(F.col("fire_at")).alias("fire_ts"),
+        F.when(late, F.lit("deadline")).otherwise(F.col("fired_by")).alias("fired_by"),
+        F.col("vc").cast("double").alias("vc"))

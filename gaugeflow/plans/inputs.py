@@ -51,6 +51,14 @@ def readings_by_sensor_chunk(spark: SparkSession, root: str, chunk_ms: int = DEF
     return good
 
 
+def readings_by_chunk(spark: SparkSession, root: str, chunk_ms: int) -> DataFrame:
+    """R clustered by arrival chunk, for scans over all sensors; dedup and scan share one shuffle."""
+    prepare(spark)
+    clustered = with_chunk(load_table(spark, root, "reading_msgs"), chunk_ms).repartition(CHUNK).distinct()
+    good, _ = parsing.split_valid(parsing.parse_readings(clustered), parsing.READING_COLUMNS + [CHUNK])
+    return good
+
+
 def tags(spark: SparkSession, root: str) -> DataFrame:
     """Distinct, valid tag events."""
     prepare(spark)

@@ -19,9 +19,11 @@ BATCH_MINUTES = 30
 TABLE_KEY = ["id", "stt", "edt"]
 
 
-def classified(spark: SparkSession, root: str) -> DataFrame:
+def classified(spark: SparkSession, root: str, lateness_ms: int = LATENESS_MS) -> DataFrame:
     """Readings with their window and lateness class."""
-    return lateness.classify_lateness(inputs.readings(spark, root), SIZE_MS, DELAY_MS, LATENESS_MS)
+    return lateness.classify_lateness(inputs.readings_by_chunk(spark, root, lateness.WATERMARK_CHUNK_MS),
+                                      SIZE_MS, DELAY_MS, lateness_ms,
+                                      copies=inputs.readings_with_copies(spark, root))
 
 
 def lateness_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -56,8 +58,8 @@ def lateness_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def idle_window_close(spark: SparkSession, root: str) -> DataFrame:
     """Window sums firing on the watermark or 32 s after the window end, whichever is first."""
-    c = lateness.classify_lateness(inputs.readings(spark, root), SIZE_MS, DELAY_MS, 0)
-    return lateness.idle_window_close(c, DELAY_MS, 32_000)
+    copies = lateness.with_windows(inputs.readings_with_copies(spark, root), SIZE_MS)
+    return lateness.idle_window_close(classified(spark, root, 0), DELAY_MS, 32_000, copies)
 
 
 def late_safe_sum_table(c: DataFrame) -> DataFrame:

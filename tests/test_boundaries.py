@@ -13,7 +13,7 @@ from fixtures import READINGS_31, READINGS_32, at, reading_records, records
 from gaugeflow.functions.sql import register_functions
 from gaugeflow.operators import (cdc, count_windows, joins, lateness, quarantine, running, text,
                                  thresholds, topk, windows)
-from gaugeflow.plans import windowing
+from gaugeflow.plans import late_data, windowing
 from gaugeflow.plans.ingesting import running_max_table
 from gaugeflow.plans.late_data import late_safe_max_table, late_safe_sum_table
 from gaugeflow.sources import parsing
@@ -243,3 +243,21 @@ def test_pairs_of_one_sensor_are_dealt_over_tasks(spark):
     assert pairs.count() == pairs.distinct().count() == 390 * 300
     tasks = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert len(tasks) > 4 and max(tasks) < 390 * 300 / 2
+
+
+def test_idle_windows_read_the_readings_three_times_at_most(spark, small_root):
+    plan = late_data.idle_window_close(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("FileScan parquet") <= 3
+
+
+def test_idle_windows_with_copies_and_late_readings(spark):
+    # Made-up readings: the window of second 0 closes at its deadline, that of second 50 by the watermark.
+    rows = [(0, 1, 1, "a,1000,1.0"), (0, 1, 1, "a,1000,1.0"), (0, 2, 43, "b,2000,2.0"), (0, 3, 51, "a,51000,3.0"),
+            (0, 4, 52, "a,1500,8.0"), (0, 5, 63, "b,62000,4.0"), (0, 6, 64, "a,52000,5.0")]
+    copies = parsing.valid_readings(records(spark, rows))
+    c = lateness.classify_lateness(parsing.readings(records(spark, rows)), 10_000, 2000, 0, copies=copies)
+    for source in (None, lateness.with_windows(copies)):
+        out = lateness.idle_window_close(c, copies=source).collect()
+        assert sorted((r.id, r.window_start, r.emission, r.fire_ts, r.fired_by, r.vc) for r in out) == [
+            ("a", at(0), 0, at(41.999), "deadline", 1.0), ("a", at(50), 0, at(63), "watermark", 3.0),
+            ("b", at(0), 0, at(43), "deadline", 2.0), ("b", at(60), 0, at(101.999), "deadline", 4.0)]
