@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.sources.topics import arrival_struct
+from gaugeflow.sources.topics import ARRIVAL_ORDER, arrival_struct
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -31,10 +31,19 @@ def level_avg(col: str = "vc") -> Column:
     return F.sum(F.col(col)) / F.count(F.col(col))
 
 
-def window_max_first_ts(readings: DataFrame, time_col: str, size: str, slide: str | None = None) -> DataFrame:
-    """Per sensor and time window: max level and the ts of the window's first reading."""
+def window_max_first_ts(readings: DataFrame, time_col: str, size: str, slide: str | None = None,
+                        tasks: int | None = None) -> DataFrame:
+    """Per sensor and time window: max level and the ts of the window's first reading.
+
+    With short windows hardly any readings combine before the shuffle, and sorting them
+    for it takes much memory. ``tasks`` deals the windows over so many tasks instead, and
+    each is worked out where its readings arrive.
+    """
     w = F.window(time_col, size, slide) if slide else F.window(time_col, size)
-    return (readings.groupBy("id", w.alias("w"))
+    rows = readings.select("id", w.alias("w"), *ARRIVAL_ORDER, "ts", "vc")
+    if tasks:
+        rows = rows.repartition(tasks, "id", "w")
+    return (rows.groupBy("id", "w")
             .agg(first_in_arrival("ts").alias("ts"), F.max("vc").alias("vc"))
             .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ts", "vc"))
 

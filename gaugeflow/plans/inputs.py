@@ -15,6 +15,9 @@ from gaugeflow.session import prepare
 from gaugeflow.sources import parsing
 from gaugeflow.sources.topics import distinct_records, load_table
 
+#: Readings that one task sorts at once, where their number sets the number of tasks.
+TASK_ROWS = 500_000
+
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
     """R: distinct, valid readings ``(kafka_partition, kafka_offset, arrival_ts, id, ts, vc, event_time)``."""
@@ -35,6 +38,12 @@ def readings_with_copies(spark: SparkSession, root: str) -> DataFrame:
     return good
 
 
+def reading_tasks(spark: SparkSession, root: str, rows: int = TASK_ROWS) -> int:
+    """Number of tasks that gives each about ``rows`` readings, and every core one at least."""
+    # The count comes from the files' metadata.
+    return max(spark.sparkContext.defaultParallelism, -(-load_table(spark, root, "reading_msgs").count() // rows))
+
+
 def readings_by_sensor_chunk(spark: SparkSession, root: str, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """R clustered by ``(id, arrival chunk)`` for the per-sensor ordered scans.
 

@@ -17,12 +17,14 @@ from gaugeflow.plans.reference_sql import ARRIVAL, floor_to, with_readings
 
 def tumbling_max(spark: SparkSession, root: str) -> DataFrame:
     """Highest level per sensor and 3-second tumbling window of arrival time."""
-    return windows.window_max_first_ts(inputs.readings_with_copies(spark, root), "arrival_ts", "3 seconds")
+    return windows.window_max_first_ts(inputs.readings_with_copies(spark, root), "arrival_ts", "3 seconds",
+                                       tasks=inputs.reading_tasks(spark, root))
 
 
 def sliding_max(spark: SparkSession, root: str) -> DataFrame:
     """Highest level per sensor in 6-second windows of arrival time sliding every 3 seconds."""
-    return windows.window_max_first_ts(inputs.readings_with_copies(spark, root), "arrival_ts", "6 seconds", "3 seconds")
+    return windows.window_max_first_ts(inputs.readings_with_copies(spark, root), "arrival_ts", "6 seconds", "3 seconds",
+                                       tasks=inputs.reading_tasks(spark, root))
 
 
 def session_max(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from fixtures import READINGS_31, READINGS_32, at, reading_records, records
 from gaugeflow.functions.sql import register_functions
 from gaugeflow.operators import (cdc, count_windows, joins, lateness, quarantine, running, text,
                                  thresholds, topk, windows)
-from gaugeflow.plans import late_data, windowing
+from gaugeflow.plans import inputs, late_data, windowing
 from gaugeflow.plans.ingesting import running_max_table
 from gaugeflow.plans.late_data import late_safe_max_table, late_safe_sum_table
 from gaugeflow.sources import parsing
@@ -245,6 +245,16 @@ def test_pairs_of_one_sensor_are_dealt_over_tasks(spark):
     assert len(tasks) > 4 and max(tasks) < 390 * 300 / 2
 
 
+def test_sliding_windows_are_dealt_over_tasks_by_number_of_readings(spark, small_root, r31):
+    dealt = windows.window_max_first_ts(r31, "arrival_ts", "6 seconds", "3 seconds", tasks=5)
+    assert dealt.rdd.getNumPartitions() == 5
+    assert sorted(dealt.collect()) == sorted(
+        windows.window_max_first_ts(r31, "arrival_ts", "6 seconds", "3 seconds").collect())
+    n = spark.read.parquet(f"{small_root}/reading_msgs.parquet").count()
+    assert inputs.reading_tasks(spark, small_root, rows=100) == -(-n // 100)
+    assert inputs.reading_tasks(spark, small_root) == spark.sparkContext.defaultParallelism
+
+
 def test_idle_windows_read_the_readings_three_times_at_most(spark, small_root):
     plan = late_data.idle_window_close(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.count("FileScan parquet") <= 3
