@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.running import CHUNK, with_chunk
 from gaugeflow.sources.topics import ARRIVAL_ORDER, arrival_struct
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Width of the time chunks in which sessions are found first.
+SESSION_CHUNK_MS = 60_000
 
 
 def first_in_arrival(col: str) -> Column:
@@ -48,16 +51,34 @@ def window_max_first_ts(readings: DataFrame, time_col: str, size: str, slide: st
             .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ts", "vc"))
 
 
-def session_max(readings: DataFrame, time_col: str = "arrival_ts", gap: str = "3 seconds") -> DataFrame:
+def session_max(readings: DataFrame, time_col: str = "arrival_ts", gap: str = "3 seconds",
+                tasks: int | None = None, chunk_ms: int = SESSION_CHUNK_MS) -> DataFrame:
     """Per sensor and activity session: max level and the ts of the session's first reading.
 
     A session ends ``gap`` after its last reading; readings exactly ``gap`` apart join.
-    Spark merges sessions within each task before the shuffle, so a continuously
-    active sensor contributes a few partial sessions per task, not all its rows.
+    Spark brings all readings of a sensor to one task for this. With ``tasks``, sessions are
+    first found within chunks of time, dealt over so many tasks, and then only those
+    sessions are brought together by sensor: no more than fit in the time, however many readings.
     """
-    return (readings.groupBy("id", F.session_window(time_col, gap).alias("w"))
-            .agg(first_in_arrival("ts").alias("ts"), F.max("vc").alias("vc"))
-            .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ts", "vc"))
+    if not tasks:
+        return _sessions(readings.withColumn("first", arrival_struct()), ["id"], time_col, gap).select(
+            "id", "window_start", "window_end", "ts", "vc")
+    chunks = with_chunk(readings, chunk_ms, time_col).withColumn("first", arrival_struct())
+    parts = _sessions(chunks.select("id", CHUNK, time_col, "first", "ts", "vc").repartition(tasks, "id", CHUNK),
+                      ["id", CHUNK], time_col, gap)
+    length = F.concat((F.unix_micros("window_end") - F.unix_micros("window_start")).cast("string"),
+                      F.lit(" microseconds"))
+    parts = parts.withColumn("length", length).drop(CHUNK, "window_end").repartition(tasks, "id")
+    return _sessions(parts, ["id"], "window_start", F.col("length")).select(
+        "id", "window_start", "window_end", "ts", "vc")
+
+
+def _sessions(rows: DataFrame, keys: list[str], time_col: str, gap: str | Column) -> DataFrame:
+    """Sessions of ``rows``, each with its ``first`` arrival, the ts of that and the max level."""
+    return (rows.groupBy(*keys, F.session_window(time_col, gap).alias("w"))
+            .agg(F.min("first").alias("first"), F.min_by("ts", "first").alias("ts"), F.max("vc").alias("vc"))
+            .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "first", "ts", "vc"))
 
 
 def window_reduce(readings: DataFrame, time_col: str = "arrival_ts", size: str = "10 seconds",

@@ -29,7 +29,8 @@ def sliding_max(spark: SparkSession, root: str) -> DataFrame:
 
 def session_max(spark: SparkSession, root: str) -> DataFrame:
     """Highest level per sensor and activity session (3-second gap of arrival time)."""
-    return windows.session_max(inputs.readings_with_copies(spark, root), "arrival_ts", "3 seconds")
+    return windows.session_max(inputs.readings_with_copies(spark, root), "arrival_ts", "3 seconds",
+                               tasks=inputs.reading_tasks(spark, root))
 
 
 def window_min_reduce(spark: SparkSession, root: str) -> DataFrame:

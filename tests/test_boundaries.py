@@ -245,6 +245,17 @@ def test_pairs_of_one_sensor_are_dealt_over_tasks(spark):
     assert len(tasks) > 4 and max(tasks) < 390 * 300 / 2
 
 
+@pytest.mark.parametrize("chunk_ms", [1, 1000, 4000, 10**12])
+def test_sessions_go_on_across_chunks(spark, r31, chunk_ms):
+    # A sensor made up for this test: readings every 3 s over a minute, then one 3.001 s later.
+    steady = [(0, k, 3.0 * k, f"c,{k},{k}.0") for k in range(20)] + [(0, 20, 60.001, "c,20,1.0")]
+    readings = r31.unionByName(parsing.readings(records(spark, steady)))
+    dealt = windows.session_max(readings, tasks=5, chunk_ms=chunk_ms)
+    assert dealt.rdd.getNumPartitions() == 5
+    assert sorted(dealt.collect()) == sorted(windows.session_max(readings).collect())
+    assert [(r.ts, r.vc) for r in dealt.where("id = 'c'").orderBy("window_start").collect()] == [(0, 19), (20, 1)]
+
+
 def test_sliding_windows_are_dealt_over_tasks_by_number_of_readings(spark, small_root, r31):
     dealt = windows.window_max_first_ts(r31, "arrival_ts", "6 seconds", "3 seconds", tasks=5)
     assert dealt.rdd.getNumPartitions() == 5
