@@ -87,14 +87,21 @@ WIDTHS = {SAMPLE: 4, TEXT: 8, STRING: 6}
 def _dealt(kind: int, block: int, names: np.ndarray, groups: int) -> Iterator[tuple]:
     """Rows of sorted names by group. Names that the block holds twice come first."""
     names, counts = np.unique(names, return_counts=True)
-    group, short = _split(kind, names, groups)
-    order = np.lexsort((short, counts == 1, group))
-    group, short, twice = group[order], short[order], (counts > 1)[order]
+    order, group, short = _in_order(kind, names, counts, groups)
+    twice = (counts > 1)[order]
     edges = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else []
     for a, b in zip(edges, [*edges[1:], len(group)]):
         yield kind, int(group[a]), block, int(twice[a:b].sum()), _packed(short[a:b], WIDTHS[kind])
 
 
+def _in_order(kind: int, names: np.ndarray, counts: np.ndarray,
+              groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order in which a block's names are dealt, and their groups and short names in it."""
+    group, short = _split(kind, names, groups)
+    order = np.lexsort((short, counts == 1, group))
+    return order, group[order], short[order]
+
+
 def _split(kind: int, names: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
     """The group of each name, and the part of it that is sorted there."""
     mixed = mix(names + np.uint64(kind))
@@ -119,9 +126,11 @@ def _unpacked(data: bytes, width: int) -> np.ndarray:
 
 
 def _found_twice(names: DataFrame) -> DataFrame:
-    """``block, found``: the names of each block that occur twice or more anywhere.
+    """``block, found``: which names of each block occur twice or more anywhere.
 
-    Of the texts among them, ``first`` has those that no earlier block holds.
+    That is a bit for each name, in the order in which the block dealt them, since the names
+    themselves would be many times larger. Of the texts among them, ``first`` marks those that
+    no earlier block holds.
     """
 
     def compare(table: pa.Table) -> pa.Table:
@@ -131,14 +140,15 @@ def _found_twice(names: DataFrame) -> DataFrame:
         twice = [p[:n] for p, n in zip(parts, table["twice"].to_pylist())]
         every = np.sort(np.concatenate([*parts, *twice]))
         repeated = np.unique(every[1:][every[1:] == every[:-1]])
-        found = [p[_in_sorted(p, repeated)] for p in parts]
-        first = [np.empty(0, np.uint64)] * len(parts)
+        found = [_in_sorted(p, repeated) for p in parts]
+        first = [np.zeros(0, dtype=bool)] * len(parts)
         if kind == TEXT:
-            _, at = np.unique(np.concatenate(found), return_index=True)
-            ends = np.cumsum([len(x) for x in found])
-            first = [x[at[(at >= end - len(x)) & (at < end)] - (end - len(x))]
-                     for x, end in zip(found, ends)]
-        packed = ([_packed(x, WIDTHS[kind]) for x in column] for column in (found, first))
+            marked = np.flatnonzero(np.concatenate(found))
+            _, at = np.unique(np.concatenate(parts)[marked], return_index=True)
+            earliest = np.zeros(sum(map(len, parts)), dtype=bool)
+            earliest[marked[at]] = True
+            first = np.split(earliest, np.cumsum([len(p) for p in parts])[:-1])
+        packed = ([np.packbits(x).tobytes() if x.any() else b"" for x in column] for column in (found, first))
         return pa.table([table["block"], table["kind"], table["bucket"],
                          *(pa.array(x, pa.binary()) for x in packed)],
                         names=["block", "kind", "bucket", "found", "first"])
@@ -151,17 +161,19 @@ def _found_twice(names: DataFrame) -> DataFrame:
 
 def _among(names: np.ndarray, kind: int, found: list[dict] | None, groups: int,
            field: str = "found") -> np.ndarray:
-    """Which names are among those that came back."""
-    rows = [x for x in found or [] if x["kind"] == kind]
-    known = [_unpacked(x[field], WIDTHS[kind]) for x in rows]
-    group = np.repeat(np.array([x["bucket"] for x in rows], np.uint64), [len(x) for x in known])
-    known = np.concatenate([np.empty(0, np.uint64), *known])
-    own, short = _split(kind, names, groups)
-    return _in_sorted(mix(short ^ mix(own)), np.sort(mix(known ^ mix(group))))
+    """Which names were marked. They have to be all those that the block dealt."""
+    names, own, counts = np.unique(names, return_inverse=True, return_counts=True)
+    order, group, _ = _in_order(kind, names, counts, groups)
+    marked = np.zeros(len(names), dtype=bool)
+    for row in found or []:
+        if row["kind"] == kind and row[field]:
+            a, b = np.searchsorted(group, np.array([row["bucket"], row["bucket"] + 1], np.uint64))
+            marked[order[a:b]] = np.unpackbits(np.frombuffer(row[field], np.uint8), count=b - a)
+    return marked[own]
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` in rows of some megabytes: ``block, ids, sizes, data``."""
+    """``doc_id, text`` in rows of some megabytes: ``block, ids, sizes, data``, the last compressed."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -172,7 +184,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.ListArray.from_arrays([0, len(ids)], ids),
                      pa.array([np.diff(offsets).tolist()], pa.list_(pa.int64())),
-                     pa.array([data.tobytes()], pa.binary())], names=["block", "ids", "sizes", "data"])
+                     pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)], pa.binary())], names=["block", "ids", "sizes", "data"])
                 number += 1
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -188,7 +200,8 @@ def _each_block(rows: DataFrame, use: Callable[[Block, dict], Iterator[tuple]],
         for batch in batches:
             for k in range(len(batch)):
                 row = batch.slice(k, 1).to_pylist()[0]
-                made = list(use(Block(row.pop("data"), row["sizes"], length), row))
+                data = pa.decompress(row.pop("data"), sum(row["sizes"]), "zstd", asbytes=True)
+                made = list(use(Block(data, row["sizes"], length), row))
                 if made:
                     yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*made)))))
 
@@ -222,10 +235,12 @@ def without_repeated_spans(docs: DataFrame, length: int = 200, text: str = "text
     def searched(block: Block, found: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
         """Which texts are whole repeats, and the numbers of those to compare string by string."""
         names = block.texts()
-        copies = (names > 0) & _among(names, TEXT, found, groups)
-        first = np.zeros(len(names), dtype=bool)
+        long = names > 0
+        copies, first, earliest = (np.zeros(len(names), dtype=bool) for _ in range(3))
+        copies[long] = _among(names[long], TEXT, found, groups)
         first[np.unique(names, return_index=True)[1]] = True
-        first &= _among(names, TEXT, found, groups, "first")
+        earliest[long] = _among(names[long], TEXT, found, groups, "first")
+        first &= earliest
         return copies, np.flatnonzero((names > 0) & (first | ~copies))
 
     def starts(block: Block, found: list[dict] | None, texts: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ import re
 import time
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,6 +26,7 @@ from gaugeflow.llm.packing import Encoder, pack_pieces, token_pieces
 from gaugeflow.llm.quality import BASE, STANDARD, ablation, ledger, passes
 from gaugeflow.llm import repeated_lines
 from gaugeflow.llm.repeated_lines import without_repeated_lines
+from gaugeflow.llm import repeated_spans
 from gaugeflow.llm.repeated_spans import COVER, PERIOD, without_repeated_spans
 from gaugeflow.llm.token_counts import TokenCounter, token_counts
 from gaugeflow.llm.toxicity import fit_toxicity, toxicity_scores
@@ -101,6 +103,22 @@ def test_packing_is_whole_and_gapless(docs, empty):
     assert pack_pieces(token_pieces(empty, default_vocabulary())).count() == 0
 
 
+def test_marks_of_repeated_strings_are_small(spark):
+    # Made-up hashes of strings: two blocks share half of theirs.
+    def names(start):
+        return repeated_spans.mix(np.arange(start, start + 10_000, dtype=np.uint64))
+
+    kind = repeated_spans.STRING
+    rows = [row for block, start in enumerate((0, 5_000)) for row in repeated_spans._dealt(kind, block, names(start), 3)]
+    dealt = spark.createDataFrame(
+        [tuple(bytearray(x) if isinstance(x, bytes) else int(x) for x in row) for row in rows],
+        "kind long, bucket long, block long, twice long, names binary")
+    found = {r["block"]: [x.asDict() for x in r["found"]] for r in repeated_spans._found_twice(dealt).collect()}
+    assert sum(len(x["found"]) for x in found[0]) < 10_000 / 7
+    assert repeated_spans._among(names(0), kind, found[0], 3).tolist() == [k >= 5_000 for k in range(10_000)]
+    assert repeated_spans._among(names(5_000), kind, found[1], 3).tolist() == [k < 5_000 for k in range(10_000)]
+
+
 def test_repeated_spans_match_brute_force(spark, docs, empty):
     assert len({(a - b) % PERIOD for a in COVER for b in COVER}) == PERIOD
     shared = prose(9, 60)
