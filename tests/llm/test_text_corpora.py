@@ -321,6 +321,28 @@ def test_lines_within_the_edit_bound_are_found(spark):
     assert min(removed) >= 1000 and len(removed) >= 0.95 * len(copies)
 
 
+def test_long_lines_with_edits_all_over_are_found(spark):
+    """One letter in each of five words is changed, one in every fifth of the line."""
+    rng = random.Random(13)
+    lines = [" ".join(rng.choices("some people like to go out early and see the sea again".split(), k=100))
+             for _ in range(100)]
+    rows = []
+    for k, line in enumerate(lines):
+        words = line.split()
+        for at in range(10, 100, 20):
+            words[at] = "x" + words[at][1:]
+        rows += [(k, line, ""), (1000 + k, " ".join(words), "")]
+    found = without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).where("n_removed > 0").collect()
+    assert min(r["doc_id"] for r in found) >= 1000 and len(found) >= 95
+
+
+def test_equal_lines_go_where_a_longer_line_holds_them(spark):
+    short = "people like some apples"
+    rows = [(1, f"this one sees a {short} and so on as it goes along here", ""), (2, short, ""), (3, short, "")]
+    found = without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {1: 0, 2: 0, 3: 1}
+
+
 def test_common_lines_and_keys_are_dealt_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(repeated_lines, "SAMPLED", 1)
     line = prose(77, 30)
