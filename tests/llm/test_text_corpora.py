@@ -343,6 +343,21 @@ def test_equal_lines_go_where_a_longer_line_holds_them(spark):
     assert {r["doc_id"]: r["n_removed"] for r in found} == {1: 0, 2: 0, 3: 1}
 
 
+def test_a_copy_is_a_candidate_once_and_not_for_each_key(spark):
+    rows = [(k, k << 32 | 7, prose(600, 60)) for k in range(20)]
+    found = repeated_lines._candidates(spark.createDataFrame(rows, "doc long, spot long, line string")).collect()
+    assert sorted(r["doc"] for r in found) == list(range(1, 20))
+
+
+def test_words_in_place_bound_the_edit_distance(spark):
+    rng = random.Random(5)
+    lines = [" ".join(rng.choices(("a", "an", "and", "band", "é", "land"), k=rng.randint(1, 9))) for _ in range(400)]
+    pairs = [(*rng.choices(lines, k=2), rng.randint(0, 12)) for _ in range(2000)]
+    frame = spark.createDataFrame(pairs, "line string, other string, most int")
+    wrong = frame.where(repeated_lines._close() != F.expr("levenshtein(line, other) <= most"))
+    assert wrong.count() == 0
+
+
 def test_common_lines_and_keys_are_dealt_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(repeated_lines, "SAMPLED", 1)
     line = prose(77, 30)
