@@ -358,6 +358,29 @@ def test_words_in_place_bound_the_edit_distance(spark):
     assert wrong.count() == 0
 
 
+def test_pieces_in_both_lines_bound_the_edit_distance(spark):
+    rng, pairs = random.Random(6), []
+    for k in range(300):
+        line = prose(700 + k, 80)
+        other = line
+        for _ in range(rng.randint(1, 12)):
+            other = edited(rng, other)
+        pairs.append((line, other, rng.randint(0, 30)))
+    frame = spark.createDataFrame(pairs, "line string, other string, most int")
+    wrong = frame.where(repeated_lines._close() != F.expr("levenshtein(line, other) <= most"))
+    assert wrong.count() == 0
+
+
+def test_keys_are_made_once_and_in_compiled_code(spark):
+    """The JVM never compiles methods of more than 8000 bytes, and a filter on the keys would make them twice."""
+    lines = spark.createDataFrame([(1, 7, prose(600, 60))], "doc long, spot long, line string")
+    plan = repeated_lines._keys(lines)._jdf.queryExecution().executedPlan()
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", debug.codegenString(plan))]
+    assert sizes and max(sizes) < 8000
+    assert plan.toString().count("split(line") == 1
+
+
 def test_common_lines_and_keys_are_dealt_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(repeated_lines, "SAMPLED", 1)
     line = prose(77, 30)
